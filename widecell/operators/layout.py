@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 from widecell.functions.columns import bucket_of, region_of
 from widecell.spec import MAX_REGIONS, files_to_buckets
 
-STORED_ORDER = (F.col("row_key").asc(), F.col("qualifier").asc(), F.col("ts").desc())
+
+
+def stored_order() -> tuple:
+    """The order cells are stored in; the value breaks ties so positions are reproducible."""
+    return (F.col("row_key").asc(), F.col("qualifier").asc(), F.col("ts").desc(), F.col("value").asc())
+
 SLOT = ("family", "region", "bucket")
 
 # Distinct keys sampled to choose start keys: enough that quantiles are
@@ -59,7 +64,7 @@ def cluster_by_slot(cells: DataFrame, group: str | None = None) -> DataFrame:
     partitions, so the task count follows the data, not the slot count.
     """
     slot = ([group] if group else []) + list(SLOT)
-    return cells.repartition(*slot).sortWithinPartitions(*[F.col(c) for c in slot], *STORED_ORDER)
+    return cells.repartition(*slot).sortWithinPartitions(*[F.col(c) for c in slot], *stored_order())
 
 
 def sort_cells(cells: DataFrame) -> DataFrame:
@@ -68,7 +73,7 @@ def sort_cells(cells: DataFrame) -> DataFrame:
     The number is the cell's row index in the slot's file; among cells equal
     in row key, qualifier and timestamp the order is open.
     """
-    w = Window.partitionBy(*SLOT).orderBy(*STORED_ORDER)
+    w = Window.partitionBy(*SLOT).orderBy(*stored_order())
     return cells.withColumn("position", (F.row_number().over(w) - 1).cast("long"))
 
 

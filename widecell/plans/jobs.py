@@ -449,7 +449,10 @@ def rebuild_from_batches(store: TableStore, staged_cells: DataFrame, runs: DataF
 
 
 def compact(store: TableStore, as_of_ms: int, run_id: str) -> int:
-    """Rewrite the table as one load of exactly the cells reads still see, laid out by region."""
+    """Rewrite the table as one load of exactly the cells reads still see, laid out by region.
+
+    The rewrite replaces every earlier file in one log append.
+    """
     visible = store.snapshot(as_of_ms)
     cells = visible.withColumn("bucket", F.lit(0)).withColumn("batch_index", F.lit(0))
     ev = RunEvent(run_id=run_id, job_name="compaction", note=f"visible at {as_of_ms}")
@@ -457,20 +460,17 @@ def compact(store: TableStore, as_of_ms: int, run_id: str) -> int:
 
 
 def resplit(store: TableStore, new_start_keys, run_id: str) -> TableStore:
-    """Move every stored cell, unchanged and with its load, to new region start keys.
+    """Move every stored cell, unchanged and with its load number, to new region start keys.
 
-    Files are rewritten per (load, family, new region, bucket), so none
-    crosses a new start key; the new files replace the old ones in one log
-    append.  Returns the store under the new keys.
+    Files are rewritten per (family, new region), so none crosses a new start
+    key; the new files replace the old ones in one log append.  Returns the
+    store under the new keys.
     """
     moved = TableStore(store.spark, store.root, store.table.with_start_keys(new_start_keys),
                        store.imported_cells, store.imported_runs)
     cells = store.stored_cells().withColumn("bucket", F.lit(0))
-    ids = moved.write_loads(cells)
-    events = [
-        RunEvent(run_id=f"{run_id}:{seq}", job_name="resplit", status="published", load_seq=seq, publish=pid,
-                 replaces=(i == 0), note="re-split")
-        for i, (seq, pid) in enumerate(sorted(ids.items()))
-    ]
-    moved.publish(events)
+    ids = moved.write_loads(cells, one_folder=True)
+    folder = next(iter(ids.values()))
+    moved.publish([RunEvent(run_id=run_id, job_name="resplit", status="published", publish=folder, replaces=True,
+                            note="re-split to " + str(len(new_start_keys)) + " regions")])
     return moved

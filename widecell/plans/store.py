@@ -43,7 +43,8 @@ LOG_SCHEMA = (
     "event_ms bigint, note string"
 )
 CELLS_SCHEMA = (
-    "row_key binary, qualifier binary, ts bigint, value binary, publish string, family string, region int, bucket int"
+    "row_key binary, qualifier binary, ts bigint, value binary, load_seq bigint, "
+    "publish string, family string, region int, bucket int"
 )
 LOG_FIELDS = [f.split(" ")[0] for f in LOG_SCHEMA.split(", ")]
 
@@ -132,12 +133,9 @@ class TableStore:
         return allrows.withColumn("_n", F.row_number().over(w)).filter("_n = 1").drop("_n")
 
     def last_load_seq(self) -> int:
+        """The highest load number either run log knows; the next load gets one more."""
         row = self.runs().agg(F.max("load_seq")).first()[0]
-        top = int(row or 0)
-        if self.imported_cells is not None:
-            imp = self.imported_cells.agg(F.max("load_seq")).first()[0]
-            top = max(top, int(imp or 0))
-        return top
+        return int(row or 0)
 
     # -- cells ----------------------------------------------------------------
 
@@ -172,7 +170,7 @@ class TableStore:
                     from_utf8(F.col("qualifier")).alias("qualifier"),
                     "ts",
                     from_utf8(F.col("value")).alias("value"),
-                    F.split(F.col("publish"), "-")[0].cast("long").alias("load_seq"),
+                    "load_seq",
                     "region",
                     "bucket",
                 )
@@ -193,18 +191,30 @@ class TableStore:
 
     # -- writes ---------------------------------------------------------------
 
-    def write_loads(self, cells: DataFrame, load_col: str = "load_seq") -> dict[int, str]:
-        """Write cells of one or more new loads, routed to the table's current regions.
+    def write_loads(self, cells: DataFrame, load_col: str = "load_seq", one_folder: bool = False) -> dict[int, str]:
+        """Write cells of one or more loads, routed to the table's current regions.
 
-        ``cells`` carries ``bucket`` and the load number in ``load_col``.
-        Returns the publish folder of each load; nothing is visible until
-        :meth:`publish` logs them.
+        ``cells`` carries ``bucket`` and each cell's load number in
+        ``load_col``; the number is stored with the cell, as a per-cell
+        sequence number.  Each load gets its own publish folder, or with
+        ``one_folder`` (a rewrite of many loads) all share one, so files are
+        per slot rather than per load and slot.  Returns the publish folder
+        of each load; nothing is visible until :meth:`publish` logs them.
         """
         loads = sorted(int(r[0]) for r in cells.select(load_col).distinct().collect())
-        ids = {n: publish_id(n) for n in loads}
-        mapping = F.create_map(*[x for n in loads for x in (F.lit(n), F.lit(ids[n]))])
-        routed = layout.assign_region(cells, self.table.start_keys).withColumn("publish", mapping[F.col(load_col)])
-        write_sorted_files(routed, self.cells_dir, mode="append", group="publish")
+        if one_folder:
+            shared = publish_id(max(loads) if loads else 0)
+            ids = {n: shared for n in loads}
+            folder = F.lit(shared)
+        else:
+            ids = {n: publish_id(n) for n in loads}
+            folder = F.create_map(*[x for n in loads for x in (F.lit(n), F.lit(ids[n]))])[F.col(load_col)]
+        routed = (
+            layout.assign_region(cells, self.table.start_keys)
+            .withColumn("publish", folder)
+            .withColumn("load_seq", F.col(load_col).cast("long"))
+        )
+        write_sorted_files(routed, self.cells_dir, mode="append", group="publish", extra=("load_seq",))
         return ids
 
     def publish(self, events: list[RunEvent]) -> None:

@@ -39,6 +39,7 @@ def write_sorted_files(
     compression: str = "snappy",
     mode: str = "errorifexists",
     group: str | None = None,
+    extra: tuple[str, ...] = (),
 ) -> str:
     """Write cells with ``family``, ``region`` and ``bucket`` as sorted Parquet files.
 
@@ -46,7 +47,8 @@ def write_sorted_files(
     folder gets one file whose rows follow the stored order.  The writer's
     own sort on partition columns is turned off for the write, since it would
     discard the order within files.  With ``group`` the files of several
-    batches are written at once, one top folder per group value.
+    batches are written at once, one top folder per group value.  ``extra``
+    names further columns to store as they are.
     """
     spark = cells.sparkSession
     parts = ([group] if group else []) + list(SLOT_COLUMNS)
@@ -56,6 +58,7 @@ def write_sorted_files(
         utf8(F.col("qualifier")).alias("qualifier"),
         F.col("ts").cast("long").alias("ts"),
         utf8(F.col("value")).alias("value"),
+        *extra,
     )
     with _conf(spark, "spark.sql.optimizer.plannedWrite.enabled", "false"):
         (

@@ -61,17 +61,19 @@ def records_from_lines(
     header: bool = False,
     options: dict | None = None,
     keep_line_no: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Parse landed lines into records: ``path`` plus one string column per name.
 
     ``lines`` has ``path``, ``line_no`` and ``line``; a line listed twice
     (same path and line number) counts once.  Work is spread by (path,
-    line_no), so one large file never lands in a single task.
+    line_no), so one large file never lands in a single task.  ``carry``
+    names per-file columns (such as a landing time) to keep on each record.
     """
     schema = string_schema(columns)
     text = F.regexp_replace(F.col("line"), "\r$", "")
     kept = (
-        lines.select("path", "line_no", "line")
+        lines.select("path", "line_no", "line", *carry)
         .dropDuplicates(["path", "line_no"])
         .withColumn("_text", text)
         .filter(~F.col("_text").rlike(BLANK_LINE))
@@ -80,8 +82,8 @@ def records_from_lines(
         headers = kept.groupBy("path").agg(F.min("line_no").alias("line_no"))
         kept = kept.join(headers, ["path", "line_no"], "left_anti")
     parsed = F.from_csv(F.col("_text"), schema.simpleString(), csv_options(delimiter, options))
-    out = kept.select("path", "line_no", parsed.alias("_r"))
-    cols = [F.col("path")] + (["line_no"] if keep_line_no else []) + _fields(F.col("_r"), schema)
+    out = kept.select("path", "line_no", *carry, parsed.alias("_r"))
+    cols = [F.col("path")] + (["line_no"] if keep_line_no else []) + list(carry) + _fields(F.col("_r"), schema)
     return out.select(*cols)
 
 
