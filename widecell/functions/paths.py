@@ -37,43 +37,59 @@ def epoch_ms_of_ntz(clock: Column) -> Column:
     return F.timestamp_diff("MILLISECOND", F.to_timestamp_ntz(F.lit(EPOCH_NTZ)), clock)
 
 
-def _date_segment(value: Column, clock: Column) -> tuple[Column, Column]:
-    """Text and error of one date segment's value."""
-    norm = F.regexp_replace(F.trim(value), " +", " ")
-    empty = value.isNull() | (norm == "")
-    has_f = norm.rlike("(^| )-f ")
-    pattern = F.regexp_extract(norm, "(?:^| )-f (.*)$", 1)
-    flags = F.regexp_replace(norm, "(^| )-f .*$", "")
-    has_d = flags.rlike("(^| )-d( |$)")
-    has_h = flags.rlike("(^| )-h( |$)")
-    days = F.regexp_extract(flags, "(?:^| )-d ([^ ]*)", 1).try_cast("int")
-    hours = F.regexp_extract(flags, "(?:^| )-h ([^ ]*)", 1).try_cast("int")
-    shifted = F.timestamp_add("DAY", -days, F.timestamp_add("HOUR", -hours, clock))
-    text = F.when(empty, F.date_format(clock, "yyyy-MM-dd")).otherwise(
-        F.call_function("date_format", shifted, pattern)
+def _parse_flags(seg: Column) -> Column:
+    """Add the parsed pieces of a segment's value; each piece is computed once."""
+    norm = F.regexp_replace(F.trim(seg["value"]), " +", " ")
+    return F.struct(
+        seg["key"].alias("key"),
+        seg["value"].alias("value"),
+        (F.lower(seg["type"]) == "date").alias("is_date"),
+        (seg["value"].isNull() | (norm == "")).alias("empty"),
+        norm.rlike("(^| )-f ").alias("has_f"),
+        F.regexp_extract(norm, "(?:^| )-f (.*)$", 1).alias("pattern"),
+        F.regexp_replace(norm, "(^| )-f .*$", "").alias("flags"),
     )
-    error = (
-        F.when(empty, F.lit(None))
-        .when(~has_d, F.lit("missing -d"))
-        .when(~has_h, F.lit("missing -h"))
-        .when(~has_f | (F.trim(pattern) == ""), F.lit("missing -f"))
-        .when(days.isNull(), F.lit("bad number for -d"))
-        .when(hours.isNull(), F.lit("bad number for -h"))
+
+
+def _parse_numbers(seg: Column) -> Column:
+    flags = seg["flags"]
+    return seg.withField("has_d", flags.rlike("(^| )-d( |$)")).withField(
+        "has_h", flags.rlike("(^| )-h( |$)")
+    ).withField(
+        "days", F.regexp_extract(flags, "(?:^| )-d ([^ ]*)", 1).try_cast("int")
+    ).withField("hours", F.regexp_extract(flags, "(?:^| )-h ([^ ]*)", 1).try_cast("int"))
+
+
+def _date_error(seg: Column) -> Column:
+    return (
+        F.when(seg["empty"], F.lit(None))
+        .when(~seg["has_d"], F.lit("missing -d"))
+        .when(~seg["has_h"], F.lit("missing -h"))
+        .when(~seg["has_f"] | (F.trim(seg["pattern"]) == ""), F.lit("missing -f"))
+        .when(seg["days"].isNull(), F.lit("bad number for -d"))
+        .when(seg["hours"].isNull(), F.lit("bad number for -h"))
     )
-    return F.when(error.isNull(), text), error
 
 
-def _segment(seg: Column, clock: Column) -> Column:
-    key, value, kind = seg["key"], seg["value"], seg["type"]
-    is_date = F.lower(kind) == "date"
-    date_text, date_error = _date_segment(value, clock)
-    text = F.when(is_date, date_text).otherwise(value)
+def _resolve_segment(seg: Column, clock: Column) -> Column:
+    """Folder text and error of one parsed segment."""
+    key = seg["key"]
+    error = F.when(seg["is_date"], _date_error(seg))
+    shifted = F.timestamp_add("DAY", -seg["days"], F.timestamp_add("HOUR", -seg["hours"], clock))
+    date_text = F.when(seg["empty"], F.date_format(clock, "yyyy-MM-dd")).otherwise(
+        F.call_function("date_format", shifted, seg["pattern"])
+    )
+    text = F.when(seg["is_date"], date_text).otherwise(seg["value"])
     folder = F.when(key.isNull() | (key == ""), F.concat(text, F.lit("/"))).otherwise(
         F.concat(key, F.lit("="), text, F.lit("/"))
     )
-    error = F.when(is_date, F.concat(F.lit("segment "), F.coalesce(key, F.lit("")), F.lit(": "), date_error))
-    error = F.coalesce(error, F.when(value.isNull(), F.lit("segment without value")))
-    return F.struct(folder.alias("folder"), error.alias("error"))
+    return F.struct(folder.alias("folder"), error.alias("error"), key.alias("key"), seg["value"].alias("value"))
+
+
+def _finish_segment(r: Column) -> Column:
+    error = F.when(r["error"].isNotNull(), F.concat(F.lit("segment "), F.coalesce(r["key"], F.lit("")), F.lit(": "), r["error"]))
+    error = F.coalesce(error, F.when(r["value"].isNull(), F.lit("segment without value")))
+    return F.struct(F.when(error.isNull(), r["folder"]).alias("folder"), error.alias("error"))
 
 
 def resolve_path_column(base: Column, segments_json: Column, clock: Column) -> Column:
@@ -85,7 +101,8 @@ def resolve_path_column(base: Column, segments_json: Column, clock: Column) -> C
     raw = F.trim(segments_json)
     none = segments_json.isNull() | (raw == "")
     parsed = F.when(none, F.array().cast(SEGMENTS_SCHEMA)).otherwise(F.from_json(segments_json, SEGMENTS_SCHEMA))
-    resolved = F.transform(parsed, lambda s: _segment(s, clock))
+    steps = F.transform(F.transform(parsed, _parse_flags), _parse_numbers)
+    resolved = F.transform(F.transform(steps, lambda g: _resolve_segment(g, clock)), _finish_segment)
     seg_error = F.try_element_at(F.filter(resolved, lambda r: r["error"].isNotNull()), F.lit(1))["error"]
     body = F.array_join(F.transform(resolved, lambda r: r["folder"]), "")
     base_dir = F.when(base.endswith("/"), base).otherwise(F.concat(base, F.lit("/")))
@@ -98,17 +115,11 @@ def resolve_path_column(base: Column, segments_json: Column, clock: Column) -> C
 
 
 def resolve_path(spark: SparkSession, base: str | None, segments_json: str | None, clock_iso: str) -> str:
-    """Resolve one folder at one clock; raises when the template cannot resolve."""
-    row = (
-        spark.range(1)
-        .select(
-            resolve_path_column(F.lit(base).cast("string"), F.lit(segments_json).cast("string"), utc_ntz(clock_iso)).alias("r")
-        )
-        .first()["r"]
-    )
-    if row["error"] is not None:
-        raise ValueError(f"cannot resolve path {base!r} {segments_json!r}: {row['error']}")
-    return row["path"]
+    """Resolve one folder at one clock on the driver; raises when the template cannot resolve."""
+    path, error = resolve_path_local(base, segments_json, clock_iso)
+    if error is not None:
+        raise ValueError(f"cannot resolve path {base!r} {segments_json!r}: {error}")
+    return path
 
 
 def relative_to(path: str, base: str) -> str:
@@ -117,3 +128,95 @@ def relative_to(path: str, base: str) -> str:
     if not path.startswith(base_dir):
         raise ValueError(f"{path!r} is not below {base_dir!r}")
     return path[len(base_dir):]
+
+
+# Java date pattern letters a run's own folder may use, with their Python
+# formats by letter count; other letters are rejected.
+_PATTERN_FIELDS = {
+    ("y", 4): "%Y", ("y", 2): "%y", ("M", 2): "%m", ("d", 2): "%d",
+    ("H", 2): "%H", ("m", 2): "%M", ("s", 2): "%S",
+}
+_UNPADDED = {"y": "year", "M": "month", "d": "day", "H": "hour", "m": "minute", "s": "second"}
+
+
+def format_clock(clock, pattern: str) -> str:
+    """Format a datetime with a Java date pattern of the letters y, M, d, H, m, s."""
+    import re
+
+    out = []
+    for run in re.finditer(r"'[^']*'|([A-Za-z])\1*|[^A-Za-z']+", pattern):
+        tok = run.group(0)
+        if tok.startswith("'"):
+            out.append(tok[1:-1] if tok != "''" else "'")
+        elif tok[0].isalpha():
+            letter, n = tok[0], len(tok)
+            if (letter, n) in _PATTERN_FIELDS:
+                out.append(clock.strftime(_PATTERN_FIELDS[(letter, n)]))
+            elif n == 1 and letter in _UNPADDED:
+                out.append(str(getattr(clock, _UNPADDED[letter])))
+            else:
+                raise ValueError(f"unsupported date pattern letters {tok!r}")
+        else:
+            out.append(tok)
+    return "".join(out)
+
+
+def _flag(flags: str, name: str):
+    import re
+
+    if not re.search(rf"(^| )-{name}( |$)", flags):
+        return None, f"missing -{name}"
+    m = re.search(rf"(?:^| )-{name} ([^ ]*)", flags)
+    text = m.group(1) if m else ""
+    try:
+        return int(text), None
+    except ValueError:
+        return None, f"bad number for -{name}"
+
+
+def resolve_path_local(base: str | None, segments_json: str | None, clock_iso: str) -> tuple[str | None, str | None]:
+    """The same resolution as :func:`resolve_path_column`, for one template on the driver.
+
+    Returns ``(path, None)`` or ``(None, error)``.
+    """
+    import json
+    import re
+    from datetime import datetime, timedelta
+
+    if base is None or base == "":
+        return None, "no base location"
+    segs = []
+    if segments_json is not None and segments_json.strip(" ") != "":
+        try:
+            segs = json.loads(segments_json)
+        except ValueError:
+            return None, "segments are not a JSON list"
+        if not isinstance(segs, list):
+            return None, "segments are not a JSON list"
+    clock = datetime.strptime(clock_iso, "%Y-%m-%d %H:%M:%S")
+    parts = []
+    for seg in segs:
+        key, value, kind = seg.get("key"), seg.get("value"), seg.get("type")
+        if value is None:
+            return None, "segment without value"
+        text = value
+        if kind is not None and kind.lower() == "date":
+            norm = re.sub(" +", " ", value.strip(" "))
+            if norm == "":
+                text = clock.strftime("%Y-%m-%d")
+            else:
+                pattern_m = re.search(r"(?:^| )-f (.*)$", norm)
+                flags = re.sub(r"(^| )-f .*$", "", norm)
+                days, err_d = _flag(flags, "d")
+                hours, err_h = _flag(flags, "h")
+                missing = [e for e in (err_d, err_h) if e and e.startswith("missing")]
+                if missing:
+                    return None, f"segment {key or ''}: {missing[0]}"
+                if pattern_m is None or pattern_m.group(1).strip(" ") == "":
+                    return None, f"segment {key or ''}: missing -f"
+                if err_d or err_h:
+                    return None, f"segment {key or ''}: {err_d or err_h}"
+                text = format_clock(clock - timedelta(hours=hours) - timedelta(days=days), pattern_m.group(1))
+        parts.append(f"{text}/" if not key else f"{key}={text}/")
+    base_dir = base if base.endswith("/") else base + "/"
+    return base_dir + "".join(parts), None

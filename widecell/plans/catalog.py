@@ -32,6 +32,8 @@ class Catalog:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.landing_root = landing_root
+        self._jobs: dict[str, JobSpec] = {}
+        self._tables: dict[str, TableSpec] = {}
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
@@ -46,7 +48,11 @@ class Catalog:
         return LineTable(self.table("score_lines"), self.landing_root)
 
     def job(self, name: str) -> JobSpec:
-        return load_job_spec(self.table("load_jobs"), self.table("job_families"), name)
+        if name not in self._jobs:
+            self._jobs[name] = load_job_spec(self.table("load_jobs"), self.table("job_families"), name)
+        return self._jobs[name]
 
     def table_spec(self, name: str) -> TableSpec:
-        return load_table_spec(self.table("table_families"), self.table("region_bounds"), name)
+        if name not in self._tables:
+            self._tables[name] = load_table_spec(self.table("table_families"), self.table("region_bounds"), name)
+        return self._tables[name]

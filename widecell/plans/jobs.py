@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widecell.functions.columns import bucket_of, field, region_of
-from widecell.functions.paths import ntz_from_instant, resolve_path_column, utc_ntz
+from widecell.functions.paths import ntz_from_instant, resolve_path_column, resolve_path_local
 from widecell.operators import cells as cell_ops
 from widecell.operators import layout, retention
 from widecell.operators.cells import CELL_COLUMNS
@@ -50,17 +50,13 @@ class RunResult:
 
 
 def resolve_paths(spark: SparkSession, templates: dict[str, tuple[str | None, str | None]], clock: str) -> dict[str, str]:
-    """Resolve several path templates at one clock in one pass; raise if any fails."""
-    if not templates:
-        return {}
-    rows = [(name, base, segs) for name, (base, segs) in templates.items()]
-    df = spark.createDataFrame(rows, "name string, base string, segments string")
-    out = df.select("name", resolve_path_column(F.col("base"), F.col("segments"), utc_ntz(clock)).alias("r")).collect()
+    """Resolve one run's path templates at its one clock, on the driver; raise if any fails."""
     resolved = {}
-    for r in out:
-        if r["r"]["error"] is not None:
-            raise ValueError(f"path of {r['name']} does not resolve: {r['r']['error']}")
-        resolved[r["name"]] = r["r"]["path"]
+    for name, (base, segs) in templates.items():
+        path, error = resolve_path_local(base, segs, clock)
+        if error is not None:
+            raise ValueError(f"path of {name} does not resolve: {error}")
+        resolved[name] = path
     return resolved
 
 
@@ -240,7 +236,7 @@ def publish_staged(store: TableStore, batches: list[tuple[RunEvent, list[str]]])
     cells = frames[0]
     for f in frames[1:]:
         cells = cells.unionByName(f)
-    ids = store.write_loads(cells.drop("region"))
+    ids = store.write_loads(cells.drop("region"), loads=[first + i for i in range(len(batches))])
     events = []
     for i, (ev, _) in enumerate(batches):
         seq = first + i
@@ -253,7 +249,7 @@ def publish_cells(store: TableStore, cells: DataFrame, events: list[RunEvent], r
     """Publish cells that carry a 0-based ``batch_index`` as consecutive new loads, in one step."""
     first = store.last_load_seq() + 1
     numbered = cells.withColumn("load_seq", (F.col("batch_index") + F.lit(first)).cast("long")).drop("batch_index")
-    ids = store.write_loads(numbered)
+    ids = store.write_loads(numbered, loads=[first + i for i in range(len(events))])
     out = []
     for i, ev in enumerate(events):
         seq = first + i

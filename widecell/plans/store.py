@@ -134,8 +134,11 @@ class TableStore:
 
     def last_load_seq(self) -> int:
         """The highest load number either run log knows; the next load gets one more."""
-        row = self.runs().agg(F.max("load_seq")).first()[0]
-        return int(row or 0)
+        top = self.events().agg(F.max("load_seq")).first()[0]
+        if self.imported_runs is not None:
+            imp = self.imported_runs.agg(F.max("load_seq")).first()[0]
+            top = max(int(top or 0), int(imp or 0))
+        return int(top or 0)
 
     # -- cells ----------------------------------------------------------------
 
@@ -191,7 +194,9 @@ class TableStore:
 
     # -- writes ---------------------------------------------------------------
 
-    def write_loads(self, cells: DataFrame, load_col: str = "load_seq", one_folder: bool = False) -> dict[int, str]:
+    def write_loads(
+        self, cells: DataFrame, load_col: str = "load_seq", one_folder: bool = False, loads: list[int] | None = None
+    ) -> dict[int, str]:
         """Write cells of one or more loads, routed to the table's current regions.
 
         ``cells`` carries ``bucket`` and each cell's load number in
@@ -200,8 +205,10 @@ class TableStore:
         ``one_folder`` (a rewrite of many loads) all share one, so files are
         per slot rather than per load and slot.  Returns the publish folder
         of each load; nothing is visible until :meth:`publish` logs them.
+        ``loads`` lists the load numbers when the caller knows them.
         """
-        loads = sorted(int(r[0]) for r in cells.select(load_col).distinct().collect())
+        if loads is None:
+            loads = sorted(int(r[0]) for r in cells.select(load_col).distinct().collect())
         if one_folder:
             shared = publish_id(max(loads) if loads else 0)
             ids = {n: shared for n in loads}

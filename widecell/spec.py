@@ -266,10 +266,9 @@ def load_table_spec(table_families: DataFrame, region_bounds: DataFrame | None,
     keys: tuple[str, ...] = ("",)
     if region_bounds is not None:
         bounds = region_bounds.filter(F.col("table_name") == table_name).dropDuplicates(["table_name", "region"])
-        n = bounds.count()
-        if n > MAX_REGIONS:
-            raise SpecError(f"table {table_name!r}: {n} regions exceed {MAX_REGIONS}")
-        rows = bounds.orderBy("region").select("region", "start_key").collect()
+        rows = bounds.orderBy("region").select("region", "start_key").limit(MAX_REGIONS + 1).collect()
+        if len(rows) > MAX_REGIONS:
+            raise SpecError(f"table {table_name!r}: more than {MAX_REGIONS} regions")
         if rows:
             if [r["region"] for r in rows] != list(range(len(rows))):
                 raise SpecError(f"table {table_name!r}: regions are not numbered 0..{len(rows) - 1}")
