@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from widecell.functions.columns import bucket_of, region_of
 from widecell.spec import MAX_REGIONS, files_to_buckets
+from widecell.functions.frames import rows_frame
 
 
 
@@ -53,18 +54,28 @@ def assign_bucket(cells: DataFrame, files_per_region, key: str = "row_key") -> D
     return cells.withColumn("bucket", bucket.cast("int"))
 
 
-def cluster_by_slot(cells: DataFrame, group: str | None = None) -> DataFrame:
+def cluster_by_slot(cells: DataFrame, group: str | None = None, slots: int | None = None) -> DataFrame:
     """Shuffle cells so each file slot sits whole in one task, sorted in stored order.
 
     Rows are hash-partitioned by their slot (``family, region, bucket``, led
     by ``group`` when several loads are written together) and sorted by the
     slot, then the stored order.  A slot never spans tasks, so a writer
-    partitioned by the slot columns produces one sorted file per slot; a task
-    may hold several small slots, and adaptive execution merges small
-    partitions, so the task count follows the data, not the slot count.
+    partitioned by the slot columns produces one sorted file per slot.
+
+    With ``slots`` (an upper bound on the number of slots) the shuffle gets
+    that many partitions, capped by the session's parallelism, so writes of
+    many small slots keep every core busy; at scale, where slots are large,
+    this gives about one slot per task.  Without it adaptive execution sizes
+    the partitions from the data.
     """
-    slot = ([group] if group else []) + list(SLOT)
-    return cells.repartition(*slot).sortWithinPartitions(*[F.col(c) for c in slot], *stored_order())
+    cols = ([group] if group else []) + list(SLOT)
+    if slots:
+        spark = cells.sparkSession
+        cap = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+        shuffled = cells.repartition(max(1, min(int(slots), cap)), *cols)
+    else:
+        shuffled = cells.repartition(*cols)
+    return shuffled.sortWithinPartitions(*[F.col(c) for c in cols], *stored_order())
 
 
 def sort_cells(cells: DataFrame) -> DataFrame:
@@ -108,7 +119,7 @@ def derive_start_keys(cells: DataFrame, regions: int, key: str = "row_key") -> l
 
 
 def start_keys_frame(spark, start_keys: Sequence[str]) -> DataFrame:
-    return spark.createDataFrame([(i, k) for i, k in enumerate(start_keys)], "region int, start_key string")
+    return rows_frame(spark, [(i, k) for i, k in enumerate(start_keys)], "region int, start_key string")
 
 
 def plan_region_splits(cells: DataFrame, start_keys: Sequence[str], limit: int, max_rounds: int = 64) -> DataFrame:

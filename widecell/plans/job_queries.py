@@ -29,6 +29,7 @@ from widecell.session import new_work_dir
 from widecell.sinks.files import read_sorted_files, write_quarantine, write_sorted_files
 from widecell.sources.delimited import feed_lines, records_from_lines
 from widecell.spec import Clock
+from widecell.functions.frames import rows_frame
 
 TABLE = "user_scores"
 EXAMPLE_RUN_ID = "0f1e2d3c-4b5a-4697-8887-766554433221"
@@ -284,7 +285,7 @@ def load_run_audit(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct("row_key").alias("row_keys"),
         F.count_distinct(region_of(F.col("row_key"), table.start_keys)).cast("int").alias("regions"),
     )
-    fams = spark.createDataFrame([(f.name,) for f in job.families], "family string")
+    fams = rows_frame(spark, [(f.name,) for f in job.families], "family string")
     return fams.join(per_family, "family", "left").select(
         "family",
         F.lit(files).cast("long").alias("files"),

@@ -35,6 +35,7 @@ from widecell.operators.cells import CELL_COLUMNS
 from widecell.plans.store import RunEvent, TableStore
 from widecell.sinks.files import read_sorted_files, write_quarantine, write_sorted_files
 from widecell.spec import VALUE, Clock, FamilySpec, JobSpec, segments_json
+from widecell.functions.frames import rows_frame
 
 log = logging.getLogger(__name__)
 
@@ -314,7 +315,7 @@ def publish_staged_table(store: TableStore, staged_cells: DataFrame, runs: list)
     if not runs:
         return []
     spark = store.spark
-    order = spark.createDataFrame(
+    order = rows_frame(spark, 
         [(r["staged_path"], i) for i, r in enumerate(runs)], "batch string, batch_index int"
     )
     cells = staged_cells.join(F.broadcast(order), "batch").select(*CELL_COLUMNS, "bucket", "batch_index")
@@ -341,72 +342,70 @@ def backfill(
 ) -> list[int]:
     """Run a job once per past clock, in order, as one distributed pass.
 
-    Every clock's folder is resolved in one step, each folder is read once,
-    and all runs' cells are built, staged (one batch folder per run) and
-    published (one load per run, in clock order) by single writes; the run
-    log then records every run at once.  Clocks whose run is already
-    published are skipped, so a stopped backfill resumes where it stopped.
+    Every clock's folder is resolved in one step and each folder is read
+    once.  All runs' cells are built together and written in one pass into
+    the table's folder, one load folder per run, where they stay invisible;
+    one log append then publishes every run, loads numbered in clock order.
+    A run's staged batch is its load folder, so nothing is written twice.
+    Clocks whose run is already published are skipped, so a stopped backfill
+    resumes where it stopped.
     """
+    import uuid as _uuid
+
+    from widecell.sources.delimited import folder_of, records_from_lines
+
     table = store.table
     families = list(cell_ops.warn_missing_families(job, table.family_names))
-    done = {r[0] for r in store.runs().filter((F.col("job_name") == job.name) & (F.col("status") == "published"))
-            .select(F.date_format(ntz_from_instant(F.col("as_of")), "yyyy-MM-dd HH:mm:ss")).collect()}
+    done = {
+        r[0]
+        for r in store.runs()
+        .filter((F.col("job_name") == job.name) & (F.col("status") == "published"))
+        .select(F.date_format(ntz_from_instant(F.col("as_of")), "yyyy-MM-dd HH:mm:ss"))
+        .collect()
+    }
     todo = [c for c in clocks if c not in done]
     if not todo:
         return []
-    import uuid as _uuid
-
+    first = store.last_load_seq() + 1
     run_ids = {c: str(_uuid.uuid5(_uuid.NAMESPACE_URL, f"{job.name}/{c}")) for c in todo}
-    plan = spark.createDataFrame(
-        [(i, c, Clock(c).epoch_ms, run_ids[c]) for i, c in enumerate(todo)],
-        "batch_index int, clock string, load_ts bigint, run_id string",
-    )
-    at = F.to_timestamp_ntz(F.col("clock"))
-    plan = plan.select(
-        "*",
-        resolve_path_column(F.lit(job.source_base), F.lit(segments_json(job.source_segments)), at)["path"].alias("folder"),
-        *[resolve_path_column(F.lit(f.dest_base), F.lit(segments_json(f.dest_segments)), at)["path"].alias(f"dest_{i}")
-          for i, f in enumerate(families)],
-    )
-    plan_rows = plan.collect()
-    if any(r["folder"] is None for r in plan_rows):
-        raise ValueError(f"job {job.name}: a source folder does not resolve")
-    folders = spark.createDataFrame(
-        [(lines_source.relative(r["folder"]), r["batch_index"], r["load_ts"], r["run_id"]) for r in plan_rows],
-        "folder string, batch_index int, load_ts bigint, run_id string",
-    )
-    from widecell.sources.delimited import folder_of, records_from_lines
-
-    lines = lines_source.lines.join(
-        F.broadcast(folders.select("folder")), folder_of(F.col("path")) == F.col("folder"), "left_semi"
-    )
+    runs = []
+    for i, c in enumerate(todo):
+        folder, error = resolve_path_local(job.source_base, segments_json(job.source_segments), c)
+        if error is not None:
+            raise ValueError(f"job {job.name} at {c}: {error}")
+        runs.append((lines_source.relative(folder), first + i, Clock(c).epoch_ms, run_ids[c], c))
+    plan = rows_frame(spark, [r[:4] for r in runs], "folder string, load_seq bigint, load_ts bigint, run_id string")
+
+    # Each listed folder is read once; the folder list is one row per run.
+    lines = lines_source.lines.withColumn("folder", folder_of(F.col("path"))).join(
+        F.broadcast(plan.select("folder")), "folder", "left_semi"
+    ).drop("folder")
     records = records_from_lines(lines, job.columns, job.delimiter, job.has_header)
-    records = records.withColumn("folder", folder_of(F.col("path"))).join(F.broadcast(folders), "folder")
+    records = records.withColumn("folder", folder_of(F.col("path"))).join(F.broadcast(plan), "folder")
     checked = records.withColumn("reason", set_aside_reason(job.key_column, families)).persist()
     try:
         stats = {
-            (r["batch_index"], r["ok"]): r["count"]
-            for r in checked.groupBy("batch_index", F.col("reason").isNull().alias("ok")).count().collect()
+            (r["load_seq"], r["ok"]): r["count"]
+            for r in checked.groupBy("load_seq", F.col("reason").isNull().alias("ok")).count().collect()
         }
-        write_quarantine(checked.filter(F.col("reason").isNotNull()), f"{store.root}/quarantine/backfill-{_uuid.uuid4().hex[:8]}")
+        write_quarantine(
+            checked.filter(F.col("reason").isNotNull()).drop("folder"),
+            f"{store.root}/quarantine/backfill-{_uuid.uuid4().hex[:12]}",
+        )
         good = checked.filter(F.col("reason").isNull()).drop("reason")
-        cells = build_cells(good, job, families, F.col("load_ts"), keep=("batch_index", "run_id", "load_ts"))
-        staging = f"{path_root}{families[0].dest_base.rstrip('/')}/backfill_{table.name}_{_uuid.uuid4().hex[:12]}"
-        laid = cells.withColumn("region", region_of(F.col("row_key"), table.start_keys))
-        write_sorted_files(laid.withColumn("run", F.col("run_id")), staging, mode="errorifexists", group="run")
+        cells = build_cells(good, job, families, F.col("load_ts"), keep=("load_seq", "load_ts"))
+        ids = store.write_loads(cells.drop("load_ts"), loads=[r[1] for r in runs])
     finally:
         checked.unpersist()
-    staged = read_sorted_files_with_group(spark, staging, "run").join(
-        F.broadcast(folders.select(F.col("run_id").alias("run"), "batch_index")), "run"
-    )
     events = []
-    for r in plan_rows:
-        i = r["batch_index"]
-        good_n, bad_n = stats.get((i, True), 0), stats.get((i, False), 0)
-        events.append(RunEvent(run_id=r["run_id"], job_name=job.name, as_of=_ts(r["clock"]), load_ts=r["load_ts"],
-                               staged_path=f"{staging}/run={r['run_id']}", records=good_n + bad_n, set_aside=bad_n,
-                               cells=good_n * len(families)))
-    return publish_cells(store, staged.select(*CELL_COLUMNS, "bucket", "batch_index"), events)
+    for folder, seq, load_ts, run_id, clock in runs:
+        good_n, bad_n = stats.get((seq, True), 0), stats.get((seq, False), 0)
+        events.append(RunEvent(run_id=run_id, job_name=job.name, as_of=_ts(clock), load_ts=load_ts,
+                               status="published", load_seq=seq, publish=ids[seq],
+                               staged_path=f"{store.cells_dir}/publish={ids[seq]}", records=good_n + bad_n,
+                               set_aside=bad_n, cells=good_n * len(families)))
+    store.publish(events)
+    return [r[1] for r in runs]
 
 
 def read_sorted_files_with_group(spark: SparkSession, path: str, group: str) -> DataFrame:
@@ -434,7 +433,7 @@ def rebuild_from_batches(store: TableStore, staged_cells: DataFrame, runs: DataF
         .orderBy(F.col("as_of").asc_nulls_last(), F.col("run_id").asc_nulls_last(), "batch")
         .collect()
     )
-    order = spark.createDataFrame([(r["batch"], i) for i, r in enumerate(ordered)], "batch string, batch_index int")
+    order = rows_frame(spark, [(r["batch"], i) for i, r in enumerate(ordered)], "batch string, batch_index int")
     cells = staged_cells.join(F.broadcast(order), "batch").select(*CELL_COLUMNS, "bucket", "batch_index")
     events = [
         RunEvent(run_id=r["run_id"] or f"batch:{r['batch']}", job_name=r["job_name"], as_of=r["as_of"],

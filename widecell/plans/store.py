@@ -36,6 +36,7 @@ from widecell.operators import layout, retention
 from widecell.operators.cells import CELL_COLUMNS
 from widecell.sinks.files import write_sorted_files
 from widecell.spec import TableSpec
+from widecell.functions.frames import rows_frame
 
 LOG_SCHEMA = (
     "run_id string, job_name string, as_of timestamp, load_ts bigint, status string, staged_path string, "
@@ -99,7 +100,7 @@ class TableStore:
     def events(self) -> DataFrame:
         """Every event of the store's own log."""
         df = self._read_or_none(self.log_dir, LOG_SCHEMA)
-        return df if df is not None else self.spark.createDataFrame([], LOG_SCHEMA)
+        return df if df is not None else rows_frame(self.spark, [], LOG_SCHEMA)
 
     def append_events(self, events: list[RunEvent]) -> None:
         """Append events in one small file; this is the step that publishes."""
@@ -111,7 +112,7 @@ class TableStore:
             d = dict(e.__dict__)
             d["event_ms"] = now + i
             rows.append(tuple(d.get(f) for f in LOG_FIELDS))
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_dir)
+        rows_frame(self.spark, rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_dir)
 
     def runs(self) -> DataFrame:
         """Latest state of every run: the imported log overlaid by the store's events."""
@@ -182,7 +183,7 @@ class TableStore:
             schema = "row_key string, family string, qualifier string, ts bigint, value string, load_seq bigint"
             if with_layout:
                 schema += ", region int, bucket int"
-            return self.spark.createDataFrame([], schema)
+            return rows_frame(self.spark, [], schema)
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
@@ -209,19 +210,23 @@ class TableStore:
         """
         if loads is None:
             loads = sorted(int(r[0]) for r in cells.select(load_col).distinct().collect())
+        attempt = uuid.uuid4().hex[:12]
         if one_folder:
-            shared = publish_id(max(loads) if loads else 0)
+            shared = f"{max(loads) if loads else 0:010d}-{attempt}"
             ids = {n: shared for n in loads}
             folder = F.lit(shared)
         else:
-            ids = {n: publish_id(n) for n in loads}
-            folder = F.create_map(*[x for n in loads for x in (F.lit(n), F.lit(ids[n]))])[F.col(load_col)]
+            # One folder per load: the load number, then one suffix for this write.
+            ids = {n: f"{n:010d}-{attempt}" for n in loads}
+            folder = F.concat(F.lpad(F.col(load_col).cast("string"), 10, "0"), F.lit("-" + attempt))
         routed = (
             layout.assign_region(cells, self.table.start_keys)
             .withColumn("publish", folder)
             .withColumn("load_seq", F.col(load_col).cast("long"))
         )
-        write_sorted_files(routed, self.cells_dir, mode="append", group="publish", extra=("load_seq",))
+        per_load = len(self.table.start_keys) * len(self.table.families) * 32
+        slots = per_load * (1 if one_folder else max(1, len(loads)))
+        write_sorted_files(routed, self.cells_dir, mode="append", group="publish", extra=("load_seq",), slots=slots)
         return ids
 
     def publish(self, events: list[RunEvent]) -> None:

@@ -16,6 +16,7 @@ from widecell.operators import layout, retention
 from widecell.operators.cells import CELL_COLUMNS, COORDINATES, group_wide_rows
 from widecell.plans.catalog import Catalog
 from widecell.spec import files_to_buckets
+from widecell.functions.frames import rows_frame
 
 TABLE = "user_scores"
 # Reads below use 2024-03-08 00:00:00 UTC as their clock.
@@ -101,7 +102,7 @@ def region_load_report(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct("row_key").alias("row_keys"),
         F.sum(size).alias("bytes"),
     )
-    grid = spark.createDataFrame(
+    grid = rows_frame(spark, 
         [(f, r, k) for f in table.family_names for r, k in enumerate(table.start_keys)],
         "family string, region int, start_key string",
     )

@@ -40,6 +40,7 @@ def write_sorted_files(
     mode: str = "errorifexists",
     group: str | None = None,
     extra: tuple[str, ...] = (),
+    slots: int | None = None,
 ) -> str:
     """Write cells with ``family``, ``region`` and ``bucket`` as sorted Parquet files.
 
@@ -48,11 +49,12 @@ def write_sorted_files(
     own sort on partition columns is turned off for the write, since it would
     discard the order within files.  With ``group`` the files of several
     batches are written at once, one top folder per group value.  ``extra``
-    names further columns to store as they are.
+    names further columns to store as they are; ``slots`` bounds the number
+    of file slots, when known, to size the shuffle.
     """
     spark = cells.sparkSession
     parts = ([group] if group else []) + list(SLOT_COLUMNS)
-    laid = cluster_by_slot(cells, group).select(
+    laid = cluster_by_slot(cells, group, slots).select(
         *parts,
         utf8(F.col("row_key")).alias("row_key"),
         utf8(F.col("qualifier")).alias("qualifier"),
