@@ -189,3 +189,121 @@ def test_web_job_end_to_end(spark, scale):
             if r[0].startswith("d=2024-03-06/h=05/p=web/")]
     want = _snapshot_with(path, _load_cells(recs, ("cf",), 1709791800000), 49, 1709791800000)
     assert spark_rows(job_queries.run_web_job(spark, path)) == want
+
+
+def _py_snapshot(path, loads, as_of_ms, table="user_scores", imported=True):
+    """Reference read over table_cells (optional) plus ``loads``: a list of (load_seq, cells)."""
+    con = duck(path)
+    rows = [(*c, seq) for seq, cells in loads for c in cells]
+    frame = pd.DataFrame(rows, columns=["row_key", "family", "qualifier", "ts", "value", "load_seq"])
+    frame = frame.astype({"ts": "int64", "load_seq": "int64"})
+    con.register("new_cells", frame)
+    base = "SELECT row_key, family, qualifier, ts, value, load_seq FROM table_cells UNION ALL " if imported else ""
+    sql = table_sql._cols(table_sql._visible(base + "SELECT * FROM new_cells", str(as_of_ms), table))
+    return Counter(tuple(norm(x) for x in r) for r in con.sql(sql).fetchall())
+
+
+def _qual(*parts, sep="-"):
+    return sep.join("null" if p is None else p for p in parts)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_app_job_end_to_end(spark, scale):
+    path = folder(scale)
+    recs = [r for r in feed(path, ".tsv", "\t", False) if r[0].startswith("d=2024-03-06/h=05/p=app/")]
+    cells = [(u, "cf", _qual("iab", c, r), 1709791800000, p) for _, u, c, r, p in recs if u not in (None, "") and p is not None]
+    assert spark_rows(job_queries.run_app_job(spark, path)) == _py_snapshot(path, [(49, cells)], 1709791800000)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_full_reload_end_to_end(spark, scale):
+    path = folder(scale)
+    recs = _folder_records(path, "d=2024-03-06/h=05/p=market/")
+    cells = [(u, "cf", _qual("iab", r, c), 1709856000000, p) for _, u, c, r, p in recs if u not in (None, "") and p is not None]
+    assert spark_rows(job_queries.run_full_reload_job(spark, path)) == _py_snapshot(path, [(49, cells)], 1709856000000)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_category_index_end_to_end(spark, scale):
+    path = folder(scale)
+    recs = _folder_records(path, "d=2024-03-06/h=05/p=market/")
+    cells = [(c, "u", _qual(u, r, sep=":"), 1709791800000, p) for _, u, c, r, p in recs if c not in (None, "") and p is not None]
+    want = _py_snapshot(path, [(1, cells)], 1709791800000, "category_scores", imported=False)
+    starts = ["200"]
+    want = Counter({(*k, sum(1 for s in starts if s.encode() <= k[0].encode())): n for k, n in want.items()})
+    assert spark_rows(job_queries.run_category_index_job(spark, path)) == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_late_file_catch_up_end_to_end(spark, scale):
+    path = folder(scale)
+    late = {r["path"] for r in source_queries.late_files_report(spark, path).collect()}
+    recs = [r for r in feed(path, ".tsv.gz", "\t", False) if r[0] in late]
+    cells = []
+    for _, u, c, r, p in recs:
+        if u not in (None, "") and p is not None:
+            cells += [(u, "cf", _qual("iab", r, c), 1709856000000, p), (u, "seen", _qual(c), 1709856000000, "seen")]
+    assert spark_rows(job_queries.catch_up_late_files(spark, path)) == _py_snapshot(path, [(49, cells)], 1709856000000)
+
+
+def test_backfill_end_to_end(spark):
+    import datetime as dt
+
+    path = folder("sf0.01")
+    recs = feed(path, ".tsv.gz", "\t", False)
+    by_folder = {}
+    for r in recs:
+        by_folder.setdefault(r[0].rsplit("/", 1)[0] + "/", []).append(r)
+    loads = []
+    t0 = dt.datetime(2024, 3, 2, 0, 10, tzinfo=dt.timezone.utc)
+    for i in range(168):
+        clock = t0 + dt.timedelta(hours=i)
+        d = (clock - dt.timedelta(days=1)).strftime("%Y-%m-%d")
+        h = (clock - dt.timedelta(hours=1)).strftime("%H")
+        ts = int(clock.timestamp() * 1000)
+        cells = []
+        for _, u, c, r, p in by_folder.get(f"d={d}/h={h}/p=market/", []):
+            if u not in (None, "") and p is not None:
+                cells += [(u, "cf", _qual("iab", r, c), ts, p), (u, "seen", _qual(c), ts, "seen")]
+        loads.append((49 + i, cells))
+    assert spark_rows(job_queries.backfill_hours(spark, path)) == _py_snapshot(path, loads, 1709942400000)
+
+
+def test_region_splits_match_a_plain_replay(spark):
+    from widecell.plans import table_queries
+
+    path = folder("sf0.01")
+    cells = pd.read_parquet(f"{path}/table_cells.parquet")
+    counts = cells.groupby("row_key").size().to_dict()
+    keys = sorted(counts, key=lambda k: k.encode())
+    bounds = pd.read_parquet(f"{path}/region_bounds.parquet")
+    starts = list(bounds[bounds.table_name == "user_scores"].sort_values("region").start_key)
+    limit = -(-len(cells) // 20)
+
+    def regions(starts):
+        raw = [s.encode() for s in starts[1:]]
+        out = {}
+        import bisect
+
+        for k in keys:
+            out.setdefault(bisect.bisect_right(raw, k.encode()), []).append(k)
+        return out
+
+    while True:
+        new = []
+        for _, ks in regions(starts).items():
+            load = sum(counts[k] for k in ks)
+            if load > limit and len(ks) >= 2:
+                before, pick = 0, None
+                for k in ks:
+                    if k != ks[0] and before * 2 >= load:
+                        pick = k
+                        break
+                    before += counts[k]
+                new.append(pick or ks[-1])
+        if not new:
+            break
+        starts = [""] + sorted(set(starts[1:]) | set(new), key=lambda k: k.encode())
+    final = regions(starts)
+    want = Counter({(i, s, sum(counts[k] for k in final.get(i, []))): 1 for i, s in enumerate(starts)})
+    assert spark_rows(table_queries.plan_region_splits(spark, path)) == want
