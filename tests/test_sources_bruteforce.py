@@ -307,3 +307,21 @@ def test_region_splits_match_a_plain_replay(spark):
     final = regions(starts)
     want = Counter({(i, s, sum(counts[k] for k in final.get(i, []))): 1 for i, s in enumerate(starts)})
     assert spark_rows(table_queries.plan_region_splits(spark, path)) == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_quarantine_report(spark, scale):
+    path = folder(scale)
+    recs = feed(path, ".tsv", "\t", False) + feed(path, ".tsv.gz", "\t", False) + feed(path, ".csv", ",", True)
+    per = {}
+    for p, uid, _, _, prob in recs:
+        parts = dict(x.split("=", 1) for x in p.split("/")[:-1] if "=" in x)
+        key = (parts.get("d", ""), parts.get("h", ""), parts.get("p", ""))
+        n = per.setdefault(key, [0, 0, 0])
+        n[0] += 1
+        if uid in (None, ""):
+            n[1] += 1
+        elif prob is None:
+            n[2] += 1
+    want = Counter({(*k, a, b, c, norm((b + c) / a)): 1 for k, (a, b, c) in per.items()})
+    assert spark_rows(source_queries.quarantine_report(spark, path)) == want

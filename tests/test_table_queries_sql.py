@@ -31,6 +31,7 @@ CASES = [
     (table_queries.qualifier_catalog, sql.QUALIFIER_CATALOG_SQL, ()),
     (table_queries.load_history_report, sql.LOAD_HISTORY_SQL, ()),
     (source_queries.partition_inventory, sql.PARTITION_INVENTORY_SQL, ()),
+    (source_queries.landing_lag_report, sql.LANDING_LAG_SQL, ()),
     (job_queries.write_sorted_files, sql.SLOT_POSITIONS_SQL, ("file",)),
     (job_queries.compact_table, sql.COMPACTED_CELLS_SQL, ()),
     (job_queries.resplit_table, sql.RESPLIT_CELLS_SQL, ()),

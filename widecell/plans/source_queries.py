@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widecell.functions.paths import ntz_from_instant, resolve_path, resolve_path_column, utc_ntz
+from widecell.functions.paths import epoch_ms_of_ntz, ntz_from_instant, resolve_path, resolve_path_column, utc_ntz
 from widecell.plans.catalog import Catalog
 from widecell.sinks.files import write_quarantine
 from widecell.session import new_work_dir
@@ -177,3 +177,50 @@ def late_files(cat: Catalog, job_name: str = MARKET_JOB) -> DataFrame:
 def late_files_report(spark: SparkSession, folder: str) -> DataFrame:
     """Files that published market runs missed because they landed after the run."""
     return late_files(Catalog(spark, folder))
+
+
+def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing folder and reason, how many records a load would set aside.
+
+    Every file is read as its name says; a feed whose set-aside share grows
+    shows up here before its loads go thin.
+    """
+    cat = Catalog(spark, folder)
+    job = cat.job(MARKET_JOB)
+    records = read_by_extension(cat.score_lines, job.columns)
+    marked = records.withColumn("reason", set_aside_reason())
+    return (
+        marked.select(*_folder_parts(F.col("path")), "reason")
+        .groupBy("d", "h", "p")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count(F.when(F.col("reason") == "null_key", 1)).alias("null_key"),
+            F.count(F.when(F.col("reason") == "null_value", 1)).alias("null_value"),
+        )
+        .select("d", "h", "p", "records", "null_key", "null_value",
+                ((F.col("null_key") + F.col("null_value")) / F.col("records")).alias("set_aside_share"))
+    )
+
+
+def landing_lag_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed and day, how long after its hour ends each folder's files land.
+
+    A folder ``d=D/h=H`` covers the hour starting at D H:00 UTC; a file's lag
+    is its landing time minus the end of that hour, in seconds.  The spread
+    of lags says how long after the hour a run must wait to see its files.
+    """
+    cat = Catalog(spark, folder)
+    parts = _folder_parts(F.col("path"))
+    files = cat.source_files.select(*parts, "landed_at")
+    hour_end = F.timestamp_add(
+        "HOUR", F.col("h").cast("int") + 1, F.to_timestamp_ntz(F.concat(F.col("d"), F.lit(" 00:00:00")))
+    )
+    lag = F.floor((F.unix_micros("landed_at") - epoch_ms_of_ntz(hour_end) * F.lit(1000)) / F.lit(1_000_000))
+    with_lag = files.withColumn("lag_seconds", lag.cast("long"))
+    return with_lag.groupBy("p", "d").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.min("lag_seconds").alias("min_lag_seconds"),
+        F.percentile("lag_seconds", 0.5).alias("median_lag_seconds"),
+        F.max("lag_seconds").alias("max_lag_seconds"),
+        F.count(F.when(F.col("lag_seconds") > 3600, 1)).alias("later_than_an_hour"),
+    )

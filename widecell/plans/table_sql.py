@@ -284,3 +284,21 @@ FROM files GROUP BY ALL
 """
 
 ENCODED_CELLS_SQL = "SELECT encode(row_key) AS row_key, family, encode(qualifier) AS qualifier, ts, encode(value) AS value FROM table_cells"
+
+_FILE_FOLDERS = """
+SELECT regexp_extract(f, '(?:^|/)d=([^/]*)', 1) AS d, regexp_extract(f, '(?:^|/)h=([^/]*)', 1) AS h,
+       regexp_extract(f, '(?:^|/)p=([^/]*)', 1) AS p, landed_at
+FROM (SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS f, landed_at FROM source_files)
+"""
+
+LANDING_LAG_SQL = f"""
+WITH lags AS (
+  SELECT p, d, floor(epoch_us(landed_at) / 1e6)::BIGINT
+         - (epoch_us((d || ' 00:00:00')::TIMESTAMP + (h::INTEGER + 1) * INTERVAL 1 HOUR) // 1000000) AS lag_seconds
+  FROM ({_FILE_FOLDERS})
+)
+SELECT p, d, count(*) AS files, min(lag_seconds) AS min_lag_seconds,
+  quantile_cont(lag_seconds, 0.5) AS median_lag_seconds, max(lag_seconds) AS max_lag_seconds,
+  count(*) FILTER (WHERE lag_seconds > 3600) AS later_than_an_hour
+FROM lags GROUP BY p, d
+"""
