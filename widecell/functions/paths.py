@@ -122,14 +122,6 @@ def resolve_path(spark: SparkSession, base: str | None, segments_json: str | Non
     return path
 
 
-def relative_to(path: str, base: str) -> str:
-    """``path`` below ``base``, both as resolved folders."""
-    base_dir = base if base.endswith("/") else base + "/"
-    if not path.startswith(base_dir):
-        raise ValueError(f"{path!r} is not below {base_dir!r}")
-    return path[len(base_dir):]
-
-
 # Java date pattern letters a run's own folder may use, with their Python
 # formats by letter count; other letters are rejected.
 _PATTERN_FIELDS = {

@@ -17,17 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widecell.functions.columns import region_of
-from widecell.functions.paths import utc_ntz
 from widecell.operators import cells as cell_ops
-from widecell.operators import layout, retention
+from widecell.operators import layout
 from widecell.plans import jobs
 from widecell.plans.catalog import Catalog
-from widecell.plans.source_queries import late_files, resolve_partition_paths, set_aside_reason
-from widecell.plans.store import RunEvent, TableStore
-from widecell.plans.table_queries import _laid_out, earliest_staged_batch
+from widecell.plans.source_queries import late_files, resolve_partition_paths
+from widecell.plans.store import TableStore
+from widecell.plans.table_queries import _laid_out
 from widecell.session import new_work_dir
-from widecell.sinks.files import read_sorted_files, write_quarantine, write_sorted_files
-from widecell.sources.delimited import feed_lines, records_from_lines
+from widecell.sinks.files import read_sorted_files
+from widecell.sources.delimited import records_from_lines
 from widecell.spec import Clock
 from widecell.functions.frames import rows_frame
 

@@ -28,9 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widecell.functions.columns import bucket_of, field, region_of
-from widecell.functions.paths import ntz_from_instant, resolve_path_column, resolve_path_local
+from widecell.functions.paths import ntz_from_instant, resolve_path_local
 from widecell.operators import cells as cell_ops
-from widecell.operators import layout, retention
 from widecell.operators.cells import CELL_COLUMNS
 from widecell.plans.store import RunEvent, TableStore
 from widecell.sinks.files import read_sorted_files, write_quarantine, write_sorted_files
@@ -408,19 +407,6 @@ def backfill(
     return [r[1] for r in runs]
 
 
-def read_sorted_files_with_group(spark: SparkSession, path: str, group: str) -> DataFrame:
-    df = spark.read.option("basePath", path).schema(
-        f"row_key binary, qualifier binary, ts bigint, value binary, {group} string, family string, region int, bucket int"
-    ).parquet(path)
-    from widecell.functions.columns import from_utf8
-
-    return df.select(
-        group, "family", "region", "bucket",
-        from_utf8(F.col("row_key")).alias("row_key"), from_utf8(F.col("qualifier")).alias("qualifier"), "ts",
-        from_utf8(F.col("value")).alias("value"),
-    )
-
-
 def rebuild_from_batches(store: TableStore, staged_cells: DataFrame, runs: DataFrame) -> list[int]:
     """Replay every retained staged batch as a load, in run clock order, in one publish.
 

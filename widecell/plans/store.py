@@ -50,11 +50,6 @@ CELLS_SCHEMA = (
 LOG_FIELDS = [f.split(" ")[0] for f in LOG_SCHEMA.split(", ")]
 
 
-def publish_id(load_seq: int) -> str:
-    """Folder id of one load: its number, then a unique suffix per attempt."""
-    return f"{int(load_seq):010d}-{uuid.uuid4().hex[:12]}"
-
-
 @dataclass
 class RunEvent:
     run_id: str
