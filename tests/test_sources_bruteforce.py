@@ -325,3 +325,88 @@ def test_quarantine_report(spark, scale):
             n[2] += 1
     want = Counter({(*k, a, b, c, norm((b + c) / a)): 1 for k, (a, b, c) in per.items()})
     assert spark_rows(source_queries.quarantine_report(spark, path)) == want
+
+
+def test_job_spec_problems(spark):
+    from widecell.functions.paths import resolve_path_local
+
+    path = folder("sf0.01")
+    jobs_df = pd.read_parquet(f"{path}/load_jobs.parquet").set_index("job_name")
+    fams = pd.read_parquet(f"{path}/job_families.parquet").drop_duplicates(["job_name", "family"])
+    tf = pd.read_parquet(f"{path}/table_families.parquet")
+    have = set(zip(tf.table_name, tf.family))
+    clock = "2024-03-07 00:10:00"
+    want = Counter()
+    for _, f in fams.iterrows():
+        j = jobs_df.loc[f.job_name]
+        cols = list(j.columns_in_order)
+        parts = list(f.qualifier_parts) + [f.value_part]
+        probs = set()
+        if (j.table_name, f.family) not in have:
+            probs.add("family_not_in_table")
+        if any(p["tag"] not in ("TEXT", "VALUE") for p in parts):
+            probs.add("unknown_tag")
+        if any(p["tag"] == "VALUE" and p["token"] not in cols for p in parts):
+            probs.add("unknown_column")
+        if j.key_column not in cols:
+            probs.add("key_not_in_columns")
+        if f.files_per_region < 1:
+            probs.add("bad_files_per_region")
+        if resolve_path_local(j.source_base, j.source_segments, clock)[1] is not None:
+            probs.add("bad_source_segments")
+        if resolve_path_local(f.dest_base, f.dest_segments, clock)[1] is not None:
+            probs.add("bad_dest")
+        want[(f.job_name, f.family, tuple(sorted(probs)))] += 1
+    assert spark_rows(job_queries.check_job_specs(spark, path)) == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_late_files(spark, scale):
+    import datetime as dt
+
+    path = folder(scale)
+    runs = pd.read_parquet(f"{path}/load_runs.parquet")
+    files = pd.read_parquet(f"{path}/source_files.parquet")
+    want = Counter()
+    for _, r in runs[(runs.job_name == "market_hourly") & (runs.status == "published")].iterrows():
+        as_of = r.as_of.to_pydatetime().astimezone(dt.timezone.utc)
+        folder_rel = (f"d={(as_of - dt.timedelta(days=1)).strftime('%Y-%m-%d')}/"
+                      f"h={(as_of - dt.timedelta(hours=1)).strftime('%H')}/p=market/")
+        for _, f in files.iterrows():
+            landed = f.landed_at.to_pydatetime().astimezone(dt.timezone.utc)
+            if f.path.rsplit("/", 1)[0] + "/" == folder_rel and landed > as_of:
+                late = (landed - as_of) // dt.timedelta(seconds=1)
+                want[(r.run_id, f.path, norm(landed), late)] += 1
+    assert spark_rows(source_queries.late_files_report(spark, path)) == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_staged_batch_cells(spark, scale):
+    import bisect
+    import hashlib
+
+    path = folder(scale)
+    bounds = pd.read_parquet(f"{path}/region_bounds.parquet")
+    starts = [s.encode() for s in bounds[bounds.table_name == "user_scores"].sort_values("region").start_key][1:]
+    recs = _folder_records(path, "d=2024-03-06/h=05/p=market/")
+    want = Counter()
+    for u, fam, q, ts, v in _load_cells(recs, ("cf", "seen"), 1709791800000):
+        n = 3 if fam == "seen" else 1
+        bucket = int(hashlib.md5(u.encode()).hexdigest()[:8], 16) % n
+        want[(fam, bisect.bisect_right(starts, u.encode()), bucket, u, q, ts, v)] += 1
+    assert spark_rows(job_queries.stage_batch(spark, path)) == want
+
+
+def test_derived_start_keys_on_stored_keys(spark):
+    import bisect
+
+    from widecell.plans import table_queries
+
+    path = folder("sf0.01")
+    keys = sorted(set(pd.read_parquet(f"{path}/table_cells.parquet").row_key), key=lambda k: k.encode())
+    out = sorted((r["region"], r["start_key"]) for r in table_queries.derive_start_keys(spark, path).collect())
+    starts = [k for _, k in out]
+    assert [r for r, _ in out] == list(range(8)) and starts[0] == ""
+    assert all(a.encode() < b.encode() for a, b in zip(starts[1:], starts[2:])) and set(starts[1:]) <= set(keys)
+    counts = Counter(bisect.bisect_right([s.encode() for s in starts[1:]], k.encode()) for k in keys)
+    assert all(len(keys) / 16 <= counts[i] <= 3 * len(keys) / 16 for i in range(8))
