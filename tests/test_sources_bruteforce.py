@@ -410,3 +410,80 @@ def test_derived_start_keys_on_stored_keys(spark):
     assert all(a.encode() < b.encode() for a, b in zip(starts[1:], starts[2:])) and set(starts[1:]) <= set(keys)
     counts = Counter(bisect.bisect_right([s.encode() for s in starts[1:]], k.encode()) for k in keys)
     assert all(len(keys) / 16 <= counts[i] <= 3 * len(keys) / 16 for i in range(8))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_record_to_cell_pieces(spark, scale):
+    path = folder(scale)
+    recs = feed(path, ".tsv.gz", "\t", False)
+    assert spark_rows(cell_queries.derive_row_key(spark, path)) == Counter((r[1],) for r in recs)
+    assert spark_rows(cell_queries.composite_qualifier(spark, path)) == Counter((u, _qual("iab", r, c)) for _, u, c, r, _ in recs)
+    assert spark_rows(cell_queries.cell_value(spark, path)) == Counter(
+        [(u, "cf", p) for _, u, _, _, p in recs] + [(u, "seen", "seen") for _, u, *_ in recs]
+    )
+    assert spark_rows(cell_queries.stamp_cells(spark, path)) == Counter(
+        (u, _qual("iab", r, c), p, 1709791800000) for _, u, c, r, p in recs
+    )
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_union_keeps_every_cell(spark, scale):
+    path = folder(scale)
+    recs = feed(path, ".tsv.gz", "\t", False)
+    want = Counter()
+    for _, u, c, r, p in recs:
+        want[(u, "cf", _qual("iab", r, c), 1709791800000, p)] += 1
+        want[(u, "seen", _qual(c), 1709791800000, "seen")] += 1
+    con = duck(path)
+    want.update(tuple(norm(x) for x in row) for row in con.sql(table_sql.WIDE_ROW_CELLS_SQL).fetchall())
+    assert spark_rows(cell_queries.union_families(spark, path)) == want
+
+
+def _sort_key(c):
+    return (c[0].encode(), c[1], c[2].encode() if c[2] is not None else b"")
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_nested_rows_flatten_back_in_order(spark, scale):
+    path = folder(scale)
+    cells = pd.read_parquet(f"{path}/table_cells.parquet")
+    want = Counter(zip(cells.row_key, cells.family, cells.qualifier, cells.ts, cells.value))
+    got = Counter()
+    for row in cell_queries.group_wide_rows(spark, path).collect():
+        for fam, arr in row["families"].items():
+            items = [(c["qualifier"], c["ts"], c["value"]) for c in arr]
+            assert items == sorted(items, key=_sort_key)
+            got.update((row["row_key"], fam, *i) for i in items)
+    assert got == want
+
+    from widecell.plans import table_queries
+
+    snap = Counter(spark_rows(table_queries.read_table_snapshot(spark, path)))
+    flat = Counter()
+    for row in table_queries.export_wide_rows(spark, path).collect():
+        for fam, arr in row["families"].items():
+            items = [(c["qualifier"], c["ts"], c["value"]) for c in arr]
+            assert items == sorted(items, key=lambda c: (c[0].encode(), -c[1]))
+            flat.update((row["row_key"], fam, *i) for i in items)
+    assert flat == snap
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_staged_file_checks(spark, scale):
+    import bisect
+
+    from widecell.plans import table_queries
+
+    path = folder(scale)
+    staged = pd.read_parquet(f"{path}/staged_cells.parquet")
+    bounds = pd.read_parquet(f"{path}/region_bounds.parquet")
+    starts = [s.encode() for s in bounds[bounds.table_name == "user_scores"].sort_values("region").start_key][1:]
+    want = Counter()
+    for key, g in staged.groupby(["batch", "family", "region", "bucket"], sort=False):
+        rows = list(zip(g.row_key, g.qualifier, g.ts))
+        ordered = all(
+            (a[0].encode(), a[1].encode(), -a[2]) <= (b[0].encode(), b[1].encode(), -b[2]) for a, b in zip(rows, rows[1:])
+        )
+        spans = len({bisect.bisect_right(starts, k.encode()) for k, _, _ in rows})
+        want[(*key, len(rows), rows[0][0], rows[-1][0], ordered, spans)] += 1
+    assert spark_rows(table_queries.verify_staged_layout(spark, path)) == want
