@@ -24,7 +24,7 @@ import logging
 from collections import OrderedDict
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from widecell.functions.columns import bucket_of, field, region_of
@@ -143,13 +143,12 @@ def load_records(
     table = store.table
     checked = records.withColumn("reason", set_aside_reason(job.key_column, families)).persist()
     try:
-        counts = {
-            bool(r[0]): int(r[1])
-            for r in checked.groupBy(F.col("reason").isNull()).count().collect()
-        }
-        n_good, n_bad = counts.get(True, 0), counts.get(False, 0)
-        if n_bad:
-            write_quarantine(checked.filter(F.col("reason").isNotNull()), f"{store.root}/quarantine/{run_id}")
+        # The counts ride along with the quarantine write instead of a pass of their own.
+        seen = Observation(f"records-{run_id}")
+        observed = checked.observe(seen, F.count(F.lit(1)).alias("records"), F.count("reason").alias("set_aside"))
+        write_quarantine(observed.filter(F.col("reason").isNotNull()), f"{store.root}/quarantine/{run_id}")
+        n_bad = int(seen.get["set_aside"])
+        n_good = int(seen.get["records"]) - n_bad
         good = checked.filter(F.col("reason").isNull()).drop("reason")
         cells = build_cells(good, job, families, load_ts)
 

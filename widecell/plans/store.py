@@ -130,11 +130,10 @@ class TableStore:
 
     def last_load_seq(self) -> int:
         """The highest load number either run log knows; the next load gets one more."""
-        top = self.events().agg(F.max("load_seq")).first()[0]
+        seqs = self.events().select(F.col("load_seq").cast("long"))
         if self.imported_runs is not None:
-            imp = self.imported_runs.agg(F.max("load_seq")).first()[0]
-            top = max(int(top or 0), int(imp or 0))
-        return int(top or 0)
+            seqs = seqs.unionByName(self.imported_runs.select(F.col("load_seq").cast("long")))
+        return int(seqs.agg(F.max("load_seq")).first()[0] or 0)
 
     # -- cells ----------------------------------------------------------------
 

@@ -197,18 +197,34 @@ def _part(row) -> Part:
     return Part(row["token"], row["tag"])
 
 
+# Families per job or table; a definition with more is rejected.
+MAX_FAMILIES = 1_000
+
+
+def _first_per_key(df: DataFrame, key: str, limit: int) -> list:
+    """The rows of a small definition table, one per ``key`` (repeats are copies), sorted by it.
+
+    At most ``limit`` distinct keys are accepted; the rows are few, so they
+    are de-duplicated and sorted on the driver instead of by a shuffle.
+    """
+    rows = df.limit(4 * limit + 1).collect()
+    if len(rows) > 4 * limit:
+        raise SpecError(f"definition has more than {limit} entries")
+    first = {}
+    for r in rows:
+        first.setdefault(r[key], r)
+    if len(first) > limit:
+        raise SpecError(f"definition has more than {limit} entries")
+    return [first[k] for k in sorted(first)]
+
+
 def load_job_spec(load_jobs: DataFrame, job_families: DataFrame, job_name: str) -> JobSpec:
     """Read one job's definition; only that job's rows reach the driver."""
     jobs = load_jobs.filter(F.col("job_name") == job_name).limit(2).collect()
     if len(jobs) != 1:
         raise SpecError(f"job {job_name!r}: expected one definition, found {len(jobs)}")
     job = jobs[0]
-    fams = (
-        job_families.filter(F.col("job_name") == job_name)
-        .dropDuplicates(["job_name", "family"])
-        .orderBy("family")
-        .collect()
-    )
+    fams = _first_per_key(job_families.filter(F.col("job_name") == job_name), "family", MAX_FAMILIES)
     families = tuple(
         FamilySpec(
             name=r["family"],
@@ -239,12 +255,7 @@ def load_job_spec(load_jobs: DataFrame, job_families: DataFrame, job_name: str)
 
 def load_table_spec(table_families: DataFrame, region_bounds: DataFrame | None, table_name: str) -> TableSpec:
     """Read one table's families and start keys; the region count is checked first."""
-    fams = (
-        table_families.filter(F.col("table_name") == table_name)
-        .dropDuplicates(["table_name", "family"])
-        .orderBy("family")
-        .collect()
-    )
+    fams = _first_per_key(table_families.filter(F.col("table_name") == table_name), "family", MAX_FAMILIES)
     if not fams:
         raise SpecError(f"table {table_name!r} has no families")
     rules = tuple(
@@ -254,10 +265,8 @@ def load_table_spec(table_families: DataFrame, region_bounds: DataFrame | None,
     )
     keys: tuple[str, ...] = ("",)
     if region_bounds is not None:
-        bounds = region_bounds.filter(F.col("table_name") == table_name).dropDuplicates(["table_name", "region"])
-        rows = bounds.orderBy("region").select("region", "start_key").limit(MAX_REGIONS + 1).collect()
-        if len(rows) > MAX_REGIONS:
-            raise SpecError(f"table {table_name!r}: more than {MAX_REGIONS} regions")
+        bounds = region_bounds.filter(F.col("table_name") == table_name).select("region", "start_key")
+        rows = _first_per_key(bounds, "region", MAX_REGIONS)
         if rows:
             if [r["region"] for r in rows] != list(range(len(rows))):
                 raise SpecError(f"table {table_name!r}: regions are not numbered 0..{len(rows) - 1}")
