@@ -137,3 +137,34 @@ def test_restart_publishes_each_staged_batch_once(spark, tmp_path, landing):
     assert jobs.staged_runs(store) == []
     assert jobs.restart_interrupted_loads(store, staged_table) == []
     assert store.snapshot(5).count() == 6
+
+
+def test_publish_links_a_batch_staged_under_current_keys(spark, tmp_path, landing):
+    staging = str(tmp_path / "staging")
+    store = TableStore(spark, str(tmp_path / "table"), TABLE)
+    result = jobs.run_job(spark, _job(landing, staging), store, FileTree(spark, landing), "2024-03-07 06:10:00", 5, "r")
+    assert not os.path.exists(store.cells_dir)
+    event = store.runs().filter(F.col("run_id") == "r").first()
+    assert event["links"] == result.staged_paths[0] and event["status"] == "published"
+    assert store.snapshot(5).count() == 6
+
+
+def test_publish_reroutes_a_batch_staged_under_old_keys(spark, tmp_path, landing):
+    staging = str(tmp_path / "staging")
+    old = TableStore(spark, str(tmp_path / "old"), TABLE)
+    result = jobs.run_job(spark, _job(landing, staging), old, FileTree(spark, landing), "2024-03-07 06:10:00", 5, "r",
+                          publish=False)
+    new_keys = ("", "1000000005624220582", "3")
+    store = TableStore(spark, str(tmp_path / "table"), TABLE.with_start_keys(new_keys))
+    event = old.runs().filter(F.col("run_id") == "r").first()
+    from widecell.plans.store import RunEvent
+
+    ev = RunEvent(run_id="r", job_name="market", status="staged", staged_path=event["staged_path"])
+    assert jobs.publish_staged(store, [(ev, result.staged_paths)], staged_keys=TABLE.start_keys) == [1]
+    assert os.path.exists(store.cells_dir)
+    cells = store.stored_cells(with_layout=True).collect()
+    # Four valid records (one repeated) give eight stored cells; reads collapse the repeat.
+    assert len(cells) == 8 and store.snapshot(5).count() == 6
+    for c in cells:
+        expected = sum(1 for k in new_keys[1:] if k.encode() <= c["row_key"].encode())
+        assert c["region"] == expected

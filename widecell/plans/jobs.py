@@ -170,7 +170,7 @@ def load_records(
     store.append_events([event])
     load_seq = None
     if publish:
-        load_seq = publish_staged(store, [(event, staged)])[0]
+        load_seq = publish_staged(store, [(event, staged)], staged_keys=table.start_keys)[0]
     return RunResult(run_id, load_seq, staged, n_good + n_bad, n_bad, n_good * len(families))
 
 
@@ -219,15 +219,24 @@ def _ts(iso: str):
     return datetime.strptime(iso, "%Y-%m-%d %H:%M:%S").replace(tzinfo=timezone.utc)
 
 
-def publish_staged(store: TableStore, batches: list[tuple[RunEvent, list[str]]]) -> list[int]:
+def publish_staged(store: TableStore, batches: list[tuple[RunEvent, list[str]]], staged_keys=None) -> list[int]:
     """Publish staged batches as the next loads, in the given order, in one step.
 
-    Each batch is read back from its staged files and re-routed to the
-    table's current regions (so no file crosses a start key), written once,
-    and then all of them become visible in one log append.
+    Batches staged under the table's current start keys (``staged_keys``)
+    already have the table's layout: the log links their folders and nothing
+    is rewritten.  Others are read back, re-routed to the current regions (so
+    no file crosses a start key) and written once.  Either way one log append
+    makes every batch visible.
     """
     spark = store.spark
     first = store.last_load_seq() + 1
+    if staged_keys is not None and tuple(staged_keys) == tuple(store.table.start_keys):
+        events = [
+            RunEvent(**{**ev.__dict__, "status": "published", "load_seq": first + i, "links": ";".join(paths)})
+            for i, (ev, paths) in enumerate(batches)
+        ]
+        store.publish(events)
+        return [first + i for i in range(len(batches))]
     frames = []
     for i, (_, paths) in enumerate(batches):
         for p in paths:
@@ -291,7 +300,7 @@ def load_wide_rows(
     event = RunEvent(run_id=run_id, job_name="wide_rows", as_of=_ts(as_of), status="staged", staged_path=target,
                      records=n_good + n_bad, set_aside=n_bad, cells=n_good)
     store.append_events([event])
-    seq = publish_staged(store, [(event, [target])])[0]
+    seq = publish_staged(store, [(event, [target])], staged_keys=table.start_keys)[0]
     return RunResult(run_id, seq, [target], n_good + n_bad, n_bad, n_good)
 
 

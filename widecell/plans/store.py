@@ -7,7 +7,9 @@ Layout below the table's root::
     quarantine/<run_id>/  records or cells set aside by a run, with reasons
 
 A load's files are written first and become part of the table only when a
-log event names their ``publish`` folder, so readers never see half a load:
+log event names their ``publish`` folder, or names a staged folder to read
+in place (``links``, for a batch staged under the table's current start
+keys, so it is not written twice), so readers never see half a load:
 publishing is one append to the log.  Files in folders no event names (left
 by a stopped run) are ignored.  An event that replaces the table (a
 compaction or re-split) makes every earlier folder invisible at once.
@@ -23,6 +25,7 @@ UTF-8 bytes; the read path decodes them.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 from dataclasses import dataclass
@@ -41,13 +44,19 @@ from widecell.functions.frames import rows_frame
 LOG_SCHEMA = (
     "run_id string, job_name string, as_of timestamp, load_ts bigint, status string, staged_path string, "
     "load_seq bigint, publish string, replaces boolean, records bigint, set_aside bigint, cells bigint, "
-    "event_ms bigint, note string"
+    "event_ms bigint, note string, links string"
 )
 CELLS_SCHEMA = (
     "row_key binary, qualifier binary, ts bigint, value binary, load_seq bigint, "
     "publish string, family string, region int, bucket int"
 )
 LOG_FIELDS = [f.split(" ")[0] for f in LOG_SCHEMA.split(", ")]
+STAGED_SCHEMA = "row_key binary, qualifier binary, ts bigint, value binary, family string, region int, bucket int"
+
+
+def _bare(path: str) -> str:
+    """A path without its URI scheme, the form both logged and listed paths are compared in."""
+    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//)?", "", path).rstrip("/")
 
 
 @dataclass
@@ -65,6 +74,7 @@ class RunEvent:
     set_aside: int | None = None
     cells: int | None = None
     note: str | None = None
+    links: str | None = None
 
 
 class TableStore:
@@ -137,21 +147,54 @@ class TableStore:
 
     # -- cells ----------------------------------------------------------------
 
-    def _visible_folders(self) -> tuple[list[str], bool]:
-        """Publish folders reads see, and whether imported cells are still visible."""
-        ev = self.events().filter(F.col("publish").isNotNull()).select("publish", "replaces", "event_ms").collect()
+    def _visible_folders(self) -> tuple[list[str], list[tuple[str, int]], bool]:
+        """Publish folders and linked staged folders reads see, and whether imported cells are visible."""
+        ev = (
+            self.events()
+            .filter(F.col("publish").isNotNull() | F.col("links").isNotNull())
+            .select("publish", "links", "load_seq", "replaces", "event_ms")
+            .collect()
+        )
         ev.sort(key=lambda r: r["event_ms"])
         folders: list[str] = []
+        links: list[tuple[str, int]] = []
         imported = True
         for r in ev:
             if r["replaces"]:
-                folders, imported = [], False
-            folders.append(r["publish"])
-        return folders, imported
+                folders, links, imported = [], [], False
+            if r["publish"]:
+                folders.append(r["publish"])
+            if r["links"]:
+                links += [(p, int(r["load_seq"])) for p in r["links"].split(";")]
+        return folders, links, imported
+
+    def _linked_cells(self, links: list[tuple[str, int]]) -> DataFrame:
+        """Cells of staged folders published in place, each with its load number.
+
+        One scan reads every linked folder; a file's folder, taken from its
+        path, finds its load number in a broadcast of the (bounded) link list.
+        """
+        paths = [p for p, _ in links]
+        mapping = rows_frame(self.spark, [(_bare(p), seq) for p, seq in links], "batch string, load_seq bigint")
+        batch = F.regexp_replace(
+            F.regexp_extract(F.col("_metadata.file_path"), "^(.*)/family=[^/]*/region=[^/]*/bucket=[^/]*/[^/]*$", 1),
+            "^[A-Za-z][A-Za-z0-9+.-]*:(//)?", "",
+        )
+        df = self.spark.read.schema(STAGED_SCHEMA).parquet(*paths).withColumn("batch", batch)
+        return df.join(F.broadcast(mapping), "batch").select(
+            from_utf8(F.col("row_key")).alias("row_key"),
+            "family",
+            from_utf8(F.col("qualifier")).alias("qualifier"),
+            "ts",
+            from_utf8(F.col("value")).alias("value"),
+            "load_seq",
+            "region",
+            "bucket",
+        )
 
     def stored_cells(self, with_layout: bool = False) -> DataFrame:
         """Every stored cell with its ``load_seq`` (and its region and bucket with ``with_layout``)."""
-        folders, imported = self._visible_folders()
+        folders, links, imported = self._visible_folders()
         cols = [*CELL_COLUMNS, "load_seq"] + (["region", "bucket"] if with_layout else [])
         frames = []
         if imported and self.imported_cells is not None:
@@ -173,6 +216,8 @@ class TableStore:
                     "bucket",
                 )
                 frames.append(own.select(*cols))
+        if links:
+            frames.append(self._linked_cells(links).select(*cols))
         if not frames:
             schema = "row_key string, family string, qualifier string, ts bigint, value string, load_seq bigint"
             if with_layout:
