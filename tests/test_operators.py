@@ -311,3 +311,14 @@ def test_region_splits_settle_under_limit(spark):
     assert sum(r["cells"] for r in out) == 2900
     routed = layout.assign_region(cells, keys).groupBy("region").agg(F.countDistinct("row_key").alias("n"), F.count("*").alias("c"))
     assert all(r["c"] <= 200 or r["n"] == 1 for r in routed.collect())
+
+
+def test_segment_without_value_fails_in_both_forms(spark):
+    from widecell.spec import parse_segments, segments_json
+
+    segs = segments_json(parse_segments('[{"key": "d", "type": "date"}]'))
+    row = spark.range(1).select(
+        resolve_path_column(F.lit("/r"), F.lit(segs), utc_ntz("2024-03-07 00:10:00")).alias("r")
+    ).first()["r"]
+    local = resolve_path_local("/r", segs, "2024-03-07 00:10:00")
+    assert row["path"] is None and local[0] is None and row["error"] and local[1]

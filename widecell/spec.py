@@ -59,7 +59,7 @@ class PathSegment:
     """
 
     key: str
-    value: str
+    value: str | None
     type: str = "text"
 
 
@@ -183,8 +183,9 @@ def parse_segments(text: str | None) -> tuple[PathSegment, ...]:
     items = json.loads(text)
     if not isinstance(items, list):
         raise SpecError(f"path segments must be a JSON list, got {text!r}")
+    # A missing value stays null, so resolving the template reports it.
     return tuple(
-        PathSegment(str(i.get("key") or ""), str(i.get("value") or ""), str(i.get("type") or "text"))
+        PathSegment(str(i.get("key") or ""), i.get("value"), str(i.get("type") or "text"))
         for i in items
     )
 
