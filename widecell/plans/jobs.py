@@ -33,7 +33,7 @@ from widecell.operators import cells as cell_ops
 from widecell.operators.cells import CELL_COLUMNS
 from widecell.plans.store import RunEvent, TableStore
 from widecell.sinks.files import read_sorted_files, write_quarantine, write_sorted_files
-from widecell.spec import VALUE, Clock, FamilySpec, JobSpec, segments_json
+from widecell.spec import VALUE, Clock, FamilySpec, JobSpec, files_to_buckets, segments_json
 from widecell.functions.frames import rows_frame
 
 log = logging.getLogger(__name__)
@@ -191,10 +191,12 @@ def catch_up_files(
     """Load listed source files that earlier runs missed, as one new load.
 
     A ledger in the table's folder records every file loaded this way, so a
-    file is never loaded twice, even if it is listed again later.
+    file is never loaded twice, even if it is listed again later.  The ledger
+    is written after the publish; a stop in between only means the files
+    load again with the same load time, which replaces cells with equal ones.
     """
     ledger_dir = f"{store.root}/ledger/files"
-    ledger = store._read_or_none(ledger_dir, LEDGER_SCHEMA)
+    ledger = store.read_if_present(ledger_dir, LEDGER_SCHEMA)
     todo = files.select("path").distinct()
     if ledger is not None:
         todo = todo.join(ledger.select("path"), "path", "left_anti")
@@ -287,12 +289,13 @@ def load_wide_rows(
     )
     checked = cells.withColumn("reason", reason).persist()
     try:
-        counts = {bool(r[0]): int(r[1]) for r in checked.groupBy(F.col("reason").isNull()).count().collect()}
-        n_good, n_bad = counts.get(True, 0), counts.get(False, 0)
-        if n_bad:
-            write_quarantine(checked.filter(F.col("reason").isNotNull()), f"{store.root}/quarantine/{run_id}")
+        seen = Observation(f"cells-{run_id}")
+        observed = checked.observe(seen, F.count(F.lit(1)).alias("cells"), F.count("reason").alias("set_aside"))
+        write_quarantine(observed.filter(F.col("reason").isNotNull()), f"{store.root}/quarantine/{run_id}")
+        n_bad = int(seen.get["set_aside"])
+        n_good = int(seen.get["cells"]) - n_bad
         good = checked.filter(F.col("reason").isNull()).drop("reason")
-        good = good.withColumn("bucket", bucket_of(F.col("row_key"), max(1, min(files_per_region, 32))))
+        good = good.withColumn("bucket", bucket_of(F.col("row_key"), files_to_buckets(files_per_region)))
         target = f"{staging or store.root + '/staging'}/{table.name}_{run_id}"
         stage_batch(good, table.start_keys, target)
     finally:

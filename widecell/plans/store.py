@@ -96,7 +96,7 @@ class TableStore:
 
     # -- run log -------------------------------------------------------------
 
-    def _read_or_none(self, path: str, schema: str) -> DataFrame | None:
+    def read_if_present(self, path: str, schema: str) -> DataFrame | None:
         try:
             return self.spark.read.schema(schema).parquet(path)
         except AnalysisException:
@@ -104,7 +104,7 @@ class TableStore:
 
     def events(self) -> DataFrame:
         """Every event of the store's own log."""
-        df = self._read_or_none(self.log_dir, LOG_SCHEMA)
+        df = self.read_if_present(self.log_dir, LOG_SCHEMA)
         return df if df is not None else rows_frame(self.spark, [], LOG_SCHEMA)
 
     def append_events(self, events: list[RunEvent]) -> None:
@@ -203,7 +203,7 @@ class TableStore:
                 imp = layout.assign_region(imp, self.table.start_keys).withColumn("bucket", F.lit(None).cast("int"))
             frames.append(imp.select(*cols))
         if folders:
-            own = self._read_or_none(self.cells_dir, CELLS_SCHEMA)
+            own = self.read_if_present(self.cells_dir, CELLS_SCHEMA)
             if own is not None:
                 own = own.filter(F.col("publish").isin(folders)).select(
                     from_utf8(F.col("row_key")).alias("row_key"),
