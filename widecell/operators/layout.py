@@ -15,14 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from widecell.functions.columns import bucket_of, region_of
-from widecell.spec import MAX_REGIONS, files_to_buckets
 from widecell.functions.frames import rows_frame
-
-
-
-def stored_order() -> tuple:
-    """The order cells are stored in; the value breaks ties so positions are reproducible."""
-    return (F.col("row_key").asc(), F.col("qualifier").asc(), F.col("ts").desc(), F.col("value").asc())
+from widecell.spec import MAX_REGIONS, files_to_buckets
 
 SLOT = ("family", "region", "bucket")
 
@@ -31,6 +25,11 @@ SLOT = ("family", "region", "bucket")
 START_KEY_SAMPLE = 200_000
 
 
+def stored_order() -> tuple:
+    """The order cells are stored in; the value breaks ties so positions are reproducible."""
+    return (F.col("row_key").asc(), F.col("qualifier").asc(), F.col("ts").desc(), F.col("value").asc())
+
+
 def assign_region(cells: DataFrame, start_keys: Sequence[str], key: str = "row_key") -> DataFrame:
     """Add ``region``: the last start key at or below the key, by UTF-8 bytes."""
     return cells.withColumn("region", region_of(F.col(key), start_keys))
@@ -81,11 +80,31 @@ def cluster_by_slot(cells: DataFrame, group: str | None = None, slots: int | Non
 def sort_cells(cells: DataFrame) -> DataFrame:
     """Number each cell's place in its file slot (0-based) in stored order.
 
-    The number is the cell's row index in the slot's file; among cells equal
-    in row key, qualifier and timestamp the order is open.
+    The number is the cell's row index in the slot's file.  Cells are sorted
+    globally by slot and stored order with range partitioning, which splits
+    even a very large slot across tasks.  A cell's position is then its index
+    within its sorted partition, counted from the slot's first row there,
+    plus the slot's rows in earlier partitions; those offsets come from one
+    row per (slot, partition), so no slot is ever gathered in one task.  The
+    numbered rows are checkpointed once (to the folder the session names in
+    ``spark.checkpoint.dir``), so the offsets and the rows they are added to
+    come from the same numbering even if a task is run again.
     """
-    w = Window.partitionBy(*SLOT).orderBy(*stored_order())
-    return cells.withColumn("position", (F.row_number().over(w) - 1).cast("long"))
+    from widecell.session import checkpoint_root
+
+    checkpoint_root(cells.sparkSession)
+    ordered = cells.orderBy(*[F.col(c) for c in SLOT], *stored_order())
+    tagged = (
+        ordered.withColumn("_part", F.spark_partition_id())
+        .withColumn("_seq", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+    pieces = tagged.groupBy(*SLOT, "_part").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*SLOT).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    placed = tagged.join(offsets.drop("_n"), [*SLOT, "_part"])
+    position = F.col("_before") + F.col("_seq") - F.col("_first")
+    return placed.withColumn("position", position.cast("long")).drop("_part", "_seq", "_first", "_before")
 
 
 def _sample_fraction(n: int, target: int) -> float:

@@ -47,8 +47,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     any other session must name one, since executors on other machines cannot
     see a machine-local folder.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
