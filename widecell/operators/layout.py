@@ -77,34 +77,45 @@ def cluster_by_slot(cells: DataFrame, group: str | None = None, slots: int | Non
     return shuffled.sortWithinPartitions(*[F.col(c) for c in cols], *stored_order())
 
 
-def sort_cells(cells: DataFrame) -> DataFrame:
-    """Number each cell's place in its file slot (0-based) in stored order.
-
-    The number is the cell's row index in the slot's file.  Cells are sorted
-    globally by slot and stored order with range partitioning, which splits
-    even a very large slot across tasks.  A cell's position is then its index
-    within its sorted partition, counted from the slot's first row there,
-    plus the slot's rows in earlier partitions; those offsets come from one
-    row per (slot, partition), so no slot is ever gathered in one task.  The
-    numbered rows are checkpointed once (to the folder the session names in
-    ``spark.checkpoint.dir``), so the offsets and the rows they are added to
-    come from the same numbering even if a task is run again.
+def number_within(df: DataFrame, group: Sequence[str], order: Sequence) -> DataFrame:
+    """Add ``index``: each row's 0-based place within its ``group`` in ``order``.
+
+    Rows are sorted globally by group and order with range partitioning,
+    which splits even a very large group across tasks, and numbered once (a
+    checkpoint to the folder the session names in ``spark.checkpoint.dir``,
+    so every later use sees the same numbering even if a task runs again).
+    A row's index is its place in its partition, counted from the group's
+    first row there, plus the group's rows in earlier partitions; those
+    offsets come from one row per (group, partition).
     """
     from widecell.session import checkpoint_root
 
-    checkpoint_root(cells.sparkSession)
-    ordered = cells.orderBy(*[F.col(c) for c in SLOT], *stored_order())
+    checkpoint_root(df.sparkSession)
+    group = list(group)
     tagged = (
-        ordered.withColumn("_part", F.spark_partition_id())
+        df.orderBy(*[F.col(c) for c in group], *order)
+        .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
         .checkpoint()
     )
-    pieces = tagged.groupBy(*SLOT, "_part").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*SLOT).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pieces.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    placed = tagged.join(offsets.drop("_n"), [*SLOT, "_part"])
-    position = F.col("_before") + F.col("_seq") - F.col("_first")
-    return placed.withColumn("position", position.cast("long")).drop("_part", "_seq", "_first", "_before")
+    pieces = tagged.groupBy(*group, "_part").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    index = F.col("_before") + F.col("_seq") - F.col("_first")
+    return (
+        tagged.join(offsets, [*group, "_part"])
+        .withColumn("index", index.cast("long"))
+        .drop("_part", "_seq", "_first", "_before")
+    )
+
+
+def sort_cells(cells: DataFrame) -> DataFrame:
+    """Number each cell's place in its file slot (0-based) in stored order.
+
+    The number is the cell's row index in the slot's file; no slot is
+    gathered in one task to compute it (see :func:`number_within`).
+    """
+    return number_within(cells, SLOT, stored_order()).withColumnRenamed("index", "position")
 
 
 def _sample_fraction(n: int, target: int) -> float:
@@ -137,6 +148,38 @@ def derive_start_keys(cells: DataFrame, regions: int, key: str = "row_key") -> l
     return starts
 
 
+def _running_key_counts(keys: DataFrame) -> DataFrame:
+    """Per key of a region: cells of the region's smaller keys (``before``) and its 1-based rank.
+
+    Keys are sorted by (region, row_key) over range partitions and numbered
+    once (a checkpoint, so every use sees the same partitions); running sums
+    inside each partition plus per-(region, partition) offsets give the
+    region-wide figures without gathering a region in one task.
+    """
+    tagged = keys.orderBy("region", "row_key").withColumn("_part", F.spark_partition_id()).checkpoint()
+    inside = Window.partitionBy("region", "_part").orderBy("row_key")
+    local = tagged.select(
+        "region", "row_key", "load", "_part",
+        F.coalesce(F.sum("n").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_local"),
+        F.row_number().over(inside).alias("_lrank"),
+    )
+    earlier = Window.partitionBy("region").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        tagged.groupBy("region", "_part")
+        .agg(F.sum("n").alias("_n"), F.count(F.lit(1)).alias("_k"))
+        .select(
+            "region", "_part",
+            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"),
+            F.coalesce(F.sum("_k").over(earlier), F.lit(0)).alias("_koff"),
+        )
+    )
+    return local.join(offsets, ["region", "_part"]).select(
+        "region", "row_key", "load",
+        (F.col("_off") + F.col("_local")).alias("before"),
+        (F.col("_koff") + F.col("_lrank")).alias("rank"),
+    )
+
+
 def start_keys_frame(spark, start_keys: Sequence[str]) -> DataFrame:
     return rows_frame(spark, [(i, k) for i, k in enumerate(start_keys)], "region int, start_key string")
 
@@ -149,7 +192,8 @@ def plan_region_splits(cells: DataFrame, start_keys: Sequence[str], limit: int,
     its first) with at least half the region's cells before it, else its
     largest key.  Cells are counted per key once (a partial aggregation, so
     a hot key costs one row), and every round works on those counts.  Only
-    the keys of overloaded regions are sorted, and each split at least halves
+    the keys of overloaded regions are sorted, by a range-partitioned sort
+    that splits a large region across tasks, and each split at least halves
     a region's load, so rounds are few.
 
     Returns ``(region, start_key, cells)`` for the final regions.
@@ -164,14 +208,7 @@ def plan_region_splits(cells: DataFrame, start_keys: Sequence[str], limit: int,
         routed = counts.withColumn("region", region_of(F.col("row_key"), keys))
         stats = routed.groupBy("region").agg(F.sum("n").alias("load"), F.count(F.lit(1)).alias("nkeys"))
         over = stats.filter((F.col("load") > limit) & (F.col("nkeys") >= 2)).select("region", "load")
-        w = Window.partitionBy("region").orderBy("row_key")
-        ranked = routed.join(F.broadcast(over), "region").select(
-            "region",
-            "row_key",
-            "load",
-            F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
-            F.row_number().over(w).alias("rank"),
-        )
+        ranked = _running_key_counts(routed.join(F.broadcast(over), "region"))
         firsts = (
             ranked.filter((F.col("rank") > 1) & (F.col("before") * 2 >= F.col("load")))
             .groupBy("region")

@@ -121,7 +121,10 @@ def region_load_report(spark: SparkSession, folder: str) -> DataFrame:
 def verify_staged_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Per staged file: size, key span, whether it is sorted, current regions crossed.
 
-    A file's rows are taken in their physical order in the staged data.
+    A file's rows are taken in their physical order in the staged data.  Each
+    row is numbered within its file (spread over tasks, however large the
+    file), meets its predecessor through an equi-join on (file, number - 1),
+    and the per-file figures are partial aggregations.
     """
     cat = Catalog(spark, folder)
     table = _table(cat)
@@ -130,30 +133,27 @@ def verify_staged_layout(spark: SparkSession, folder: str) -> DataFrame:
         *file_key, "row_key", "qualifier", "ts",
         F.col("_metadata.file_path").alias("_f"), F.col("_metadata.row_index").alias("_i"),
     )
-    w = Window.partitionBy(*file_key).orderBy("_f", "_i")
-    prev = staged.select(
+    numbered = layout.number_within(staged, file_key, [F.col("_f"), F.col("_i")]).drop("_f", "_i")
+    previous = numbered.select(
         *file_key,
-        "row_key",
-        F.struct("_f", "_i").alias("_pos"),
-        region_of(F.col("row_key"), table.start_keys).alias("_region"),
-        F.lag("row_key").over(w).alias("_pk"),
-        F.lag("qualifier").over(w).alias("_pq"),
-        F.lag("ts").over(w).alias("_pt"),
-        "qualifier",
-        "ts",
+        (F.col("index") + 1).alias("index"),
+        F.col("row_key").alias("_pk"),
+        F.col("qualifier").alias("_pq"),
+        F.col("ts").alias("_pt"),
     )
+    paired = numbered.join(previous, [*file_key, "index"], "left")
     in_order = (
         F.col("_pk").isNull()
         | (F.col("_pk") < F.col("row_key"))
         | ((F.col("_pk") == F.col("row_key")) & (F.col("_pq") < F.col("qualifier")))
         | ((F.col("_pk") == F.col("row_key")) & (F.col("_pq") == F.col("qualifier")) & (F.col("_pt") >= F.col("ts")))
     )
-    return prev.groupBy(*file_key).agg(
+    return paired.groupBy(*file_key).agg(
         F.count(F.lit(1)).alias("cells"),
-        F.min_by("row_key", "_pos").alias("first_key"),
-        F.max_by("row_key", "_pos").alias("last_key"),
+        F.min_by("row_key", "index").alias("first_key"),
+        F.max_by("row_key", "index").alias("last_key"),
         F.bool_and(in_order).alias("sorted"),
-        F.count_distinct("_region").cast("int").alias("regions_spanned"),
+        F.count_distinct(region_of(F.col("row_key"), table.start_keys)).cast("int").alias("regions_spanned"),
     )
 
 
