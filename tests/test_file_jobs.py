@@ -168,3 +168,32 @@ def test_publish_reroutes_a_batch_staged_under_old_keys(spark, tmp_path, landing
     for c in cells:
         expected = sum(1 for k in new_keys[1:] if k.encode() <= c["row_key"].encode())
         assert c["region"] == expected
+
+
+def test_time_travel_reads_the_table_after_an_earlier_load(spark, tmp_path, landing):
+    staging = str(tmp_path / "staging")
+    store = TableStore(spark, str(tmp_path / "table"), TABLE)
+    job = _job(landing, staging)
+    jobs.run_job(spark, job, store, FileTree(spark, landing), "2024-03-07 06:10:00", 5, "first")
+    jobs.run_job(spark, job, store, FileTree(spark, landing), "2024-03-07 06:10:00", 7, "second")
+    assert store.snapshot(10, up_to_load=1).select("ts").distinct().collect()[0][0] == 5
+    assert sorted(r[0] for r in store.snapshot(10, keep_load_seq=True).select("load_seq").distinct().collect()) == [1, 2]
+
+
+def test_linked_folders_keep_awkward_family_names(spark, tmp_path):
+    from widecell.plans.store import RunEvent
+    from widecell.sinks.files import write_sorted_files
+
+    names = ("a b+c=d", "plain")
+    table = TableSpec("t", tuple(FamilyRules(n, 1, None) for n in names), ("",))
+    store = TableStore(spark, str(tmp_path / "table"), table)
+    paths = []
+    for i, fam in enumerate(names):
+        cells = spark.createDataFrame([("k", fam, "q", 1, f"v{i}", 0, 0)],
+                                      "row_key string, family string, qualifier string, ts bigint, value string, "
+                                      "region int, bucket int")
+        paths.append(write_sorted_files(cells, str(tmp_path / f"stage area/d=2024-03-06/t_{i}")))
+    events = [(RunEvent(run_id=f"r{i}", status="staged"), [p]) for i, p in enumerate(paths)]
+    assert jobs.publish_staged(store, events, staged_keys=("",)) == [1, 2]
+    got = sorted((r["family"], r["value"], r["load_seq"]) for r in store.stored_cells().collect())
+    assert got == [("a b+c=d", "v0", 1), ("plain", "v1", 2)]

@@ -74,7 +74,8 @@ def set_aside_reason(key_column: str, families) -> F.Column:
     return reason
 
 
-def _bucket_column(families: list[FamilySpec]) -> F.Column:
+def bucket_column(families: list[FamilySpec]) -> F.Column:
+    """Each cell's file slot under its own family's file count."""
     expr = None
     for fam in families:
         cond = F.col("family") == F.lit(fam.name)
@@ -87,7 +88,7 @@ def build_cells(records: DataFrame, job: JobSpec, families: list[FamilySpec], lo
     """Cells of valid records, stamped and placed in their file slots (region added later)."""
     cells = cell_ops.fan_out_families(records, job.key_column, families, job.qualifier_separator, keep)
     cells = cell_ops.stamp_cells(cells, load_ts)
-    return cells.withColumn("bucket", _bucket_column(families))
+    return cells.withColumn("bucket", bucket_column(families))
 
 
 def stage_batch(cells: DataFrame, start_keys, path: str) -> str:

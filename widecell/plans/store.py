@@ -21,6 +21,9 @@ log.
 
 Cells are written sorted per file slot, with keys, qualifiers and values as
 UTF-8 bytes; the read path decodes them.
+
+One writer at a time appends to a table's log (one job runner per table);
+readers may run at any time.
 """
 
 from __future__ import annotations
@@ -51,7 +54,6 @@ CELLS_SCHEMA = (
     "publish string, family string, region int, bucket int"
 )
 LOG_FIELDS = [f.split(" ")[0] for f in LOG_SCHEMA.split(", ")]
-STAGED_SCHEMA = "row_key binary, qualifier binary, ts bigint, value binary, family string, region int, bucket int"
 
 
 def _bare(path: str) -> str:
@@ -171,16 +173,38 @@ class TableStore:
     def _linked_cells(self, links: list[tuple[str, int]]) -> DataFrame:
         """Cells of staged folders published in place, each with its load number.
 
-        One scan reads every linked folder; a file's folder, taken from its
-        path, finds its load number in a broadcast of the (bounded) link list.
+        One scan reads every linked folder.  Linked folders can sit below
+        folders that look like partitions (``d=.../``), so partition discovery
+        is off and each file's family, region and bucket are taken from its
+        own path; its folder finds its load number in a broadcast of the
+        (bounded) link list.
         """
         paths = [p for p, _ in links]
         mapping = rows_frame(self.spark, [(_bare(p), seq) for p, seq in links], "batch string, load_seq bigint")
-        batch = F.regexp_replace(
-            F.regexp_extract(F.col("_metadata.file_path"), "^(.*)/family=[^/]*/region=[^/]*/bucket=[^/]*/[^/]*$", 1),
-            "^[A-Za-z][A-Za-z0-9+.-]*:(//)?", "",
+        file_path = F.col("_metadata.file_path")
+        layout_match = "^(.*)/family=([^/]*)/region=([^/]*)/bucket=([^/]*)/[^/]*$"
+
+        def unescape(c):
+            # Percent-decoding that keeps a literal "+".
+            return F.url_decode(F.regexp_replace(c, "\\+", "%2B"))
+
+        def part(i: int):
+            # File paths are URIs over partition values that are themselves escaped.
+            return unescape(unescape(F.regexp_extract(file_path, layout_match, i)))
+
+        df = (
+            self.spark.read.schema("row_key binary, qualifier binary, ts bigint, value binary")
+            .option("recursiveFileLookup", "true")
+            .parquet(*paths)
+            .select(
+                "*",
+                F.regexp_replace(unescape(F.regexp_extract(file_path, layout_match, 1)), "^[A-Za-z][A-Za-z0-9+.-]*:(//)?", "")
+                .alias("batch"),
+                part(2).alias("family"),
+                part(3).cast("int").alias("region"),
+                part(4).cast("int").alias("bucket"),
+            )
         )
-        df = self.spark.read.schema(STAGED_SCHEMA).parquet(*paths).withColumn("batch", batch)
         return df.join(F.broadcast(mapping), "batch").select(
             from_utf8(F.col("row_key")).alias("row_key"),
             "family",
@@ -192,8 +216,12 @@ class TableStore:
             "bucket",
         )
 
-    def stored_cells(self, with_layout: bool = False) -> DataFrame:
-        """Every stored cell with its ``load_seq`` (and its region and bucket with ``with_layout``)."""
+    def stored_cells(self, with_layout: bool = False, up_to_load: int | None = None) -> DataFrame:
+        """Every stored cell with its ``load_seq`` (and its region and bucket with ``with_layout``).
+
+        With ``up_to_load`` only cells of that load and earlier ones are read,
+        which is the table as it stood right after that load.
+        """
         folders, links, imported = self._visible_folders()
         cols = [*CELL_COLUMNS, "load_seq"] + (["region", "bucket"] if with_layout else [])
         frames = []
@@ -226,11 +254,13 @@ class TableStore:
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
+        if up_to_load is not None:
+            out = out.filter(F.col("load_seq") <= F.lit(int(up_to_load)))
         return out
 
-    def snapshot(self, as_of_ms: int, keep_load_seq: bool = False) -> DataFrame:
-        """The table as a read at ``as_of_ms`` returns it."""
-        return retention.read_snapshot(self.stored_cells(), self.table, as_of_ms, keep_load_seq)
+    def snapshot(self, as_of_ms: int, keep_load_seq: bool = False, up_to_load: int | None = None) -> DataFrame:
+        """The table as a read at ``as_of_ms`` returns it, optionally as it stood after one load."""
+        return retention.read_snapshot(self.stored_cells(up_to_load=up_to_load), self.table, as_of_ms, keep_load_seq)
 
     # -- writes ---------------------------------------------------------------
 
