@@ -487,3 +487,21 @@ def test_staged_file_checks(spark, scale):
         spans = len({bisect.bisect_right(starts, k.encode()) for k, _, _ in rows})
         want[(*key, len(rows), rows[0][0], rows[-1][0], ordered, spans)] += 1
     assert spark_rows(table_queries.verify_staged_layout(spark, path)) == want
+
+
+def test_two_hourly_runs_into_one_table(spark, tmp_path):
+    from widecell.plans import jobs
+    from widecell.plans.catalog import Catalog
+    from widecell.plans.store import TableStore
+
+    path = folder("sf0.01")
+    cat = Catalog(spark, path)
+    store = TableStore(spark, str(tmp_path / "table"), cat.table_spec("user_scores"), cat.table_cells, cat.load_runs)
+    job = cat.job("market_hourly")
+    runs = [("2024-03-07 00:10:00", 1709770200000, "d=2024-03-06/h=23/p=market/"),
+            ("2024-03-07 06:10:00", 1709791800000, "d=2024-03-06/h=05/p=market/")]
+    loads = []
+    for i, (clock, load_ts, folder_rel) in enumerate(runs):
+        jobs.run_job(spark, job, store, cat.landing, clock, load_ts, f"run-{i}", path_root=str(tmp_path / "fs"))
+        loads.append((49 + i, _load_cells(_folder_records(path, folder_rel), ("cf", "seen"), load_ts)))
+    assert spark_rows(store.snapshot(1709856000000)) == _py_snapshot(path, loads, 1709856000000)
