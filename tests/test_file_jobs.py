@@ -197,3 +197,25 @@ def test_linked_folders_keep_awkward_family_names(spark, tmp_path):
     assert jobs.publish_staged(store, events, staged_keys=("",)) == [1, 2]
     got = sorted((r["family"], r["value"], r["load_seq"]) for r in store.stored_cells().collect())
     assert got == [("a b+c=d", "v0", 1), ("plain", "v1", 2)]
+
+
+def test_resume_publishes_staged_runs_in_clock_order_once(spark, tmp_path, landing):
+    staging = str(tmp_path / "staging")
+    store = TableStore(spark, str(tmp_path / "table"), TABLE)
+    job = _job(landing, staging)
+    jobs.run_job(spark, job, store, FileTree(spark, landing), "2024-03-07 07:10:00", 7, "later", publish=False)
+    jobs.run_job(spark, job, store, FileTree(spark, landing), "2024-03-07 06:10:00", 5, "earlier", publish=False)
+    assert jobs.resume_staged_runs(store) == [1, 2]
+    runs = {r["run_id"]: r for r in store.runs().collect()}
+    assert runs["earlier"]["load_seq"] == 1 and runs["later"]["load_seq"] == 2
+    assert runs["earlier"]["links"] and runs["later"]["links"]
+    assert jobs.resume_staged_runs(store) == []
+    assert sorted(r[0] for r in store.snapshot(10).select("ts").distinct().collect()) == [5, 7]
+
+
+def test_missing_hour_folder_loads_nothing(spark, tmp_path, landing):
+    staging = str(tmp_path / "staging")
+    store = TableStore(spark, str(tmp_path / "table"), TABLE)
+    result = jobs.run_job(spark, _job(landing, staging), store, FileTree(spark, landing), "2024-03-07 05:10:00", 5, "r")
+    assert result.records == 0 and result.load_seq == 1
+    assert store.snapshot(10).count() == 0

@@ -167,6 +167,7 @@ def load_records(
     event = RunEvent(
         run_id=run_id, job_name=job.name, as_of=_ts(as_of), load_ts=int(load_ts), status="staged",
         staged_path=";".join(staged), records=n_good + n_bad, set_aside=n_bad, cells=n_good * len(families),
+        note=keys_note(table.start_keys),
     )
     store.append_events([event])
     load_seq = None
@@ -216,6 +217,34 @@ def catch_up_files(
     return result
 
 
+def keys_note(start_keys) -> str:
+    """A fingerprint of the start keys a batch was staged under, kept in its run event."""
+    import hashlib
+
+    digest = hashlib.sha1("\0".join(start_keys).encode("utf-8")).hexdigest()
+    return f"start_keys:{digest}"
+
+
+def resume_staged_runs(store: TableStore) -> list[int]:
+    """Publish, in clock order, every run this table staged as files and never published.
+
+    A batch staged under the table's current start keys is linked in place;
+    one staged under other keys is re-routed.  Each run is published in one
+    step, and published runs are skipped, so resuming twice publishes nothing
+    twice.
+    """
+    current = keys_note(store.table.start_keys)
+    published = []
+    for r in staged_runs(store):
+        if not r["staged_path"]:
+            continue
+        ev = RunEvent(run_id=r["run_id"], job_name=r["job_name"], as_of=r["as_of"], load_ts=r["load_ts"],
+                      staged_path=r["staged_path"], note=r["note"])
+        keys = store.table.start_keys if r["note"] == current else None
+        published += publish_staged(store, [(ev, r["staged_path"].split(";"))], staged_keys=keys)
+    return published
+
+
 def _ts(iso: str):
     from datetime import datetime, timezone
 
@@ -312,7 +341,7 @@ def staged_runs(store: TableStore) -> list:
     """Runs whose batch was staged and never published, oldest clock first."""
     return (
         store.runs().filter(F.col("status") == "staged").orderBy("as_of", "run_id")
-        .select("run_id", "job_name", "as_of", "load_ts", "staged_path").collect()
+        .select("run_id", "job_name", "as_of", "load_ts", "staged_path", "note").collect()
     )
 
 

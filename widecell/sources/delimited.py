@@ -21,12 +21,16 @@ comment; text is UTF-8 and never normalised.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+log = logging.getLogger(__name__)
+
 # Characters the CSV reader treats as white space when it drops blank lines.
 BLANK_LINE = "^[\\x00-\\x20]*$"
 
@@ -165,7 +169,15 @@ class FileTree:
         if keep_line_no:
             raise ValueError("line numbers are only known for line tables")
         path = folder if folder.startswith(self.root) else self.root + folder
-        return read_delimited_files(self.spark, path, columns, delimiter, header, root=self.root, options=options)
+        try:
+            return read_delimited_files(self.spark, path, columns, delimiter, header, root=self.root, options=options)
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" not in str(e):
+                raise
+            # No folder means nothing landed for that hour: no records, as with a line table.
+            log.warning("source folder %s does not exist; it gives no records", path)
+            empty = self.spark.range(0).select(F.lit(None).cast("string").alias("path"))
+            return empty.select("path", *[F.lit(None).cast("string").alias(c) for c in columns])
 
 
 def feed_lines(lines: DataFrame, suffix: str) -> DataFrame:
