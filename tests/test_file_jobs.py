@@ -219,3 +219,22 @@ def test_missing_hour_folder_loads_nothing(spark, tmp_path, landing):
     result = jobs.run_job(spark, _job(landing, staging), store, FileTree(spark, landing), "2024-03-07 05:10:00", 5, "r")
     assert result.records == 0 and result.load_seq == 1
     assert store.snapshot(10).count() == 0
+
+
+def test_compaction_and_resplit_after_linked_loads(spark, tmp_path, landing):
+    staging = str(tmp_path / "staging")
+    store = TableStore(spark, str(tmp_path / "table"), TABLE)
+    job = _job(landing, staging)
+    jobs.run_job(spark, job, store, FileTree(spark, landing), "2024-03-07 06:10:00", 5, "a")
+    jobs.run_job(spark, job, store, FileTree(spark, landing), "2024-03-07 07:10:00", 7, "b")
+    before = sorted(tuple(r) for r in store.snapshot(10).collect())
+    stored_before = sorted(tuple(r) for r in store.stored_cells().collect())
+
+    moved = jobs.resplit(store, ("", "15", "25"), "split")
+    assert sorted(tuple(r) for r in moved.stored_cells().collect()) == stored_before
+    for r in moved.stored_cells(with_layout=True).collect():
+        assert r["region"] == sum(1 for k in ("15", "25") if k.encode() <= r["row_key"].encode())
+
+    jobs.compact(moved, 10, "compact")
+    assert sorted(tuple(r) for r in moved.snapshot(10).collect()) == before
+    assert {r[0] for r in moved.stored_cells().select("load_seq").distinct().collect()} == {3}
