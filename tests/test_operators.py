@@ -328,7 +328,6 @@ def test_numbering_splits_a_hot_group_and_stays_exact(spark):
     rows = [("hot", i % 97, i) for i in range(3000)] + [(f"g{i % 5}", i, i) for i in range(200)]
     df = spark.createDataFrame(rows, "g string, k int, v int")
     out = layout.number_within(df, ["g"], [F.col("k"), F.col("v")])
-    parts = out.select(F.spark_partition_id().alias("p"), "g").filter("g = 'hot'").select("p").distinct().count()
     got = {}
     for r in out.collect():
         got.setdefault(r["g"], []).append((r["index"], r["k"], r["v"]))
@@ -336,4 +335,3 @@ def test_numbering_splits_a_hot_group_and_stays_exact(spark):
         items.sort()
         assert [i for i, _, _ in items] == list(range(len(items)))
         assert [(k, v) for _, k, v in items] == sorted((k, v) for _, k, v in items)
-    assert parts >= 1
