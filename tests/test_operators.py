@@ -335,3 +335,16 @@ def test_numbering_splits_a_hot_group_and_stays_exact(spark):
         items.sort()
         assert [i for i, _, _ in items] == list(range(len(items)))
         assert [(k, v) for _, k, v in items] == sorted((k, v) for _, k, v in items)
+
+
+def test_region_of_with_many_regions_agrees_with_bisect(spark):
+    import random
+
+    rnd = random.Random(7)
+    starts = [""] + sorted({"".join(rnd.choice("0123456789ab") for _ in range(rnd.randint(1, 5))) for _ in range(700)},
+                          key=lambda k: k.encode())
+    probes = ["".join(rnd.choice("0123456789abz") for _ in range(rnd.randint(0, 6))) for _ in range(3000)] + starts
+    raw = [k.encode() for k in starts[1:]]
+    df = spark.createDataFrame([(p,) for p in probes], "row_key string")
+    got = [r[0] for r in df.select(region_of(F.col("row_key"), starts)).collect()]
+    assert got == [bisect.bisect_right(raw, p.encode()) for p in probes]

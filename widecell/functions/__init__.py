@@ -5,7 +5,6 @@ from widecell.functions.columns import (
     bucket_of,
     cell_value,
     composite_qualifier,
-    family_case,
     field,
     from_utf8,
     part_column,
@@ -21,7 +20,6 @@ __all__ = [
     "bucket_of",
     "cell_value",
     "composite_qualifier",
-    "family_case",
     "field",
     "from_utf8",
     "part_column",

@@ -84,32 +84,49 @@ def bucket_for_files(key: Column, files_per_region: int) -> Column:
     return bucket_of(key, files_to_buckets(files_per_region))
 
 
+# Up to this many regions the lookup is an inlined comparison tree, which
+# code generation compiles; above it, a binary search over one array literal
+# keeps the plan small however many regions a table has.
+TREE_REGIONS = 64
+
+
 def region_of(key: Column, start_keys: Sequence[str]) -> Column:
     """Region of a row key: how many start keys after the first are at most the key.
 
     ``start_keys`` is sorted by UTF-8 bytes; region 0's key is never compared.
-    The lookup is a balanced comparison tree, so each row does about
-    log2(regions) string comparisons and the plan holds one literal per region.
+    Each row does about log2(regions) string comparisons.
     """
     keys = list(start_keys)
     if not keys:
         raise SpecError("a table needs at least one region")
+    lookup = _region_tree(key, keys) if len(keys) <= TREE_REGIONS else _region_search(key, keys)
+    return F.when(key.isNull(), F.lit(None)).otherwise(lookup).cast("int")
+
 
+def _region_tree(key: Column, keys: list[str]) -> Column:
     def tree(lo: int, hi: int) -> Column:
         if lo == hi:
             return F.lit(lo)
         mid = (lo + hi + 1) // 2
         return F.when(key >= F.lit(keys[mid]), tree(mid, hi)).otherwise(tree(lo, mid - 1))
 
-    return F.when(key.isNull(), F.lit(None)).otherwise(tree(0, len(keys) - 1)).cast("int")
+    return tree(0, len(keys) - 1)
+
+
+def _region_search(key: Column, keys: list[str]) -> Column:
+    """Binary search for the last start key at or below ``key``, as a fold of halving steps."""
+    bounds = F.lit(keys[1:])
+    n = len(keys) - 1
 
+    def step(acc: Column, _: Column) -> Column:
+        lo, hi = acc["lo"], acc["hi"]
+        mid = ((lo + hi + 1) / 2).cast("int")
+        up = key >= F.element_at(bounds, F.greatest(mid, F.lit(1)))
+        return (
+            F.when(lo >= hi, acc)
+            .when(up, F.struct(mid.alias("lo"), hi.alias("hi")))
+            .otherwise(F.struct(lo.alias("lo"), (mid - 1).alias("hi")))
+        )
 
-def family_case(family: Column, values: dict, default=None) -> Column:
-    """A per-family constant, such as a version limit or a TTL threshold."""
-    expr = None
-    for name, val in values.items():
-        cond = family == F.lit(name)
-        expr = F.when(cond, F.lit(val)) if expr is None else expr.when(cond, F.lit(val))
-    if expr is None:
-        return F.lit(default)
-    return expr.otherwise(F.lit(default))
+    start = F.struct(F.lit(0).alias("lo"), F.lit(n).alias("hi"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(n.bit_length())), start, step)["lo"]

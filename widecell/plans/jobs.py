@@ -27,13 +27,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from widecell.functions.columns import bucket_of, field, region_of
+from widecell.functions.columns import bucket_for_files, bucket_of, field, region_of
 from widecell.functions.paths import ntz_from_instant, resolve_path_local
 from widecell.operators import cells as cell_ops
 from widecell.operators.cells import CELL_COLUMNS
 from widecell.plans.store import RunEvent, TableStore
 from widecell.sinks.files import read_sorted_files, write_quarantine, write_sorted_files
-from widecell.spec import VALUE, Clock, FamilySpec, JobSpec, files_to_buckets, segments_json
+from widecell.spec import VALUE, Clock, FamilySpec, JobSpec, segments_json
 from widecell.functions.frames import rows_frame
 
 log = logging.getLogger(__name__)
@@ -325,7 +325,7 @@ def load_wide_rows(
         n_bad = int(seen.get["set_aside"])
         n_good = int(seen.get["cells"]) - n_bad
         good = checked.filter(F.col("reason").isNull()).drop("reason")
-        good = good.withColumn("bucket", bucket_of(F.col("row_key"), files_to_buckets(files_per_region)))
+        good = good.withColumn("bucket", bucket_for_files(F.col("row_key"), files_per_region))
         target = f"{staging or store.root + '/staging'}/{table.name}_{run_id}"
         stage_batch(good, table.start_keys, target)
     finally:
