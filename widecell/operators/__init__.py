@@ -1,0 +1 @@
+"""DataFrame operators: records to cells, cell shapes, layout and retention."""

@@ -1,0 +1 @@
+"""The table store, load jobs, maintenance and ready-made queries."""

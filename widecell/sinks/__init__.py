@@ -1,0 +1 @@
+"""Sinks: sorted file layouts, staging and quarantine."""
