@@ -232,6 +232,8 @@ def test_compaction_and_resplit_after_linked_loads(spark, tmp_path, landing):
 
     moved = jobs.resplit(store, ("", "15", "25"), "split")
     assert sorted(tuple(r) for r in moved.stored_cells().collect()) == stored_before
+    reopened = TableStore(spark, store.root, TABLE).with_logged_start_keys()
+    assert reopened.table.start_keys == ("", "15", "25")
     for r in moved.stored_cells(with_layout=True).collect():
         assert r["region"] == sum(1 for k in ("15", "25") if k.encode() <= r["row_key"].encode())
 

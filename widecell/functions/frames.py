@@ -27,6 +27,12 @@ def sql_literal(value, data_type) -> str:
         return f"CAST({value} AS {type_sql})"
     if isinstance(value, float):
         return f"CAST('{value!r}' AS {type_sql})"
+    if isinstance(value, (list, tuple)):
+        element = getattr(data_type, "elementType", None)
+        if element is None:
+            raise TypeError(f"a list needs an array type, not {type_sql}")
+        items = ", ".join(sql_literal(v, element) for v in value)
+        return f"CAST(array({items}) AS {type_sql})"
     if isinstance(value, dt.datetime):
         if value.tzinfo is None:
             value = value.replace(tzinfo=dt.timezone.utc)

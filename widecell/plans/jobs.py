@@ -494,5 +494,6 @@ def resplit(store: TableStore, new_start_keys, run_id: str) -> TableStore:
     ids = moved.write_loads(cells, one_folder=True)
     folder = next(iter(ids.values()))
     moved.publish([RunEvent(run_id=run_id, job_name="resplit", status="published", publish=folder, replaces=True,
-                            note="re-split to " + str(len(new_start_keys)) + " regions")])
+                            note="re-split to " + str(len(new_start_keys)) + " regions",
+                            start_keys=list(moved.table.start_keys))])
     return moved

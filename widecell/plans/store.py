@@ -47,7 +47,7 @@ from widecell.functions.frames import rows_frame
 LOG_SCHEMA = (
     "run_id string, job_name string, as_of timestamp, load_ts bigint, status string, staged_path string, "
     "load_seq bigint, publish string, replaces boolean, records bigint, set_aside bigint, cells bigint, "
-    "event_ms bigint, note string, links string"
+    "event_ms bigint, note string, links string, start_keys array<string>"
 )
 CELLS_SCHEMA = (
     "row_key binary, qualifier binary, ts bigint, value binary, load_seq bigint, "
@@ -77,6 +77,7 @@ class RunEvent:
     cells: int | None = None
     note: str | None = None
     links: str | None = None
+    start_keys: list[str] | None = None
 
 
 class TableStore:
@@ -140,6 +141,21 @@ class TableStore:
         w = Window.partitionBy("run_id").orderBy(F.col("event_ms").desc())
         return allrows.withColumn("_n", F.row_number().over(w)).filter("_n = 1").drop("_n")
 
+    def with_logged_start_keys(self) -> TableStore:
+        """This store under the start keys its log last recorded (by a re-split), if any.
+
+        A re-split records the new keys in the same event that replaces the
+        table's files, so keys and files always change together.
+        """
+        rows = (
+            self.events().filter(F.col("start_keys").isNotNull())
+            .orderBy(F.col("event_ms").desc()).select("start_keys").limit(1).collect()
+        )
+        if not rows:
+            return self
+        return TableStore(self.spark, self.root, self.table.with_start_keys(rows[0][0]),
+                          self.imported_cells, self.imported_runs)
+
     def last_load_seq(self) -> int:
         """The highest load number either run log knows; the next load gets one more."""
         seqs = self.events().select(F.col("load_seq").cast("long"))
