@@ -240,3 +240,34 @@ def test_compaction_and_resplit_after_linked_loads(spark, tmp_path, landing):
     jobs.compact(moved, 10, "compact")
     assert sorted(tuple(r) for r in moved.snapshot(10).collect()) == before
     assert {r[0] for r in moved.stored_cells().select("load_seq").distinct().collect()} == {3}
+
+
+def test_command_line_run_and_resume(spark, tmp_path, landing):
+    from widecell import cli
+
+    defs = tmp_path / "defs"
+    # Job definitions made up for the test, in the definition-table layout.
+    spark.createDataFrame(
+        [("market", landing, '[{"key": "d", "value": "-d 1 -h 0 -f yyyy-MM-dd", "type": "date"},'
+          ' {"key": "h", "value": "-d 0 -h 1 -f HH", "type": "date"}, {"key": "p", "value": "market", "type": "text"}]',
+          "\\t", ["uid", "categoryId", "ruleId", "prob"], "uid", "t", "-", False, True)],
+        "job_name string, source_base string, source_segments string, delimiter string, "
+        "columns_in_order array<string>, key_column string, table_name string, qualifier_separator string, "
+        "has_header boolean, gzip boolean",
+    ).write.parquet(str(defs / "load_jobs.parquet"))
+    spark.createDataFrame(
+        [("market", "cf", [("iab", "TEXT"), ("ruleId", "VALUE"), ("categoryId", "VALUE")], ("prob", "VALUE"), 1,
+          str(tmp_path / "staging"), "")],
+        "job_name string, family string, qualifier_parts array<struct<token:string,tag:string>>, "
+        "value_part struct<token:string,tag:string>, files_per_region int, dest_base string, dest_segments string",
+    ).write.parquet(str(defs / "job_families.parquet"))
+    spark.createDataFrame([("t", "cf", 1, None, "SNAPPY")],
+                          "table_name string, family string, max_versions int, ttl_seconds bigint, compression string",
+                          ).write.parquet(str(defs / "table_families.parquet"))
+    spark.createDataFrame([("t", 0, "")], "table_name string, region int, start_key string").write.parquet(
+        str(defs / "region_bounds.parquet"))
+    common = ["--definitions", str(defs), "--table-root", str(tmp_path / "table")]
+    staged = cli.main(["run", *common, "--job", "market", "--as-of", "2024-03-07 06:10:00", "--landing", landing,
+                       "--run-id", "cli-1", "--stage-only"], spark)
+    assert staged["records"] == 6 and staged["load_seq"] is None
+    assert cli.main(["resume", *common, "--table", "t"], spark) == {"published": [1]}
