@@ -28,6 +28,7 @@ readers may run at any time.
 
 from __future__ import annotations
 
+import os
 import re
 import time
 import uuid
@@ -100,6 +101,14 @@ class TableStore:
     # -- run log -------------------------------------------------------------
 
     def read_if_present(self, path: str, schema: str) -> DataFrame | None:
+        """The Parquet data at ``path``, or None when nothing has been written there yet."""
+        # A cheap check for local folders (file: paths, or any path in local
+        # mode); other file systems are asked by the read itself.
+        is_local = path.startswith("file:") or (
+            "://" not in path and (self.spark.sparkContext.master or "").startswith("local")
+        )
+        if is_local and not os.path.exists(re.sub(r"^file:(//)?", "", path)):
+            return None
         try:
             return self.spark.read.schema(schema).parquet(path)
         except AnalysisException:
