@@ -271,3 +271,17 @@ def test_command_line_run_and_resume(spark, tmp_path, landing):
                        "--run-id", "cli-1", "--stage-only"], spark)
     assert staged["records"] == 6 and staged["load_seq"] is None
     assert cli.main(["resume", *common, "--table", "t"], spark) == {"published": [1]}
+
+
+def test_file_report_counts_each_file_once(spark, tmp_path, landing):
+    staging = str(tmp_path / "staging")
+    store = TableStore(spark, str(tmp_path / "table"), TABLE)
+    job = _job(landing, staging)
+    jobs.run_job(spark, job, store, FileTree(spark, landing), "2024-03-07 06:10:00", 5, "a")
+    jobs.run_job(spark, job, store, FileTree(spark, landing), "2024-03-07 07:10:00", 7, "b")
+    report = store.file_report().collect()
+    assert sum(r["rows"] for r in report) == store.stored_cells().count()
+    assert all(r["files"] >= 1 and r["bytes"] > 0 for r in report)
+    moved = jobs.resplit(store, ("", "5"), "split")
+    after = moved.file_report().collect()
+    assert len({r["folder"] for r in after}) == 1 and sum(r["rows"] for r in after) == sum(r["rows"] for r in report)

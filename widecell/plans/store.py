@@ -204,8 +204,21 @@ class TableStore:
         own path; its folder finds its load number in a broadcast of the
         (bounded) link list.
         """
-        paths = [p for p, _ in links]
         mapping = rows_frame(self.spark, [(_bare(p), seq) for p, seq in links], "batch string, load_seq bigint")
+        df = self._linked_cells_raw([p for p, _ in links])
+        return df.join(F.broadcast(mapping), "batch").select(
+            from_utf8(F.col("row_key")).alias("row_key"),
+            "family",
+            from_utf8(F.col("qualifier")).alias("qualifier"),
+            "ts",
+            from_utf8(F.col("value")).alias("value"),
+            "load_seq",
+            "region",
+            "bucket",
+        )
+
+    def _linked_cells_raw(self, paths: list[str]) -> DataFrame:
+        """Rows of linked staged folders with their folder, family, region and bucket from each file's path."""
         file_path = F.col("_metadata.file_path")
         layout_match = "^(.*)/family=([^/]*)/region=([^/]*)/bucket=([^/]*)/[^/]*$"
 
@@ -217,7 +230,7 @@ class TableStore:
             # File paths are URIs over partition values that are themselves escaped.
             return unescape(unescape(F.regexp_extract(file_path, layout_match, i)))
 
-        df = (
+        return (
             self.spark.read.schema("row_key binary, qualifier binary, ts bigint, value binary")
             .option("recursiveFileLookup", "true")
             .parquet(*paths)
@@ -230,16 +243,6 @@ class TableStore:
                 part(4).cast("int").alias("bucket"),
             )
         )
-        return df.join(F.broadcast(mapping), "batch").select(
-            from_utf8(F.col("row_key")).alias("row_key"),
-            "family",
-            from_utf8(F.col("qualifier")).alias("qualifier"),
-            "ts",
-            from_utf8(F.col("value")).alias("value"),
-            "load_seq",
-            "region",
-            "bucket",
-        )
 
     def stored_cells(self, with_layout: bool = False, up_to_load: int | None = None) -> DataFrame:
         """Every stored cell with its ``load_seq`` (and its region and bucket with ``with_layout``).
@@ -283,6 +286,35 @@ class TableStore:
             out = out.filter(F.col("load_seq") <= F.lit(int(up_to_load)))
         return out
 
+    def file_report(self) -> DataFrame:
+        """Per visible load folder, family and region: files, rows and bytes.
+
+        Files are the table's own load folders and linked staged folders; a
+        growing count of small files is the sign to compact.  Each file is
+        counted once (its rows are summed per file first).
+        """
+        folders, links, _ = self._visible_folders()
+        frames = []
+        meta = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")]
+        if folders:
+            own = self.read_if_present(self.cells_dir, CELLS_SCHEMA)
+            if own is not None:
+                frames.append(own.filter(F.col("publish").isin(folders)).select(
+                    F.col("publish").alias("folder"), "family", "region", *meta))
+        if links:
+            linked = self._linked_cells_raw([p for p, _ in links])
+            frames.append(linked.select(F.col("batch").alias("folder"), "family", "region", *meta))
+        if not frames:
+            return rows_frame(self.spark, [], "folder string, family string, region int, files bigint, "
+                                                "rows bigint, bytes bigint")
+        files = frames[0]
+        for f in frames[1:]:
+            files = files.unionByName(f)
+        per_file = files.groupBy("folder", "family", "region", "file").agg(
+            F.count(F.lit(1)).alias("rows"), F.max("size").alias("size"))
+        return per_file.groupBy("folder", "family", "region").agg(
+            F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows"), F.sum("size").alias("bytes"))
+
     def snapshot(self, as_of_ms: int, keep_load_seq: bool = False, up_to_load: int | None = None) -> DataFrame:
         """The table as a read at ``as_of_ms`` returns it, optionally as it stood after one load."""
         return retention.read_snapshot(self.stored_cells(up_to_load=up_to_load), self.table, as_of_ms, keep_load_seq)
