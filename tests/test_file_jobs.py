@@ -285,3 +285,23 @@ def test_file_report_counts_each_file_once(spark, tmp_path, landing):
     moved = jobs.resplit(store, ("", "5"), "split")
     after = moved.file_report().collect()
     assert len({r["folder"] for r in after}) == 1 and sum(r["rows"] for r in after) == sum(r["rows"] for r in report)
+
+
+def test_resume_leaves_imported_staged_runs_alone(spark, tmp_path, landing):
+    # A run log row made up for the test: a batch staged elsewhere, not as files here.
+    imported = spark.createDataFrame(
+        [("old", "market", dt_utc(2024, 3, 7, 5), 1, "staged", "d=2024-03-06/t_old", None)],
+        "run_id string, job_name string, as_of timestamp, load_ts bigint, status string, staged_path string, "
+        "load_seq bigint",
+    )
+    store = TableStore(spark, str(tmp_path / "table"), TABLE, imported_runs=imported)
+    jobs.run_job(spark, _job(landing, str(tmp_path / "staging")), store, FileTree(spark, landing),
+                 "2024-03-07 06:10:00", 5, "mine", publish=False)
+    assert jobs.resume_staged_runs(store) == [1]
+    assert [r["run_id"] for r in jobs.staged_runs(store)] == ["old"]
+
+
+def dt_utc(*parts):
+    import datetime as dt
+
+    return dt.datetime(*parts, tzinfo=dt.timezone.utc)

@@ -236,7 +236,9 @@ def resume_staged_runs(store: TableStore) -> list[int]:
     current = keys_note(store.table.start_keys)
     published = []
     for r in staged_runs(store):
-        if not r["staged_path"]:
+        # Only runs staged as files by a job here carry a layout fingerprint;
+        # batches kept elsewhere go through restart_interrupted_loads.
+        if not r["staged_path"] or not (r["note"] or "").startswith("start_keys:"):
             continue
         ev = RunEvent(run_id=r["run_id"], job_name=r["job_name"], as_of=r["as_of"], load_ts=r["load_ts"],
                       staged_path=r["staged_path"], note=r["note"])
