@@ -370,8 +370,13 @@ def publish_staged_table(store: TableStore, staged_cells: DataFrame, runs: list)
 
 
 def restart_interrupted_loads(store: TableStore, staged_cells: DataFrame) -> list[int]:
-    """Publish every staged, never published batch in clock order; a rerun publishes nothing twice."""
-    return publish_staged_table(store, staged_cells, staged_runs(store))
+    """Publish every staged, never published batch kept in ``staged_cells``, in clock order.
+
+    Runs staged as files by a job here are left to :func:`resume_staged_runs`.
+    A rerun publishes nothing twice.
+    """
+    kept = [r for r in staged_runs(store) if not (r["note"] or "").startswith("start_keys:")]
+    return publish_staged_table(store, staged_cells, kept)
 
 
 def backfill(
