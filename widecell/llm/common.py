@@ -37,3 +37,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def ids_digest(ids: Column) -> Column:
     """SHA-256, in lower-case hex, of an id array sorted as strings and joined by commas."""
     return F.sha2(F.array_join(F.array_sort(F.transform(ids, lambda x: x.cast("string"))), ","), 256)
+
+
+def sampled(df: DataFrame, group: str, by: Column, size: int) -> DataFrame:
+    """Up to ``size`` rows of each ``group`` that differ in ``by``, chosen by a hash of it.
+
+    The choice depends on the values alone, so it is the same in every run
+    however the rows are spread.  Counting combines inside each task, and
+    what is chosen (``size`` numbers a group) is small enough to send to every task.
+    """
+    hashed = df.where(F.col(group).isNotNull()).withColumn("_hash", F.xxhash64(by))
+    slots = hashed.groupBy(group, F.pmod("_hash", F.lit(size)).alias("_slot"))
+    chosen = slots.agg(F.min("_hash").alias("_hash")).drop("_slot")
+    return hashed.join(F.broadcast(chosen), [group, "_hash"]).dropDuplicates([group, "_hash"]).drop("_hash")

@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from widecell.llm.common import texts, widened
+from widecell.llm.common import sampled, texts, widened
 
 UNDECIDED = "und"
 _LETTER = re.compile(r"[^\W\d_]")
@@ -33,23 +33,14 @@ def language_dictionaries(labelled: DataFrame, samples: int = 1000, excerpt: int
     but not below a fifth of the full size.  Rows without a language or a
     letter teach nothing.
     """
-    known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        "lang", "text", F.xxhash64("text").alias("_hash")
-    )
-    slot = F.pmod("_hash", F.lit(samples))
-    chosen = known.groupBy("lang", slot.alias("_slot")).agg(F.min("_hash").alias("_hash"))
-    size = (F.lit(samples * excerpt) / F.count("_hash").over(Window.partitionBy("lang"))).cast("int")
-    chosen = chosen.select("lang", "_hash", size.alias("_size"))
-    room = F.greatest(F.char_length("text") - F.col("_size"), F.lit(0)) + 1
-    start = (F.pmod("_hash", room) + 1).cast("int")
-    rows = (
-        known.join(chosen, ["lang", "_hash"])
-        .groupBy("lang", "_hash")
-        .agg(F.min(F.substr("text", start, "_size")).alias("part"))
-        .collect()
-    )
+    known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
+    size = (F.lit(samples * excerpt) / F.count(F.lit(1)).over(Window.partitionBy("lang"))).cast("int")
+    room = F.greatest(F.char_length("text") - F.col("size"), F.lit(0)) + 1
+    start = (F.pmod(F.xxhash64("text"), room) + 1).cast("int")
+    chosen = sampled(known, "lang", F.col("text"), samples).withColumn("size", size)
+    rows = chosen.select("lang", F.substr("text", start, "size").alias("part")).collect()
     parts: dict[str, list[str]] = {}
-    for row in sorted(rows, key=lambda r: (r["lang"], r["_hash"])):
+    for row in sorted(rows, key=tuple):
         parts.setdefault(row["lang"], []).append(row["part"])
     joined = {lang: "\n".join(p).encode() for lang, p in parts.items()}
     size = max(samples * excerpt // 5, min(map(len, joined.values()), default=0))

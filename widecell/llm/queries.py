@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widecell.llm import decontamination, language_id, packing, repeated_units
+from widecell.llm import decontamination, language_id, packing, repeated_units, toxicity, vector_search
 from widecell.llm.common import ids_digest
 
 
@@ -50,3 +50,17 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         ids_digest(F.col("items")).alias("items_sha256"), decontamination.contaminated().alias("contaminated"), "spans",
     )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The expected severity of every document, learned from the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    labelled = docs.select("doc_id", "text").join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
+    return toxicity.predict_severity(docs.select("doc_id", "text"), toxicity.fit_severity(labelled)).drop("text")
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every 50th vector, the five others of highest inner product, components in 256ths."""
+    vectors = vector_search.quantised(_table(spark, folder, "embeddings"), "vec_id", "embedding", 256)
+    found = vector_search.top_inner_products(vectors, vectors.where("id % 50 = 0"), k=5)
+    return found.withColumnRenamed("id", "vec_id")
