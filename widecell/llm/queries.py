@@ -6,11 +6,12 @@ as ``<name>.parquet``, and returns a DataFrame over the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widecell.llm import decontamination, language_id, packing, repeated_units, toxicity, vector_search
+from widecell.llm import decontamination, language_id, packing, repeated_units, secrets, shingle_join, toxicity, vector_search, web_archive
 from widecell.llm.common import ids_digest
+from widecell.session import new_work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +65,33 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = vector_search.quantised(_table(spark, folder, "embeddings"), "vec_id", "embedding", 256)
     found = vector_search.top_inner_products(vectors, vectors.where("id % 50 = 0"), k=5)
     return found.withColumnRenamed("id", "vec_id")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets: counts of the known forms, their digest, and all spans."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(docs, secrets.fit_tagger(docs))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("secrets", lambda s: s["kind"] != "tagged")
+    return found.select(
+        "doc_id", of("assign"), of("access"), of("hex"), F.sha2(listed(known), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"), of("tagged"),
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written as WARC archives and read back."""
+    archive = new_work_dir(spark, "web-archive")
+    web_archive.write_archive(_table(spark, folder, "pages"), archive)
+    return web_archive.read_archive(spark, archive)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of near duplicates it belongs to."""
+    return shingle_join.near_duplicates(_table(spark, folder, "documents"))
