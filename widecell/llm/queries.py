@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widecell.llm import decontamination, language_id, packing, repeated_units, secrets, shingle_join, toxicity, vector_search, web_archive
+from widecell.llm import decontamination, language_id, packing, repeated_bytes, repeated_units, secrets, shingle_join, toxicity, vector_search, web_archive
 from widecell.llm.common import ids_digest
 from widecell.session import new_work_dir
 
@@ -95,3 +95,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near duplicates it belongs to."""
     return shingle_join.near_duplicates(_table(spark, folder, "documents"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur more than once."""
+    found = repeated_bytes.remove_repeated_strings(_table(spark, folder, "documents"), length=200)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
