@@ -121,7 +121,7 @@ def keep_table_families(cells: DataFrame, families: Sequence[str], warn: bool =
     allowed = list(families)
     dropped_filter = ~F.col("family").isin(allowed) | F.col("family").isNull()
     if warn:
-        dropped = [r[0] for r in cells.filter(dropped_filter).select("family").distinct().limit(10_000).collect()]
+        dropped = [r[0] for r in cells.filter(dropped_filter).select("family").distinct().collect()]
         for name in sorted(dropped, key=lambda x: (x is None, x or "")):
             log.warning("dropping cells of family %r: the table has no such family", name)
     return cells.filter(F.col("family").isin(allowed))

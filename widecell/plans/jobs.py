@@ -333,7 +333,7 @@ def load_wide_rows(
     finally:
         checked.unpersist()
     event = RunEvent(run_id=run_id, job_name="wide_rows", as_of=_ts(as_of), status="staged", staged_path=target,
-                     records=n_good + n_bad, set_aside=n_bad, cells=n_good)
+                     records=n_good + n_bad, set_aside=n_bad, cells=n_good, note=keys_note(table.start_keys))
     store.append_events([event])
     seq = publish_staged(store, [(event, [target])], staged_keys=table.start_keys)[0]
     return RunResult(run_id, seq, [target], n_good + n_bad, n_bad, n_good)
@@ -361,6 +361,12 @@ def publish_staged_table(store: TableStore, staged_cells: DataFrame, runs: list)
         [(r["staged_path"], i) for i, r in enumerate(runs)], "batch string, batch_index int"
     )
     cells = staged_cells.join(F.broadcast(order), "batch").select(*CELL_COLUMNS, "bucket", "batch_index")
+    found = {r[0] for r in cells.select("batch_index").distinct().collect()}
+    for i, r in enumerate(runs):
+        if i not in found:
+            log.warning("staged batch %s of run %s was not found; the run stays staged", r["staged_path"], r["run_id"])
+    if len(found) < len(runs):
+        return publish_staged_table(store, staged_cells, [r for i, r in enumerate(runs) if i in found])
     events = [
         RunEvent(run_id=r["run_id"], job_name=r["job_name"], as_of=r["as_of"], load_ts=r["load_ts"],
                  staged_path=r["staged_path"])

@@ -88,7 +88,7 @@ def validate_source_records(spark: SparkSession, folder: str) -> DataFrame:
     bad = records.withColumn("reason", set_aside_reason()).filter(F.col("reason").isNotNull())
     target = new_work_dir(spark, "quarantine")
     write_quarantine(bad, target)
-    return spark.read.parquet(target).select(*RECORD_COLUMNS, "reason")
+    return spark.read.schema(bad.schema).parquet(target).select(*RECORD_COLUMNS, "reason")
 
 
 def _folder_parts(path_col):

@@ -111,7 +111,9 @@ class TableStore:
             return None
         try:
             return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" not in str(e):
+                raise
             return None
 
     def events(self) -> DataFrame:
@@ -120,10 +122,16 @@ class TableStore:
         return df if df is not None else rows_frame(self.spark, [], LOG_SCHEMA)
 
     def append_events(self, events: list[RunEvent]) -> None:
-        """Append events in one small file; this is the step that publishes."""
+        """Append events in one small file; this is the step that publishes.
+
+        Events are numbered by the clock, but always above every logged one:
+        a large append reaches ahead of the clock, and what follows it must
+        still sort after it.
+        """
         if not events:
             return
-        now = time.time_ns() // 1_000_000
+        last = self.events().agg(F.max("event_ms")).first()[0]
+        now = max(time.time_ns() // 1_000_000, (last or 0) + 1)
         rows = []
         for i, e in enumerate(events):
             d = dict(e.__dict__)
@@ -174,8 +182,12 @@ class TableStore:
 
     # -- cells ----------------------------------------------------------------
 
-    def _visible_folders(self) -> tuple[list[str], list[tuple[str, int]], bool]:
-        """Publish folders and linked staged folders reads see, and whether imported cells are visible."""
+    def _visible_folders(self, up_to_load: int | None = None) -> tuple[list[str], list[tuple[str, int]], bool]:
+        """Publish folders and linked staged folders reads see, and whether imported cells are visible.
+
+        A read of an earlier load ends at the first replacement (compaction or
+        re-split) after it: the files from before still hold its cells.
+        """
         ev = (
             self.events()
             .filter(F.col("publish").isNotNull() | F.col("links").isNotNull())
@@ -187,6 +199,8 @@ class TableStore:
         links: list[tuple[str, int]] = []
         imported = True
         for r in ev:
+            if r["replaces"] and up_to_load is not None and (r["load_seq"] or 0) > up_to_load:
+                break
             if r["replaces"]:
                 folders, links, imported = [], [], False
             if r["publish"]:
@@ -250,7 +264,7 @@ class TableStore:
         With ``up_to_load`` only cells of that load and earlier ones are read,
         which is the table as it stood right after that load.
         """
-        folders, links, imported = self._visible_folders()
+        folders, links, imported = self._visible_folders(up_to_load)
         cols = [*CELL_COLUMNS, "load_seq"] + (["region", "bucket"] if with_layout else [])
         frames = []
         if imported and self.imported_cells is not None:
