@@ -160,10 +160,10 @@ def test_merging_the_same_batch_twice_changes_only_load_seq(spark):
     assert sorted(map(tuple, once.drop("load_seq").collect())) == sorted(map(tuple, twice.drop("load_seq").collect()))
 
 
-def test_snapshot_plan_has_one_shuffle_and_no_python(spark):
+def test_snapshot_collapses_repeats_before_its_first_shuffle(spark):
     rows = [("k", "cf", "q", 5, "z", 1)]
     plan = retention.read_snapshot(_cells(spark, rows), TABLE, 20_000)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") <= 1
+    assert plan.count("Exchange") <= 2 and "partial_max" in plan
     assert "Python" not in plan and "BatchEvalPython" not in plan
 
 

@@ -81,16 +81,15 @@ def newest_versions(cells: DataFrame, table: TableSpec) -> DataFrame:
     """Visible cells: per (row_key, family, qualifier) the ``max_versions`` newest ts,
     one cell per ts by load then value.
 
-    One shuffle, by (row_key, family, qualifier).  The rank filter lets Spark
-    cut each group to its newest timestamps before the shuffle, so a cell
-    with very many versions does not pile up in one task; the per-ts choice
-    then runs inside the same partitioning with no second shuffle.
+    Repeats of a timestamp collapse first, partly before their shuffle, so a
+    cell written very many times never gathers in one task.  The rank filter
+    then lets Spark cut each group to its newest timestamps before the second
+    shuffle, so neither do very many versions.
     """
     most = max(f.max_versions for f in table.families)
     w = Window.partitionBy(*CELL_KEY).orderBy(F.col("ts").desc())
-    ranked = cells.withColumn("_v", F.dense_rank().over(w))
-    kept = ranked.filter((F.col("_v") <= F.lit(most)) & (F.col("_v") <= version_limit(table)))
-    return latest_per_coordinate(kept.drop("_v"))
+    ranked = latest_per_coordinate(cells).withColumn("_v", F.row_number().over(w))
+    return ranked.filter((F.col("_v") <= F.lit(most)) & (F.col("_v") <= version_limit(table))).drop("_v")
 
 
 def retain_versions(cells: DataFrame, table: TableSpec) -> DataFrame:
@@ -101,8 +100,8 @@ def retain_versions(cells: DataFrame, table: TableSpec) -> DataFrame:
 def read_snapshot(cells: DataFrame, table: TableSpec, as_of_ms: int, keep_load_seq: bool = False) -> DataFrame:
     """The cells a read at ``as_of_ms`` returns from stored cells.
 
-    Family and TTL filters come first and reach the scan; then one shuffle
-    applies the version limit and the replacement order.
+    Family and TTL filters come first and reach the scan; then the
+    replacement order and the version limit apply.
     """
     live = cells.filter(ttl_condition(table, as_of_ms))
     out = newest_versions(live, table)

@@ -76,14 +76,15 @@ def records_from_lines(
     """
     schema = string_schema(columns)
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    kept = (
+    filled = (
         lines.select("path", "line_no", "line", *carry)
-        .dropDuplicates(["path", "line_no"])
         .withColumn("_text", text)
         .filter(~F.col("_text").rlike(BLANK_LINE))
     )
+    kept = filled.distinct()
     if header:
-        headers = kept.groupBy("path").agg(F.min("line_no").alias("line_no"))
+        # Copies cannot change a minimum, so the raw lines name each file's header.
+        headers = filled.groupBy("path").agg(F.min("line_no").alias("line_no"))
         kept = kept.join(headers, ["path", "line_no"], "left_anti")
     parsed = F.from_csv(F.col("_text"), schema.simpleString(), csv_options(delimiter, options))
     out = kept.select("path", "line_no", *carry, parsed.alias("_r"))
@@ -170,7 +171,13 @@ class FileTree:
             raise ValueError("line numbers are only known for line tables")
         path = folder if folder.startswith(self.root) else self.root + folder
         try:
-            return read_delimited_files(self.spark, path, columns, delimiter, header, root=self.root, options=options)
+            # Subfolders such as key=value/ are not partitions of this folder: read all, keep the folder's own files.
+            found = read_delimited_files(
+                self.spark, path, columns, delimiter, header, root=self.root,
+                options={**(options or {}), "recursiveFileLookup": "true"},
+            )
+            relative = path.removeprefix(self.root).strip("/")
+            return found.filter(folder_of(F.col("path")) == F.lit(f"{relative}/" if relative else ""))
         except AnalysisException as e:
             if "PATH_NOT_FOUND" not in str(e):
                 raise
