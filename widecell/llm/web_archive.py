@@ -1,8 +1,9 @@
 """Writing pages as WARC archives in deterministic shards, and reading them back.
 
-Pages are ranked by ``page_id`` and dealt to shards of equal numbers; a shard
-is one task, which streams its records in order into gzip files and begins a
-new file once one has reached its size.  A file is written under a temporary
+Pages are ranked by ``page_id`` and cut into shards of equal numbers, each known
+by its first ``page_id``, so a page finds its shard without a join and its
+text is shuffled once.  A shard is one task, which streams its records in order
+into gzip files and begins a new file once one has reached its size.  A file is written under a temporary
 name and then moved to its final one; a manifest written last lists all of
 them, and readers open only what it names.  Records hold nothing that changes
 between runs, so a task that runs again leaves the same bytes.
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widecell.llm.common import stored
@@ -26,6 +27,8 @@ from widecell.operators.layout import number_within
 
 #: Payloads smaller than this are always written in full.
 LEAST_REVISIT_BYTES = 100
+#: Every task gets the first id of each shard; beyond this many, shards grow instead.
+MOST_SHARDS = 50_000
 
 _MANIFEST = "file string, records long, bytes long"
 _RECORD = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
@@ -74,6 +77,18 @@ def _revisits(pages: DataFrame) -> DataFrame:
     return large.join(shared, "digest").where("page_id > refers_to").groupBy("page_id").agg(F.min("refers_to").alias("refers_to"))
 
 
+def shard_of(page_id: Column, firsts: list[int]) -> Column:
+    """The number of the last of the ascending ``firsts`` at or below ``page_id``, by binary search."""
+    starts = F.lit(firsts)
+
+    def step(found: Column, width: Column) -> Column:
+        further = found + width
+        return F.when((further < len(firsts)) & (F.get(starts, further) <= page_id), further).otherwise(found)
+
+    widths = [1 << bit for bit in reversed(range(len(firsts).bit_length()))]
+    return F.aggregate(F.lit(widths), F.lit(0), step)
+
+
 def write_archive(
     pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", shard_bytes: int = 64 << 20, file_bytes: int = 32 << 20
 ) -> DataFrame:
@@ -89,15 +104,15 @@ def write_archive(
     """
     pages = pages.where(F.col("page_id").isNotNull()).select(F.col("page_id").cast("long"), "url", "html")
     total, size = pages.agg(F.count(F.lit(1)), F.sum(F.octet_length("html"))).first()
-    shards = max(1, -(-(size or 0) // shard_bytes))
+    shards = min(MOST_SHARDS, max(1, -(-(size or 0) // shard_bytes)))
     each = max(1, -(-total // shards))
     ranked = number_within(pages.select("page_id").distinct(), [], ["page_id"])
-    place = ranked.select("page_id", F.floor(F.col("index") / each).cast("int").alias("shard"))
-    place = place.join(_revisits(pages), "page_id", "left")
+    firsts = [r["page_id"] for r in ranked.where(F.col("index") % each == 0).select("page_id").orderBy("page_id").collect()]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         rows, shard, number, out = [], None, 0, None
+        revisit, first = None, None
 
         def close() -> None:
             nonlocal out, number
@@ -112,6 +127,9 @@ def write_archive(
         for batch in batches:
             for row in zip(*(batch.column(c) for c in ("shard", "page_id", "url", "html", "refers_to"))):
                 own, page_id, url, html, refers_to = (x.as_py() for x in row)
+                if refers_to is not None:  # comes before the page that it is about
+                    revisit, first = page_id, refers_to
+                    continue
                 if own != shard:
                     close()
                     shard, number = own, 0
@@ -120,7 +138,8 @@ def write_archive(
                     out = [store.open_output_stream(draft, compression=None), draft, 0, 0]
                 payload = (html or "").encode()
                 member = gzip.compress(
-                    record(page_id, url, payload, hashlib.sha256(payload).hexdigest(), refers_to, date), 6, mtime=0
+                    record(page_id, url, payload, hashlib.sha256(payload).hexdigest(), first if page_id == revisit else None, date),
+                    6, mtime=0,
                 )
                 out[0].write(member)
                 out[2:] = out[2] + 1, out[3] + len(member)
@@ -133,7 +152,9 @@ def write_archive(
 
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
-    ordered = pages.join(place, "page_id").repartition(shards, "shard").sortWithinPartitions("shard", "page_id", "url", "html")
+    rows = pages.unionByName(_revisits(pages), allowMissingColumns=True).withColumn("shard", shard_of(F.col("page_id"), firsts or [0]))
+    order = "shard", "page_id", F.col("refers_to").asc_nulls_last(), "url", "html"
+    ordered = rows.repartition(shards, "shard").sortWithinPartitions(*order)
     ordered.mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
 
