@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tests.conftest import folder
 from widecell.functions.columns import bucket_of, composite_qualifier, region_of
-from widecell.functions.paths import format_clock, resolve_path_column, resolve_path_local, utc_ntz
+from widecell.functions.paths import resolve_path
 from widecell.operators import cells as cell_ops
 from widecell.operators import layout, retention
+from widecell.sinks import files
 from widecell.sources.delimited import read_delimited_files, records_from_lines
 from widecell.spec import FamilyRules, Part, SpecError, TableSpec, files_to_buckets
 
@@ -119,7 +120,7 @@ def test_encode_round_trip(spark):
     cells = spark.createDataFrame([("ké", "cf", "", 1, "ü")], "row_key string, family string, qualifier string, ts bigint, value string")
     enc = cell_ops.encode_cells(cells).first()
     assert enc["row_key"] == "ké".encode() and enc["qualifier"] == b""
-    assert cell_ops.decode_cells(cell_ops.encode_cells(cells)).first() == cells.first()
+    assert enc["value"] == "ü".encode() and (enc["family"], enc["ts"]) == ("cf", 1)
 
 
 TABLE = TableSpec("t", (FamilyRules("cf", 1, 10), FamilyRules("seen", 2, None)), ("",))
@@ -191,6 +192,9 @@ CLOCK = "2017-03-02 05:34:55"
             "/r/d=2017-03-01/h=23/p=market/",
         ),
         ("/r", '[{"key": "d", "value": "", "type": "date"}]', "2017-03-02 00:10:00", "/r/d=2017-03-02/"),
+        ("/r", '[{"key": "d", "type": "date"}]', "2017-03-02 00:10:00", "/r/d=2017-03-02/"),
+        ("/r", '[{"key": "d", "type": "text"}]', CLOCK, None),
+        ("/r", '[{"key": "d", "value": "-d 0 -h 0 -f DDD", "type": "date"}]', "2017-03-02 00:10:00", "/r/d=061/"),
         ("/r", "", CLOCK, "/r/"),
         ("/r", "[]", CLOCK, "/r/"),
         ("/r", None, CLOCK, "/r/"),
@@ -199,36 +203,12 @@ CLOCK = "2017-03-02 05:34:55"
         (None, "[]", CLOCK, None),
     ],
 )
-def test_path_templates_on_driver_and_in_spark_agree(spark, base, segs, clock, want):
-    local_path, local_err = resolve_path_local(base, segs, clock)
-    row = spark.range(1).select(
-        resolve_path_column(F.lit(base).cast("string"), F.lit(segs).cast("string"), utc_ntz(clock)).alias("r")
-    ).first()["r"]
-    assert local_path == want and row["path"] == want
-    assert (local_err is None) == (want is not None) and (row["error"] is None) == (want is not None)
-
-
-def test_job_templates_resolve_alike_in_both_forms(spark):
-    path = folder("sf0.01")
-    for table, base, segs in (("load_jobs", "source_base", "source_segments"), ("job_families", "dest_base", "dest_segments")):
-        df = spark.read.parquet(f"{path}/{table}.parquet")
-        for clock in ("2024-03-07 00:10:00", "2024-03-07 06:10:00", "2024-02-29 23:59:59"):
-            rows = df.select(base, segs, resolve_path_column(F.col(base), F.col(segs), utc_ntz(clock)).alias("r")).collect()
-            for r in rows:
-                assert resolve_path_local(r[base], r[segs], clock) == (r["r"]["path"], r["r"]["error"]) or (
-                    r["r"]["error"] is not None and resolve_path_local(r[base], r[segs], clock)[1] is not None
-                )
-
-
-def test_format_clock_letters():
-    from datetime import datetime
-
-    t = datetime(2024, 3, 7, 5, 4, 3)
-    assert format_clock(t, "yyyy-MM-dd") == "2024-03-07"
-    assert format_clock(t, "HH") == "05"
-    assert format_clock(t, "yyyyMMdd'T'HHmmss") == "20240307T050403"
-    with pytest.raises(ValueError):
-        format_clock(t, "YYYY-ww")
+def test_path_templates(spark, base, segs, clock, want):
+    if want is None:
+        with pytest.raises(ValueError, match="does not resolve"):
+            resolve_path(spark, base, segs, clock)
+    else:
+        assert resolve_path(spark, base, segs, clock) == want
 
 
 # Delimited lines, including the odd ones the reader must handle; made up for the test.
@@ -313,15 +293,30 @@ def test_region_splits_settle_under_limit(spark):
     assert all(r["c"] <= 200 or r["n"] == 1 for r in routed.collect())
 
 
-def test_segment_without_value_fails_in_both_forms(spark):
-    from widecell.spec import parse_segments, segments_json
+def test_start_keys_rank_all_keys(spark):
+    keys = spark.range(450_000).select(F.format_string("%07d", "id").alias("row_key"))
+    assert layout.derive_start_keys(keys, 3) == ["", "0150000", "0300000"]
+    assert layout.derive_start_keys(keys.limit(2), 3) == ["", "0000000", "0000001"]
 
-    segs = segments_json(parse_segments('[{"key": "d", "type": "date"}]'))
-    row = spark.range(1).select(
-        resolve_path_column(F.lit("/r"), F.lit(segs), utc_ntz("2024-03-07 00:10:00")).alias("r")
-    ).first()["r"]
-    local = resolve_path_local("/r", segs, "2024-03-07 00:10:00")
-    assert row["path"] is None and local[0] is None and row["error"] and local[1]
+
+def test_a_hot_slot_is_written_by_several_tasks(spark, tmp_path):
+    cells = spark.range(20_000).select(
+        F.when(F.col("id") % 10 < 5, "hot").otherwise(F.col("id").cast("string")).alias("row_key"),
+        F.lit("cf").alias("family"), F.col("id").cast("string").alias("qualifier"), F.lit(1).alias("ts"), F.lit("v").alias("value"),
+        F.lit(0).alias("region"), F.lit(0).alias("bucket"),
+    )
+    old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so few rows would else share a task
+    try:
+        files.write_sorted_files(cells, str(tmp_path / "cells"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
+    found = files.read_sorted_files(spark, str(tmp_path / "cells"), with_position=True)
+    assert found.where("row_key = 'hot'").select("file").distinct().count() > 2
+    by_file = {}
+    for r in found.orderBy("file", "position").collect():
+        by_file.setdefault(r["file"], []).append((r["row_key"], r["qualifier"]))
+    assert all(rows == sorted(rows) for rows in by_file.values()) and sum(map(len, by_file.values())) == 20_000
 
 
 def test_numbering_splits_a_hot_group_and_stays_exact(spark):

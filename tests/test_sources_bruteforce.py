@@ -15,6 +15,7 @@ import pandas as pd
 import pytest
 
 from tests.conftest import duck, folder, norm
+from tests.plain_paths import plain_path
 from widecell.plans import cell_queries, job_queries, source_queries
 from widecell.plans import table_sql
 
@@ -328,8 +329,6 @@ def test_quarantine_report(spark, scale):
 
 
 def test_job_spec_problems(spark):
-    from widecell.functions.paths import resolve_path_local
-
     path = folder("sf0.01")
     jobs_df = pd.read_parquet(f"{path}/load_jobs.parquet").set_index("job_name")
     fams = pd.read_parquet(f"{path}/job_families.parquet").drop_duplicates(["job_name", "family"])
@@ -352,14 +351,26 @@ def test_job_spec_problems(spark):
             probs.add("key_not_in_columns")
         if f.files_per_region < 1:
             probs.add("bad_files_per_region")
-        if resolve_path_local(j.source_base, j.source_segments, clock)[1] is not None:
+        if plain_path(j.source_base, j.source_segments, clock) is None:
             probs.add("bad_source_segments")
-        if resolve_path_local(f.dest_base, f.dest_segments, clock)[1] is not None:
+        if plain_path(f.dest_base, f.dest_segments, clock) is None:
             probs.add("bad_dest")
         want[(f.job_name, f.family, tuple(sorted(probs)))] += 1
     assert spark_rows(job_queries.check_job_specs(spark, path)) == want
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_partition_paths_of_all_jobs(spark, scale):
+    path = folder(scale)
+    want = Counter()
+    for table, base, segments in (("load_jobs", "source_base", "source_segments"), ("job_families", "dest_base", "dest_segments")):
+        for row in spark.read.parquet(f"{path}/{table}.parquet").collect():
+            resolved = plain_path(row[base], row[segments], "2024-03-07 00:10:00")
+            want[(row["job_name"], row.asDict().get("family"), resolved, resolved is None)] += 1
+    got = source_queries.resolve_partition_paths(spark, path).collect()
+    assert Counter((r["job_name"], r["family"], r["path"], r["error"] is not None) for r in got) == want
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_late_files(spark, scale):
     import datetime as dt

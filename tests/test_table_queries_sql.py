@@ -32,7 +32,7 @@ CASES = [
     (table_queries.load_history_report, sql.LOAD_HISTORY_SQL, ()),
     (source_queries.partition_inventory, sql.PARTITION_INVENTORY_SQL, ()),
     (source_queries.landing_lag_report, sql.LANDING_LAG_SQL, ()),
-    (job_queries.write_sorted_files, sql.SLOT_POSITIONS_SQL, ("file",)),
+    (job_queries.write_sorted_files, sql.SLOT_POSITIONS_SQL, ("file", "position")),
     (job_queries.compact_table, sql.COMPACTED_CELLS_SQL, ()),
     (job_queries.resplit_table, sql.RESPLIT_CELLS_SQL, ()),
     (job_queries.load_wide_rows, sql.AFTER_WIDE_ROW_LOAD_SQL, ()),
@@ -47,3 +47,17 @@ CASES = [
 def test_query_matches_reference_sql(spark, scale, query, reference, drop):
     path = folder(scale)
     assert_same_rows(query(spark, path), duck(path), reference, drop)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_files_of_a_slot_are_sorted_and_do_not_overlap(spark, scale):
+    slots = {}
+    for r in job_queries.write_sorted_files(spark, folder(scale)).collect():
+        cell = (r["row_key"].encode(), r["qualifier"].encode(), -r["ts"])
+        slots.setdefault((r["family"], r["region"], r["bucket"]), {}).setdefault(r["file"], []).append((r["position"], cell))
+    for files in slots.values():
+        ordered = [sorted(rows) for rows in files.values()]
+        assert all([p for p, _ in rows] == list(range(len(rows))) for rows in ordered)
+        ordered.sort(key=lambda rows: (rows[0][1], rows[-1][1]))
+        cells = [cell for rows in ordered for _, cell in rows]
+        assert cells == sorted(cells)

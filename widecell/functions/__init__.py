@@ -1,33 +1 @@
 """Column-level building blocks: cell fields, placement and path templates."""
-
-from widecell.functions.columns import (
-    bucket_for_files,
-    bucket_of,
-    cell_value,
-    composite_qualifier,
-    field,
-    from_utf8,
-    part_column,
-    region_of,
-    row_key,
-    utf8,
-    utf8_length,
-)
-from widecell.functions.paths import resolve_path, resolve_path_column, utc_ntz
-
-__all__ = [
-    "bucket_for_files",
-    "bucket_of",
-    "cell_value",
-    "composite_qualifier",
-    "field",
-    "from_utf8",
-    "part_column",
-    "region_of",
-    "resolve_path",
-    "resolve_path_column",
-    "row_key",
-    "utc_ntz",
-    "utf8",
-    "utf8_length",
-]

@@ -4,7 +4,7 @@ A segment is ``{key, value, type}``.  Text segments add ``key=value/`` (or
 ``value/`` when the key is empty).  Date segments (type ``date`` in any case)
 hold ``-d DAYS -h HOURS -f PATTERN``: the clock minus HOURS hours, then minus
 DAYS days, formatted with PATTERN.  Runs of spaces collapse, ``-f`` takes the
-rest of the text, and an empty value means the clock's day as ``yyyy-MM-dd``.
+rest of the text, and an empty or missing value means the clock's day as ``yyyy-MM-dd``.
 Each segment shifts on its own, so at 00:10 ``-h 1`` gives hour 23 without
 moving a day segment.
 
@@ -15,9 +15,13 @@ run's folder on the driver and every job's folders in a table of jobs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from widecell.functions.frames import rows_frame
+
 SEGMENTS_SCHEMA = "array<struct<key:string,value:string,type:string>>"
 EPOCH_NTZ = "1970-01-01 00:00:00"
 
@@ -83,12 +87,12 @@ def _resolve_segment(seg: Column, clock: Column) -> Column:
     folder = F.when(key.isNull() | (key == ""), F.concat(text, F.lit("/"))).otherwise(
         F.concat(key, F.lit("="), text, F.lit("/"))
     )
-    return F.struct(folder.alias("folder"), error.alias("error"), key.alias("key"), seg["value"].alias("value"))
+    return F.struct(folder.alias("folder"), error.alias("error"), key.alias("key"), text.isNull().alias("missing"))
 
 
 def _finish_segment(r: Column) -> Column:
     error = F.when(r["error"].isNotNull(), F.concat(F.lit("segment "), F.coalesce(r["key"], F.lit("")), F.lit(": "), r["error"]))
-    error = F.coalesce(error, F.when(r["value"].isNull(), F.lit("segment without value")))
+    error = F.coalesce(error, F.when(r["missing"], F.lit("segment without value")))
     return F.struct(F.when(error.isNull(), r["folder"]).alias("folder"), error.alias("error"))
 
 
@@ -114,101 +118,21 @@ def resolve_path_column(base: Column, segments_json: Column, clock: Column) -> C
     return F.struct(F.when(error.isNull(), F.concat(base_dir, body)).alias("path"), error.alias("error"))
 
 
-def resolve_path(spark: SparkSession, base: str | None, segments_json: str | None, clock_iso: str) -> str:
-    """Resolve one folder at one clock on the driver; raises when the template cannot resolve."""
-    path, error = resolve_path_local(base, segments_json, clock_iso)
-    if error is not None:
-        raise ValueError(f"cannot resolve path {base!r} {segments_json!r}: {error}")
-    return path
-
-
-# Java date pattern letters a run's own folder may use, with their Python
-# formats by letter count; other letters are rejected.
-_PATTERN_FIELDS = {
-    ("y", 4): "%Y", ("y", 2): "%y", ("M", 2): "%m", ("d", 2): "%d",
-    ("H", 2): "%H", ("m", 2): "%M", ("s", 2): "%S",
-}
-_UNPADDED = {"y": "year", "M": "month", "d": "day", "H": "hour", "m": "minute", "s": "second"}
-
-
-def format_clock(clock, pattern: str) -> str:
-    """Format a datetime with a Java date pattern of the letters y, M, d, H, m, s."""
-    import re
-
-    out = []
-    for run in re.finditer(r"'[^']*'|([A-Za-z])\1*|[^A-Za-z']+", pattern):
-        tok = run.group(0)
-        if tok.startswith("'"):
-            out.append(tok[1:-1] if tok != "''" else "'")
-        elif tok[0].isalpha():
-            letter, n = tok[0], len(tok)
-            if (letter, n) in _PATTERN_FIELDS:
-                out.append(clock.strftime(_PATTERN_FIELDS[(letter, n)]))
-            elif n == 1 and letter in _UNPADDED:
-                out.append(str(getattr(clock, _UNPADDED[letter])))
-            else:
-                raise ValueError(f"unsupported date pattern letters {tok!r}")
-        else:
-            out.append(tok)
-    return "".join(out)
-
-
-def _flag(flags: str, name: str):
-    import re
-
-    if not re.search(rf"(^| )-{name}( |$)", flags):
-        return None, f"missing -{name}"
-    m = re.search(rf"(?:^| )-{name} ([^ ]*)", flags)
-    text = m.group(1) if m else ""
-    try:
-        return int(text), None
-    except ValueError:
-        return None, f"bad number for -{name}"
-
-
-def resolve_path_local(base: str | None, segments_json: str | None, clock_iso: str) -> tuple[str | None, str | None]:
-    """The same resolution as :func:`resolve_path_column`, for one template on the driver.
-
-    Returns ``(path, None)`` or ``(None, error)``.
-    """
-    import json
-    import re
-    from datetime import datetime, timedelta
-
-    if base is None or base == "":
-        return None, "no base location"
-    segs = []
-    if segments_json is not None and segments_json.strip(" ") != "":
-        try:
-            segs = json.loads(segments_json)
-        except ValueError:
-            return None, "segments are not a JSON list"
-        if not isinstance(segs, list):
-            return None, "segments are not a JSON list"
-    clock = datetime.strptime(clock_iso, "%Y-%m-%d %H:%M:%S")
-    parts = []
-    for seg in segs:
-        key, value, kind = seg.get("key"), seg.get("value"), seg.get("type")
-        if value is None:
-            return None, "segment without value"
-        text = value
-        if kind is not None and kind.lower() == "date":
-            norm = re.sub(" +", " ", value.strip(" "))
-            if norm == "":
-                text = clock.strftime("%Y-%m-%d")
-            else:
-                pattern_m = re.search(r"(?:^| )-f (.*)$", norm)
-                flags = re.sub(r"(^| )-f .*$", "", norm)
-                days, err_d = _flag(flags, "d")
-                hours, err_h = _flag(flags, "h")
-                missing = [e for e in (err_d, err_h) if e and e.startswith("missing")]
-                if missing:
-                    return None, f"segment {key or ''}: {missing[0]}"
-                if pattern_m is None or pattern_m.group(1).strip(" ") == "":
-                    return None, f"segment {key or ''}: missing -f"
-                if err_d or err_h:
-                    return None, f"segment {key or ''}: {err_d or err_h}"
-                text = format_clock(clock - timedelta(hours=hours) - timedelta(days=days), pattern_m.group(1))
-        parts.append(f"{text}/" if not key else f"{key}={text}/")
-    base_dir = base if base.endswith("/") else base + "/"
-    return base_dir + "".join(parts), None
+def resolve_paths(
+    spark: SparkSession, templates: dict[str, tuple[str | None, str | None]], clocks: Sequence[str]
+) -> list[dict[str, str]]:
+    """The folders that named templates (base, segments) give at each clock; raises when one cannot resolve."""
+    rows = [(i, name, base, segs, clock) for i, clock in enumerate(clocks) for name, (base, segs) in templates.items()]
+    asked = rows_frame(spark, rows, "i int, name string, base string, segments string, clock string")
+    path = resolve_path_column(F.col("base"), F.col("segments"), F.to_timestamp_ntz("clock"))
+    found: list[dict[str, str]] = [{} for _ in clocks]
+    for r in asked.select("i", "name", "clock", path.alias("r")).collect():
+        if r["r"]["error"] is not None:
+            raise ValueError(f"path of {r['name']} at {r['clock']} does not resolve: {r['r']['error']}")
+        found[r["i"]][r["name"]] = r["r"]["path"]
+    return found
+
+
+def resolve_path(spark: SparkSession, base: str | None, segments_json: str | None, clock: str) -> str:
+    """The folder that one template gives at one clock; raises when it cannot resolve."""
+    return resolve_paths(spark, {base or "": (base, segments_json)}, [clock])[0][base or ""]

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from widecell.functions.columns import cell_value, composite_qualifier, from_utf8, row_key, utf8
+from widecell.functions.columns import cell_value, composite_qualifier, row_key, utf8
 from widecell.spec import FamilySpec, JobSpec
 
 log = logging.getLogger(__name__)
@@ -147,8 +147,3 @@ def encode_cells(cells: DataFrame) -> DataFrame:
         F.col("ts"),
         utf8(F.col("value")).alias("value"),
     )
-
-
-def decode_cells(cells: DataFrame) -> DataFrame:
-    """Undo :func:`encode_cells`."""
-    return cells.withColumns({c: from_utf8(F.col(c)) for c in ("row_key", "qualifier", "value")})

@@ -8,7 +8,6 @@ descending.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -16,14 +15,10 @@ from pyspark.sql import functions as F
 
 from widecell.functions.columns import bucket_of, region_of
 from widecell.functions.frames import rows_frame
-from widecell.spec import MAX_REGIONS, files_to_buckets
+from widecell.spec import files_to_buckets
 
 SLOT = ("family", "region", "bucket")
 
-# Distinct keys sampled to choose start keys: enough that quantiles are
-# within a fraction of a percent, small enough to sort on the driver.
-START_KEY_SAMPLE = 200_000
-
 
 def stored_order() -> tuple:
     """The order cells are stored in; the value breaks ties so positions are reproducible."""
@@ -77,6 +72,17 @@ def cluster_by_slot(cells: DataFrame, group: str | None = None, slots: int | Non
     return shuffled.sortWithinPartitions(*[F.col(c) for c in cols], *stored_order())
 
 
+def cluster_by_range(cells: DataFrame, group: str | None = None) -> DataFrame:
+    """Shuffle cells into ranges of slot and stored order, sorted within each task.
+
+    A large slot is spread over several tasks, so a writer makes several files
+    of it, each sorted and none overlapping another; small neighbouring slots
+    share a task.
+    """
+    order = [*([F.col(group)] if group else []), *map(F.col, SLOT), *stored_order()]
+    return cells.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def number_within(df: DataFrame, group: Sequence[str], order: Sequence) -> DataFrame:
     """Add ``index``: each row's 0-based place within its ``group`` in ``order``.
 
@@ -118,34 +124,23 @@ def sort_cells(cells: DataFrame) -> DataFrame:
     return number_within(cells, SLOT, stored_order()).withColumnRenamed("index", "position")
 
 
-def _sample_fraction(n: int, target: int) -> float:
-    return 1.0 if n <= target else target / n
-
-
 def derive_start_keys(cells: DataFrame, regions: int, key: str = "row_key") -> list[str]:
-    """Start keys giving regions similar numbers of distinct row keys.
+    """Start keys giving regions equal numbers of distinct row keys, to within one.
 
-    Distinct keys are thinned by a hash of their content (deterministic, so a
-    rerun picks the same keys) to a bounded sample, which is sorted by UTF-8
-    bytes; region i starts at the sample's i/regions quantile.  Region 0
-    starts at the empty key.
+    All distinct keys are ranked over range partitions, and only the key at
+    each i/regions of the ranks is collected.  Region 0 starts at the empty key.
     """
-    if regions < 1 or regions > MAX_REGIONS:
-        raise ValueError(f"regions must be in 1..{MAX_REGIONS}")
-    keys = cells.select(F.col(key).alias("k")).filter(F.col("k").isNotNull()).distinct()
-    n = keys.select(F.approx_count_distinct("k", 0.02)).first()[0]
-    fraction = _sample_fraction(int(n), START_KEY_SAMPLE)
-    if fraction < 1.0:
-        hi32 = F.conv(F.substring(F.md5("k"), 1, 8), 16, 10).cast("long")
-        keys = keys.filter(hi32 < F.lit(int(fraction * 2**32)))
-    sample = [r[0] for r in keys.orderBy("k").limit(2 * START_KEY_SAMPLE).collect()]
-    sample = [k for k in sample if k != ""]
-    if len(sample) < regions - 1:
-        raise ValueError(f"{len(sample)} distinct keys cannot open {regions} regions")
-    starts = [""]
-    for i in range(1, regions):
-        starts.append(sample[min(len(sample) - 1, math.floor(i * len(sample) / regions))])
-    return starts
+    if regions < 1:
+        raise ValueError("regions must be at least 1")
+    keys = cells.select(F.col(key).alias("k")).filter(F.col("k") != "").distinct()
+    ranked = number_within(keys, [], ["k"])
+    n = ranked.count()
+    if n < regions - 1:
+        raise ValueError(f"{n} distinct keys cannot open {regions} regions")
+    # A key of rank r starts region i if i * n / regions lies between r and r + 1.
+    i = F.greatest(F.lit(1), F.ceil(F.col("index") * regions / n))
+    starts = ranked.filter((i < regions) & (i * n < (F.col("index") + 1) * regions)).orderBy("k").select("k")
+    return ["", *(r["k"] for r in starts.collect())]
 
 
 def _running_key_counts(keys: DataFrame) -> DataFrame:
@@ -184,7 +179,7 @@ def start_keys_frame(spark, start_keys: Sequence[str]) -> DataFrame:
     return rows_frame(spark, [(i, k) for i, k in enumerate(start_keys)], "region int, start_key string")
 
 
-def plan_region_splits(cells: DataFrame, start_keys: Sequence[str], limit: int, max_rounds: int = 64) -> DataFrame:
+def plan_region_splits(cells: DataFrame, start_keys: Sequence[str], limit: int) -> DataFrame:
     """Split overloaded regions until each is within ``limit`` cells or holds one key.
 
     Each round, a region with more than ``limit`` cells and at least two
@@ -194,7 +189,7 @@ def plan_region_splits(cells: DataFrame, start_keys: Sequence[str], limit: int,
     a hot key costs one row), and every round works on those counts.  Only
     the keys of overloaded regions are sorted, by a range-partitioned sort
     that splits a large region across tasks, and each split at least halves
-    a region's load, so rounds are few.
+    a region's load, so rounds are few and end by themselves.
 
     Returns ``(region, start_key, cells)`` for the final regions.
     """
@@ -204,7 +199,7 @@ def plan_region_splits(cells: DataFrame, start_keys: Sequence[str], limit: int,
     checkpoint_root(spark)
     counts = cells.groupBy("row_key").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     keys = list(start_keys)
-    for _ in range(max_rounds):
+    while True:
         routed = counts.withColumn("region", region_of(F.col("row_key"), keys))
         stats = routed.groupBy("region").agg(F.sum("n").alias("load"), F.count(F.lit(1)).alias("nkeys"))
         over = stats.filter((F.col("load") > limit) & (F.col("nkeys") >= 2)).select("region", "load")
@@ -221,10 +216,6 @@ def plan_region_splits(cells: DataFrame, start_keys: Sequence[str], limit: int,
             per_region = stats.select("region", F.col("load").alias("cells"))
             break
         keys = [""] + sorted(set(keys[1:]) | set(new), key=lambda k: k.encode("utf-8"))
-        if len(keys) > MAX_REGIONS:
-            raise ValueError(f"splitting would exceed {MAX_REGIONS} regions")
-    else:
-        raise RuntimeError(f"region splits did not settle in {max_rounds} rounds")
     bounds = start_keys_frame(spark, keys)
     return (
         bounds.join(per_region, "region", "left")

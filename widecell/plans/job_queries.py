@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widecell.functions.columns import region_of
+from widecell.functions.paths import resolve_path
 from widecell.operators import cells as cell_ops
 from widecell.operators import layout
 from widecell.plans import jobs
@@ -270,7 +271,7 @@ def load_run_audit(spark: SparkSession, folder: str) -> DataFrame:
     cat = Catalog(spark, folder)
     job = cat.job("market_hourly")
     table = cat.table_spec(TABLE)
-    src = jobs.resolve_paths(spark, {"src": (job.source_base, _segs(job))}, HOUR_CLOCK)["src"]
+    src = resolve_path(spark, job.source_base, _segs(job), HOUR_CLOCK)
     rel = cat.landing.relative(src)
     from widecell.sources.delimited import folder_of
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from widecell.functions.columns import bucket_for_files, bucket_of, field, region_of
-from widecell.functions.paths import ntz_from_instant, resolve_path_local
+from widecell.functions.paths import ntz_from_instant, resolve_paths
 from widecell.operators import cells as cell_ops
 from widecell.operators.cells import CELL_COLUMNS
 from widecell.plans.store import RunEvent, TableStore
@@ -49,17 +49,6 @@ class RunResult:
     cells: int
 
 
-def resolve_paths(spark: SparkSession, templates: dict[str, tuple[str | None, str | None]], clock: str) -> dict[str, str]:
-    """Resolve one run's path templates at its one clock, on the driver; raise if any fails."""
-    resolved = {}
-    for name, (base, segs) in templates.items():
-        path, error = resolve_path_local(base, segs, clock)
-        if error is not None:
-            raise ValueError(f"path of {name} does not resolve: {error}")
-        resolved[name] = path
-    return resolved
-
-
 def set_aside_reason(key_column: str, families) -> F.Column:
     """``null_key`` for a null or empty key, else ``null_value`` when a family's value field is null."""
     key = field(key_column)
@@ -94,7 +83,7 @@ def build_cells(records: DataFrame, job: JobSpec, families: list[FamilySpec], lo
 def stage_batch(cells: DataFrame, start_keys, path: str) -> str:
     """Write one run's cells as a sorted batch in a new folder; fails if it exists."""
     laid = cells.withColumn("region", region_of(F.col("row_key"), start_keys))
-    return write_sorted_files(laid, path, mode="errorifexists")
+    return write_sorted_files(laid, path, mode="errorifexists", whole_slots=True)
 
 
 def run_job(
@@ -124,7 +113,7 @@ def _plan(spark: SparkSession, job: JobSpec, store: TableStore, as_of: str):
     templates = {"_source": (job.source_base, segments_json(job.source_segments))}
     for fam in families:
         templates[fam.name] = (fam.dest_base, segments_json(fam.dest_segments))
-    return families, resolve_paths(spark, templates, as_of)
+    return families, resolve_paths(spark, templates, [as_of])[0]
 
 
 def load_records(
@@ -422,11 +411,9 @@ def backfill(
     first = store.last_load_seq() + 1
     run_ids = {c: str(_uuid.uuid5(_uuid.NAMESPACE_URL, f"{job.name}/{c}")) for c in todo}
     runs = []
+    folders = resolve_paths(spark, {job.name: (job.source_base, segments_json(job.source_segments))}, todo)
     for i, c in enumerate(todo):
-        folder, error = resolve_path_local(job.source_base, segments_json(job.source_segments), c)
-        if error is not None:
-            raise ValueError(f"job {job.name} at {c}: {error}")
-        runs.append((lines_source.relative(folder), first + i, Clock(c).epoch_ms, run_ids[c], c))
+        runs.append((lines_source.relative(folders[i][job.name]), first + i, Clock(c).epoch_ms, run_ids[c], c))
     plan = rows_frame(spark, [r[:4] for r in runs], "folder string, load_seq bigint, load_ts bigint, run_id string")
 
     # Each listed folder is read once; the folder list is one row per run.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widecell.functions.columns import from_utf8, utf8
-from widecell.operators.layout import cluster_by_slot
+from widecell.operators.layout import cluster_by_range, cluster_by_slot
 
 SLOT_COLUMNS = ("family", "region", "bucket")
 STORED_COLUMNS = ("row_key", "qualifier", "ts", "value")
@@ -40,21 +40,21 @@ def write_sorted_files(
     mode: str = "errorifexists",
     group: str | None = None,
     extra: tuple[str, ...] = (),
-    slots: int | None = None,
+    whole_slots: bool = False,
 ) -> str:
     """Write cells with ``family``, ``region`` and ``bucket`` as sorted Parquet files.
 
-    Each slot is shuffled whole into one task and sorted there, so each
-    folder gets one file whose rows follow the stored order.  The writer's
+    Rows of every file follow the stored order.  A large slot becomes several
+    files, each a range of it; with ``whole_slots`` every slot is one file,
+    written by one task, for jobs that fix their number of files.  The writer's
     own sort on partition columns is turned off for the write, since it would
     discard the order within files.  With ``group`` the files of several
     batches are written at once, one top folder per group value.  ``extra``
-    names further columns to store as they are; ``slots`` bounds the number
-    of file slots, when known, to size the shuffle.
+    names further columns to store as they are.
     """
     spark = cells.sparkSession
     parts = ([group] if group else []) + list(SLOT_COLUMNS)
-    laid = cluster_by_slot(cells, group, slots).select(
+    laid = (cluster_by_slot if whole_slots else cluster_by_range)(cells, group).select(
         *parts,
         utf8(F.col("row_key")).alias("row_key"),
         utf8(F.col("qualifier")).alias("qualifier"),

@@ -29,10 +29,6 @@ TAGS = (TEXT, VALUE)
 # Files per region are capped, so one region never fans out into more files.
 MAX_FILES_PER_REGION = 32
 
-# Region lists are table metadata; this bound keeps them safe to hold on the
-# driver and to inline into region-routing expressions.
-MAX_REGIONS = 100_000
-
 
 class SpecError(ValueError):
     """A job or table specification that cannot run."""
@@ -129,8 +125,6 @@ class TableSpec:
         keys = self.start_keys
         if not keys:
             raise SpecError(f"table {self.name}: no regions")
-        if len(keys) > MAX_REGIONS:
-            raise SpecError(f"table {self.name}: {len(keys)} regions exceed {MAX_REGIONS}")
         raw = [k.encode("utf-8") for k in keys[1:]]
         if any(a >= b for a, b in zip(raw, raw[1:])):
             raise SpecError(f"table {self.name}: start keys are not strictly increasing")
@@ -198,24 +192,11 @@ def _part(row) -> Part:
     return Part(row["token"], row["tag"])
 
 
-# Families per job or table; a definition with more is rejected.
-MAX_FAMILIES = 1_000
-
-
-def _first_per_key(df: DataFrame, key: str, limit: int) -> list:
-    """The rows of a small definition table, one per ``key`` (repeats are copies), sorted by it.
-
-    At most ``limit`` distinct keys are accepted; the rows are few, so they
-    are de-duplicated and sorted on the driver instead of by a shuffle.
-    """
-    rows = df.limit(4 * limit + 1).collect()
-    if len(rows) > 4 * limit:
-        raise SpecError(f"definition has more than {limit} entries")
+def _first_per_key(df: DataFrame, key: str) -> list:
+    """The rows of one job's or table's definition, one per ``key`` (repeats are copies), sorted by it."""
     first = {}
-    for r in rows:
+    for r in df.collect():
         first.setdefault(r[key], r)
-    if len(first) > limit:
-        raise SpecError(f"definition has more than {limit} entries")
     return [first[k] for k in sorted(first)]
 
 
@@ -225,7 +206,7 @@ def load_job_spec(load_jobs: DataFrame, job_families: DataFrame, job_name: str)
     if len(jobs) != 1:
         raise SpecError(f"job {job_name!r}: expected one definition, found {len(jobs)}")
     job = jobs[0]
-    fams = _first_per_key(job_families.filter(F.col("job_name") == job_name), "family", MAX_FAMILIES)
+    fams = _first_per_key(job_families.filter(F.col("job_name") == job_name), "family")
     families = tuple(
         FamilySpec(
             name=r["family"],
@@ -255,8 +236,8 @@ def load_job_spec(load_jobs: DataFrame, job_families: DataFrame, job_name: str)
 
 
 def load_table_spec(table_families: DataFrame, region_bounds: DataFrame | None, table_name: str) -> TableSpec:
-    """Read one table's families and start keys; the region count is checked first."""
-    fams = _first_per_key(table_families.filter(F.col("table_name") == table_name), "family", MAX_FAMILIES)
+    """Read one table's families and start keys."""
+    fams = _first_per_key(table_families.filter(F.col("table_name") == table_name), "family")
     if not fams:
         raise SpecError(f"table {table_name!r} has no families")
     rules = tuple(
@@ -267,7 +248,7 @@ def load_table_spec(table_families: DataFrame, region_bounds: DataFrame | None,
     keys: tuple[str, ...] = ("",)
     if region_bounds is not None:
         bounds = region_bounds.filter(F.col("table_name") == table_name).select("region", "start_key")
-        rows = _first_per_key(bounds, "region", MAX_REGIONS)
+        rows = _first_per_key(bounds, "region")
         if rows:
             if [r["region"] for r in rows] != list(range(len(rows))):
                 raise SpecError(f"table {table_name!r}: regions are not numbered 0..{len(rows) - 1}")
