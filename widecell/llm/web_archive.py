@@ -154,7 +154,7 @@ def write_archive(
     store.create_dir(root, recursive=True)
     rows = pages.unionByName(_revisits(pages), allowMissingColumns=True).withColumn("shard", shard_of(F.col("page_id"), firsts or [0]))
     order = "shard", "page_id", F.col("refers_to").asc_nulls_last(), "url", "html"
-    ordered = rows.repartition(shards, "shard").sortWithinPartitions(*order)
+    ordered = rows.repartitionById(shards, "shard").sortWithinPartitions(*order)
     ordered.mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
 
