@@ -16,8 +16,7 @@ from widecell.llm.common import stored
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the severity model, learned from the labelled ones, finds not toxic."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.fit_severity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit_severity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return toxicity.predict_severity(docs, model).where(~F.col("toxic")).select(docs.columns)
 
 

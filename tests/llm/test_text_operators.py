@@ -130,8 +130,12 @@ def test_languages_are_told_apart(spark):
 
 def test_severity_rises_with_marked_words(spark):
     rows = [(i, prose(i, 60) + " vilest" * (i % 4), int(i % 4 > 0)) for i in range(400)]
-    model = toxicity.fit_severity(spark.createDataFrame([*rows, (500, None, 1)], "doc_id long, text string, toxic int"))
-    got = {r["doc_id"]: r for r in toxicity.predict_severity(spark.createDataFrame([*rows, (500, None, 0)], "doc_id long, text string, toxic int"), model).collect()}
+    docs = spark.createDataFrame([*rows, (500, None, 1)], "doc_id long, text string, toxic int")
+    copies = docs.union(docs.where("doc_id < 9"))
+    model = toxicity.fit_severity(copies, copies.select("doc_id", "toxic"))
+    got = {r["doc_id"]: r for r in toxicity.predict_severity(docs, model).collect()}
+    sample = toxicity.labelled_sample(copies, docs, 4000).collect()
+    assert len({r["text"] for r in sample}) == len(sample) > 370
     assert sum(got[i]["toxic"] == bool(t) for i, _, t in rows) >= 396 and got[500]["severity"] == 0
     assert got[1]["severity"] < got[3]["severity"] and model.thresholds[0] < model.thresholds[1]
 

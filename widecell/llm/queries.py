@@ -56,8 +56,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The expected severity of every document, learned from the labelled ones."""
     docs = _table(spark, folder, "documents")
-    labelled = docs.select("doc_id", "text").join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
-    return toxicity.predict_severity(docs.select("doc_id", "text"), toxicity.fit_severity(labelled)).drop("text")
+    model = toxicity.fit_severity(docs, _table(spark, folder, "labels"))
+    return toxicity.predict_severity(docs.select("doc_id", "text"), model).drop("text")
 
 
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:

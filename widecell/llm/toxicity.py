@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from widecell.llm.common import sampled, stored, texts, widened
+from widecell.llm.common import stored, texts, widened
 
 _WORD = re.compile(r"[^\W_]+")
 
@@ -69,8 +69,23 @@ def _word_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
-def fit_severity(labelled: DataFrame, samples: int = 4000, evidence: float = 5.0, steps: int = 500) -> SeverityModel:
-    """Learn word weights and thresholds from ``labelled`` (``doc_id``, ``text``, ``toxic`` 0 or 1).
+def labelled_sample(docs: DataFrame, labels: DataFrame, samples: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``toxic`` of up to ``samples`` different texts for each label.
+
+    Only ids and hashes meet the labels; the few chosen ids then fetch their texts.
+    """
+    hashed = docs.where(F.col("text").isNotNull()).select("doc_id", "text", F.xxhash64("text").alias("hash"))
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(F.col("toxic").isNotNull())
+    slots = hashed.drop("text").join(known, "doc_id").groupBy("toxic", F.pmod("hash", F.lit(samples)))
+    chosen = slots.agg(F.min(F.struct("hash", "doc_id")).alias("first")).select("toxic", "first.*")
+    found = hashed.join(F.broadcast(chosen), ["doc_id", "hash"]).dropDuplicates(["toxic", "hash"])
+    return found.select("doc_id", "text", "toxic")
+
+
+def fit_severity(
+    docs: DataFrame, labels: DataFrame, samples: int = 4000, evidence: float = 5.0, steps: int = 500
+) -> SeverityModel:
+    """Learn word weights and thresholds from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     Training uses a bounded sample: ``samples`` different texts for each
     label, whole, chosen by a hash.  A word gets a weight only if the number of toxic
@@ -78,8 +93,7 @@ def fit_severity(labelled: DataFrame, samples: int = 4000, evidence: float = 5.0
     would give; all others would add noise to long texts.  Rows without text
     or label teach nothing; without both labels every document gets severity 0.
     """
-    known = labelled.where(F.col("text").isNotNull()).select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    sample = stored(sampled(known, "toxic", F.col("text"), samples), "toxicity-sample")
+    sample = stored(labelled_sample(docs, labels, samples), "toxicity-sample")
     size = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if set(size) != {0, 1}:
         return SeverityModel({}, (30.0, 30.0))
