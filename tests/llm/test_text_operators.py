@@ -56,9 +56,8 @@ def test_repeated_strings_go_as_in_a_plain_count(spark, docs, texts):
     for i, d in data.items():
         gone = {j for k in range(len(d) - 49) if seen[d[k : k + 50]] > 1 for j in range(k, k + 50)}
         want[i] = bytes(b for j, b in enumerate(d) if j not in gone)
-    for group in (repeated_bytes.GROUP, 1):  # the second counts every string in Spark
-        got = repeated_bytes.remove_repeated_strings(docs, 50, group).collect()
-        assert {r["doc_id"]: bytes(r["kept"]) for r in got} == want
+    got = repeated_bytes.remove_repeated_strings(docs, 50).collect()
+    assert {r["doc_id"]: bytes(r["kept"]) for r in got} == want
 
 
 def test_near_duplicates_match_all_pairs(docs, texts):

@@ -4,18 +4,19 @@ A rolling hash cuts every text into overlapping phrases such that each
 string of the wanted length lies in exactly one phrase, and equal strings lie at
 equal places around equal triggers.  Spark counts the distinct phrases: the
 dictionary.  All strings of a phrase that occurs twice repeat.  Those of other
-phrases can only repeat in phrases with the same trigger, so just these are
-compared string by string, each distinct phrase once however often its text is
-copied.  The parse (the phrases of each document) then carries the results back.
+phrases can only repeat in phrases with the same trigger and at the same distance
+from it.  Each such phrase is compared once however often its text is copied:
+first by what blocks of neighbouring strings share, then string by string in the
+blocks that match.  The parse (the phrases of each document) carries the results back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +24,8 @@ from widecell.llm.common import stored, texts
 from widecell.llm.rolling import mixed, prefix_sums, stretch_hashes
 
 TRIGGER_BYTES = 32
-#: Distinct phrases around one trigger that a task compares at once; the strings of more are counted by Spark.
-GROUP = 1000
+#: Neighbouring strings of a phrase that are compared as one before they are compared singly.
+BLOCK = 13
 
 
 def least_ahead(values: np.ndarray, width: int) -> np.ndarray:
@@ -37,14 +38,14 @@ def least_ahead(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(to_end[:n], from_start[width - 1 : width - 1 + n])
 
 
-def phrases(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Trigger, hash, and first and last string starts of each phrase of ``data``.
+def phrases(data: bytes, length: int) -> tuple[np.ndarray, ...]:
+    """Trigger, hash, trigger's place, and first and last string starts of each phrase of ``data``.
 
     A string of ``length`` bytes belongs to the leftmost smallest hash of
     ``TRIGGER_BYTES`` bytes inside it; neighbouring strings that share it make one phrase.
     """
     if len(data) < length:
-        return (np.empty(0, np.int64),) * 4
+        return (np.empty(0, np.int64),) * 5
     sums = prefix_sums(data)
     places = np.arange(len(data) - TRIGGER_BYTES + 1)
     hashes = stretch_hashes(sums, places, places + TRIGGER_BYTES)
@@ -54,7 +55,7 @@ def phrases(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     last = np.concatenate([first[1:], [len(trigger)]]) - 1
     at = trigger[first]
     own = mixed(stretch_hashes(sums, first, last + length) + (at - first).astype(np.uint64))
-    return hashes[at].view(np.int64), own.view(np.int64), first, last
+    return hashes[at].view(np.int64), own.view(np.int64), at, first, last
 
 
 def _parse(docs: DataFrame, length: int) -> DataFrame:
@@ -74,72 +75,81 @@ def _parse(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _contents(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """``trigger, phrase, content`` of the ``wanted`` phrases, each from the document that owns it."""
+    """``phrase, reach, content`` of the ``wanted`` phrases, each from the document that owns it.
+
+    ``reach`` is the trigger's place in the content.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text, own in zip(texts(batch), batch.column("own").to_pylist()):
                 data, left = text.encode("utf-8", "replace"), set(own)
-                for trigger, phrase, first, last in zip(*(x.tolist() for x in phrases(data, length))):
+                for phrase, at, first, last in zip(*(x.tolist() for x in phrases(data, length)[1:])):
                     if phrase in left:
                         left.remove(phrase)
-                        rows.append((trigger, phrase, data[first : last + length]))
+                        rows.append((phrase, at - first, data[first : last + length]))
             columns = zip(*rows) if rows else [[]] * 3
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()))], ["trigger", "phrase", "content"]
+                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()))], ["phrase", "reach", "content"]
             )
 
     own = wanted.groupBy("doc_id").agg(F.collect_list("phrase").alias("own"))
-    return docs.join(own, "doc_id").select("text", "own").mapInArrow(cut, "trigger long, phrase long, content binary")
+    return docs.join(own, "doc_id").select("text", "own").mapInArrow(cut, "phrase long, reach long, content binary")
+
 
+def shared_parts(contents: list[bytes], reach: np.ndarray, length: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each block of ``width`` neighbouring strings: its content's number, its own number and a hash.
 
-def _strings(contents: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of all strings of ``length`` bytes in ``contents``: their content's number, start and hash."""
-    counts = np.array([len(c) - length + 1 for c in contents], np.int64)
+    A string's block is its trigger's distance from its start, divided by
+    ``width``.  The hash covers the bytes that all strings of the block have,
+    so equal strings lie in blocks of equal number and hash.
+    """
+    sizes = np.array([len(c) for c in contents], np.int64)
+    nearest = (reach - (sizes - length)) // width
+    counts = reach // width - nearest + 1
     row = np.repeat(np.arange(len(counts)), counts)
-    at = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-    begins = np.cumsum([0, *map(len, contents)])[row] + at
-    return row, at, stretch_hashes(prefix_sums(b"".join(contents)), begins, begins + length)
+    block = nearest[row] + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    begins = (np.cumsum(sizes) - sizes + reach)[row] - block * width
+    hashes = stretch_hashes(prefix_sums(b"".join(contents)), begins, begins + length - width + 1)
+    return row, block, mixed(hashes + block.astype(np.uint64))
 
 
-def _repeated_strings(contents: DataFrame, length: int) -> DataFrame:
-    """``phrase`` and ``at`` of strings that another phrase has; few phrases share each trigger."""
+def _blocks(contents: DataFrame, length: int) -> DataFrame:
+    """``phrase, block, hash`` of every block."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[tuple[int, int, bytes]] = []
-        for batch in chain(batches, [None]):
-            rows = waiting + (list(zip(*(c.to_pylist() for c in batch.columns))) if batch else [])
-            cut = len(rows)
-            while batch and cut and rows[cut - 1][0] == rows[-1][0]:  # the last trigger may go on in the next batch
-                cut -= 1
-            rows, waiting = rows[:cut], rows[cut:]
-            row, at, hashes = _strings([c for *_, c in rows], length)
-            _, group, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-            again = counts[group] > 1
-            own = np.array([p for _, p, _ in rows], np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(own[row[again]]), pa.array(at[again])], ["phrase", "at"])
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, block, hashes = shared_parts(batch["content"].to_pylist(), batch["reach"].to_numpy(), length, BLOCK)
+            columns = [batch["phrase"].take(pa.array(row)), pa.array(block), pa.array(hashes.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["phrase", "block", "hash"])
 
-    ordered = contents.repartition("trigger").sortWithinPartitions("trigger")
-    return ordered.mapInArrow(compare, "phrase long, at long")
+    return contents.mapInArrow(split, "phrase long, block long, hash long")
 
 
-def _repeated_common_strings(contents: DataFrame, length: int) -> DataFrame:
-    """The same for triggers with any number of phrases: every string is a row to count."""
+def _strings(contents: DataFrame, length: int) -> DataFrame:
+    """``phrase, at, hash`` of every string in the listed ``blocks`` of each content."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, at, hashes = _strings(batch.column("content").to_pylist(), length)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("phrase").take(pa.array(row)), pa.array(at), pa.array(hashes.view(np.int64))], ["phrase", "at", "string"]
-            )
+            reach, listed = batch["reach"].to_numpy(), batch["blocks"]
+            row, distance, hashes = shared_parts(batch["content"].to_pylist(), reach, length, 1)
+            wanted = pc.list_parent_indices(listed).to_numpy() * length + pc.list_flatten(listed).to_numpy()
+            kept = np.isin(row * length + distance // BLOCK, wanted)
+            row, at, hashes = row[kept], (reach[row] - distance)[kept], hashes[kept]
+            columns = [batch["phrase"].take(pa.array(row)), pa.array(at), pa.array(hashes.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["phrase", "at", "hash"])
+
+    return contents.mapInArrow(split, "phrase long, at long, hash long")
 
-    strings = stored(contents.mapInArrow(split, "phrase long, at long, string long"), "strings")
-    again = strings.groupBy("string").count().where("count > 1").select("string")
-    return strings.join(stored(again, "repeated-strings"), "string").select("phrase", "at")
 
+def _repeated(rows: DataFrame, name: str) -> DataFrame:
+    """The rows whose ``hash`` another row has as well."""
+    again = rows.groupBy("hash").count().where("count > 1").select("hash")
+    return rows.join(stored(again, name), "hash", "left_semi").drop("hash")
 
-def remove_repeated_strings(docs: DataFrame, length: int = 200, group: int = GROUP) -> DataFrame:
+
+def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     """Remove every byte inside a string of ``length`` bytes that occurs more than once.
 
     ``docs`` has ``doc_id`` (unique) and ``text``; other columns are ignored.
@@ -154,11 +164,11 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, group: int = GRO
         parse.groupBy("trigger", "phrase").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id")), "phrases"
     )
     shared = dictionary.groupBy("trigger").agg(F.count(F.lit(1)).alias("m")).where("m > 1")
-    rivals = stored(dictionary.join(stored(shared, "triggers"), "trigger"), "rivals")
-
-    few = _repeated_strings(_contents(docs, rivals.where(F.col("m") <= group), length), length)
-    many = _repeated_common_strings(_contents(docs, rivals.where(F.col("m") > group), length), length)
-    partly = few.union(many).groupBy("phrase").agg(F.collect_set("at").alias("at"))
+    rivals = dictionary.join(stored(shared, "triggers"), "trigger")
+    contents = stored(_contents(docs, rivals, length), "contents")
+    blocks = _repeated(_blocks(contents, length), "repeated-blocks").groupBy("phrase").agg(F.collect_list("block").alias("blocks"))
+    strings = _repeated(_strings(stored(contents.join(blocks, "phrase"), "matching"), length), "repeated-strings")
+    partly = strings.groupBy("phrase").agg(F.collect_list("at").alias("at"))
     whole = dictionary.where("n > 1").select("phrase", F.lit(None).cast("array<long>").alias("at"))
     results = stored(whole.union(partly.join(whole.select("phrase"), "phrase", "left_anti")), "repeated-phrases")
     marks = parse.join(results, "phrase").groupBy("doc_id").agg(F.collect_set(F.struct("phrase", "at")).alias("marks"))
@@ -187,7 +197,7 @@ def _without(data: bytes, marks: dict[int, list[int] | None], length: int) -> tu
     if not marks:
         return [], data
     edges = np.zeros(len(data) + 1, np.int64)
-    for _, phrase, first, last in zip(*(x.tolist() for x in phrases(data, length))):
+    for phrase, _, first, last in zip(*(x.tolist() for x in phrases(data, length)[1:])):
         if phrase in marks:
             starts = np.arange(first, last + 1) if marks[phrase] is None else first + np.array(marks[phrase])
             edges[starts] += 1
