@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tests.test_file_jobs import HOUR_LINES, SIBLING_LINES, TABLE, _write
 from widecell.plans import jobs
+from widecell.plans.catalog import Catalog
+from widecell.plans.job_queries import backfill_clocks
 from widecell.plans.store import RunEvent, TableStore
 from widecell.sources.delimited import FileTree
 
@@ -26,6 +30,23 @@ def test_a_stopped_wide_row_load_is_recovered_whole(spark, tmp_path, monkeypatch
     assert sorted(r["value"] for r in store.snapshot(CLOCK).collect()) == ["v", "w"]
 
 
+def test_a_stopped_backfill_keeps_its_finished_passes(spark, tmp_path, monkeypatch):
+    cat = Catalog(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    store = TableStore(spark, str(tmp_path / "table"), cat.table_spec("user_scores"))
+    job, clocks, run_pass = cat.job("market_hourly"), backfill_clocks(hours=4), jobs._backfill_pass
+
+    def stop_late(spark, job, store, lines, todo):
+        return run_pass(spark, job, store, lines, todo) if clocks[0] in todo else 1 / 0
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(jobs, "_backfill_pass", stop_late)
+        with pytest.raises(ZeroDivisionError):
+            jobs.backfill(spark, job, store, cat.landing, clocks, clocks_at_once=2)
+    assert store.runs().count() == 2
+    assert jobs.backfill(spark, job, store, cat.landing, clocks, clocks_at_once=2) == [3, 4]
+    assert sorted(r["load_seq"] for r in store.events().where("status = 'published'").collect()) == [1, 2, 3, 4]
+
+
 def test_a_run_whose_batch_is_missing_stays_staged(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "table"), TABLE)
     store.append_events([RunEvent(run_id="r", job_name="j", status="staged", staged_path="/nowhere")])

@@ -381,23 +381,14 @@ def backfill(
     lines_source,
     clocks: list[str],
     path_root: str = "",
+    clocks_at_once: int = 56,
 ) -> list[int]:
-    """Run a job once per past clock, in order, as one distributed pass.
+    """Run a job once per past clock, in order, in passes of ``clocks_at_once`` clocks.
 
-    Every clock's folder is resolved in one step and each folder is read
-    once.  All runs' cells are built together and written in one pass into
-    the table's folder, one load folder per run, where they stay invisible;
-    one log append then publishes every run, loads numbered in clock order.
-    A run's staged batch is its load folder, so nothing is written twice.
-    Clocks whose run is already published are skipped, so a stopped backfill
-    resumes where it stopped.
+    Each pass publishes its runs before the next one starts.  Clocks whose run
+    is already published are skipped, so a stopped backfill loses at most the
+    pass that ran and resumes there.
     """
-    import uuid as _uuid
-
-    from widecell.sources.delimited import folder_of, records_from_lines
-
-    table = store.table
-    families = list(cell_ops.warn_missing_families(job, table.family_names))
     done = {
         r[0]
         for r in store.runs()
@@ -406,8 +397,26 @@ def backfill(
         .collect()
     }
     todo = [c for c in clocks if c not in done]
-    if not todo:
-        return []
+    loads = []
+    for i in range(0, len(todo), clocks_at_once):
+        loads += _backfill_pass(spark, job, store, lines_source, todo[i : i + clocks_at_once])
+    return loads
+
+
+def _backfill_pass(spark: SparkSession, job: JobSpec, store: TableStore, lines_source, todo: list[str]) -> list[int]:
+    """Run and publish a job for the clocks ``todo`` together.
+
+    Every clock's folder is resolved in one step and each folder is read
+    once.  All runs' cells are built together and written at once into
+    the table's folder, one load folder per run, where they stay invisible;
+    one log append then publishes every run, loads numbered in clock order.
+    A run's staged batch is its load folder, so nothing is written twice.
+    """
+    import uuid as _uuid
+
+    from widecell.sources.delimited import folder_of, records_from_lines
+
+    families = list(cell_ops.warn_missing_families(job, store.table.family_names))
     first = store.last_load_seq() + 1
     run_ids = {c: str(_uuid.uuid5(_uuid.NAMESPACE_URL, f"{job.name}/{c}")) for c in todo}
     runs = []
