@@ -118,6 +118,12 @@ def test_repeated_lines_stay_once(spark):
     assert got == {1: rows[0][1], 2: "Other words start the second. ", 3: "", 4: "\nYes."}
 
 
+def test_short_lines_stay_once_and_short_sentences_stay(spark):
+    rows = [(1, "Read more\nIt rains. We stay at home today.", ""), (2, "READ  more\n \nIt rains. They go out all the same.\nShare\nShare", "")]
+    got = {r["doc_id"]: r["text"] for r in repeated_units.remove_repeated_units(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {1: rows[0][1], 2: "\n \nIt rains. They go out all the same.\nShare\n"}
+
+
 def test_languages_are_told_apart(spark):
     words = {"aa": "kiru mola tesh vani", "bb": "ston grelt frim blosk"}
     rng = random.Random(4)

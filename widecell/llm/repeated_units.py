@@ -26,8 +26,9 @@ _SENTENCE_END = re.compile(r"[.!?]+\s+")
 def units(text: str, min_words: int) -> Iterator[tuple[int, int, int, bytes]]:
     """``(line, start, end, digest)`` of each line, then of its sentences if it has several.
 
-    Units of fewer than ``min_words`` words are left out: short phrases
-    repeat by chance.
+    Lines count whatever their length, unless blank.  Sentences of fewer than
+    ``min_words`` words are left out: inside a line, short phrases repeat by
+    chance.
     """
     for number, line in enumerate(_LINE.finditer(text)):
         start, stop = line.span()
@@ -37,7 +38,7 @@ def units(text: str, min_words: int) -> Iterator[tuple[int, int, int, bytes]]:
             spans += [(a, b) for a, b in zip(cuts, cuts[1:]) if a < b]
         for a, b in spans:
             words = text[a:b].lower().split()
-            if len(words) >= min_words:
+            if len(words) >= (1 if (a, b) == (start, stop) else min_words):
                 yield number, a, b, xxhash.xxh3_128_digest(" ".join(words))
 
 
@@ -61,6 +62,9 @@ def _unit_rows(docs: DataFrame, min_words: int) -> DataFrame:
 def remove_repeated_units(docs: DataFrame, min_words: int = 5) -> DataFrame:
     """Keep the first occurrence of every line and sentence, remove the rest.
 
+    Lines are compared whatever their length, sentences inside a line from
+    ``min_words`` words on.
+
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Returns
     ``doc_id``, the remaining ``text`` and ``removed``: spans of the original
     text (code points, end exclusive), in order.
