@@ -124,6 +124,22 @@ def test_short_lines_stay_once_and_short_sentences_stay(spark):
     assert got == {1: rows[0][1], 2: "\n \nIt rains. They go out all the same.\nShare\n"}
 
 
+def test_passages_inside_sentences_stay_once(spark):
+    rows, runs = [], {}
+    for i in range(0, 80, 2):
+        run = runs[i + 1] = prose(i, 48, 10**6)
+        rows.append((i, f"{prose(i + 500, 30, 10**6)} {run} {prose(i + 600, 30, 10**6)}.", ""))
+        rows.append((i + 1, f"É {prose(i + 700, 40, 10**6)} {run.upper()} {prose(i + 800, 40, 10**6)}.", ""))
+    found = repeated_units.remove_repeated_units(spark.createDataFrame(rows, DOCS)).collect()
+    for (_, text, _), row in zip(rows, sorted(found)):
+        gone = [text[a:b] for a, b in row["removed"]]
+        if row["doc_id"] in runs:
+            assert gone and all(g.lower().strip() in runs[row["doc_id"]] for g in gone)
+            assert row["text"] == text.replace(gone[0], "")
+        else:
+            assert row["text"] == text and not gone
+
+
 def test_languages_are_told_apart(spark):
     words = {"aa": "kiru mola tesh vani", "bb": "ston grelt frim blosk"}
     rng = random.Random(4)

@@ -1,9 +1,12 @@
-"""Removal of repeated lines and sentences by hashing.
-
-Texts are split into lines, and lines into sentences.  Units are compared
-after lower-casing and collapsing white space, by a 128-bit digest over the
-whole corpus.  The document with the smallest ``doc_id`` keeps a unit; every
-other occurrence goes, and its place in the original text is reported.
+"""Removal of repeated lines, sentences and passages by hashing.
+
+Texts are split into lines, and lines into sentences.  Passages that start
+and end inside sentences are found by stretches between cuts that the words
+around them decide, so copies are cut alike wherever they stand.  Units are
+compared after lower-casing and collapsing white space, by a 128-bit digest
+over the whole corpus.  The document with the smallest ``doc_id`` keeps a
+unit; every other occurrence goes, and its place in the original text is
+reported.
 """
 
 from __future__ import annotations
@@ -18,9 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from widecell.llm.common import stored, texts
+from widecell.llm.rolling import prefix_sums, stretch_hashes
 
 _LINE = re.compile(r"[^\n]+")
 _SENTENCE_END = re.compile(r"[.!?]+\s+")
+_WORD = re.compile(r"\S+")
+
+#: Neighbouring words whose hash decides on a cut, places of which the one with the least hash is
+#: cut, and words that a stretch has at least.  A copied run of 48 words always holds a whole stretch.
+_NEAR, _PLACES, _STRETCH = 3, 16, 15
 
 
 def units(text: str, min_words: int) -> Iterator[tuple[int, int, int, bytes]]:
@@ -42,12 +51,37 @@ def units(text: str, min_words: int) -> Iterator[tuple[int, int, int, bytes]]:
                 yield number, a, b, xxhash.xxh3_128_digest(" ".join(words))
 
 
+def stretches(text: str) -> Iterator[tuple[int, int, bytes]]:
+    """``(first word, word after the last, digest)`` of stretches between cuts, in order.
+
+    Of any ``_PLACES`` neighbouring places the one with the least hash is a
+    cut, so cuts inside a copied run are the same in every copy.  From each
+    cut a stretch goes to the first cut at least ``_STRETCH`` words on;
+    stretches overlap and cover a copied run but for its ends.
+    """
+    joined = " ".join(text.lower().split()).encode("utf-8", "replace")
+    spaces = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
+    starts, ends = np.append(0, spaces + 1), np.append(spaces, len(joined))
+    if len(starts) < _NEAR + _PLACES - 1:
+        return
+    near = stretch_hashes(prefix_sums(joined), starts[: 1 - _NEAR], ends[_NEAR - 1 :])
+    least = np.lib.stride_tricks.sliding_window_view(near, _PLACES).argmin(axis=1)
+    cuts = np.unique(least + np.arange(len(least)))
+    until = np.searchsorted(cuts, cuts + _STRETCH)
+    whole = until < len(cuts)
+    for a, b in zip(cuts[whole].tolist(), cuts[until[whole]].tolist()):
+        # Seeded, so that a stretch never equals the line or sentence in the same place.
+        yield a, b, xxhash.xxh3_128_digest(joined[starts[a] : ends[b - 1]], seed=1)
+
+
 def _unit_rows(docs: DataFrame, min_words: int) -> DataFrame:
     """``doc_id`` and digest (as two numbers) of each document's distinct units."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [{d for *_, d in units(text, min_words)} for text in texts(batch)]
+            found = [
+                {d for *_, d in units(text, min_words)} | {d for *_, d in stretches(text)} for text in texts(batch)
+            ]
             rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
             digests = np.frombuffer(b"".join(d for f in found for d in f), "<i8").reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
@@ -60,10 +94,11 @@ def _unit_rows(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def remove_repeated_units(docs: DataFrame, min_words: int = 5) -> DataFrame:
-    """Keep the first occurrence of every line and sentence, remove the rest.
+    """Keep the first occurrence of every line, sentence and longer passage, remove the rest.
 
     Lines are compared whatever their length, sentences inside a line from
-    ``min_words`` words on.
+    ``min_words`` words on.  Any other passage of 48 words or more loses its
+    later copies too, except for some words at either end.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Returns
     ``doc_id``, the remaining ``text`` and ``removed``: spans of the original
@@ -112,18 +147,31 @@ _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 def _without(text: str, later: set[int], min_words: int) -> tuple[str, list[dict]]:
     """The text without units kept elsewhere or seen above, and the spans taken out."""
     seen: set[bytes] = set()
-    removed: list[list[int]] = []
+
+    def repeats(digest: bytes) -> bool:
+        known = digest in seen or int.from_bytes(digest[:8], "little", signed=True) in later
+        seen.add(digest)
+        return known
+
+    gone: list[tuple[int, int]] = []
     in_line, gone_to = -1, -1
     for line, start, end, digest in units(text, min_words):
         if line == in_line and end <= gone_to:
             continue  # its whole line went
-        if digest in seen or int.from_bytes(digest[:8], "little", signed=True) in later:
+        if repeats(digest):
             in_line, gone_to = line, end
-            if removed and not text[removed[-1][1] : start].strip():
-                removed[-1][1] = end
-            else:
-                removed.append([start, end])
-        seen.add(digest)
+            gone.append((start, end))
+    copied = [(a, b) for a, b, digest in stretches(text) if repeats(digest)]
+    words = [m.span() for m in _WORD.finditer(text)] if copied else []
+    for a, b in copied:
+        end, following = words[b - 1][1], words[b][0]  # a cut always has a word after it
+        gone.append((words[a][0], end if "\n" in text[end:following] else following))
+    removed: list[list[int]] = []
+    for start, end in sorted(gone):
+        if removed and not text[removed[-1][1] : start].strip():
+            removed[-1][1] = max(end, removed[-1][1])
+        else:
+            removed.append([start, end])
     kept, at = [], 0
     for start, end in removed:
         kept.append(text[at:start])
