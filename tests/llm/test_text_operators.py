@@ -94,6 +94,18 @@ def test_benchmark_windows_and_places(spark):
     assert rows[0][1][start:end].startswith("one TWO") and rows[0][1][start:end].endswith("thirteen")
 
 
+def test_large_benchmarks_are_found_in_parts(spark):
+    items = [(i, prose(i, 5 + i, 10**6)) for i in range(40)] + [(40, prose(30, 35, 10**6))]
+    rows = [(i, f"Start {items[i][1]} between, {items[39 - i][1].upper()}. É", "") for i in range(40)] + [(None, items[3][1], ""), (40, None, "")]
+    docs, bench = spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, "item_id long, text string")
+    whole, parts = (
+        sorted(map(repr, decontamination.find_benchmark_text(docs, bench, most=most).collect())) for most in (10**9, 300)
+    )
+    assert whole == parts and len(parts) == 42
+    got = {r["doc_id"]: r for r in decontamination.find_benchmark_text(docs, bench, most=300).where("doc_id < 40").collect()}
+    assert all(r["n_hit"] == 49 and {str(i), str(39 - i)} <= set(r["items"]) for i, r in got.items())
+
+
 def test_packing_keeps_every_token_once(docs, texts):
     coder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     lengths = {i: len(coder.encode(t or "", add_special_tokens=False).ids) + 1 for i, t in texts.items()}
