@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widecell.llm import decontamination, language_id, packing, repeated_bytes, repeated_units, secrets, shingle_join, toxicity, vector_search, web_archive
+from widecell.llm import (
+    decontamination, language_id, packing, repeated_bytes, repeated_units, secrets, shingle_join, token_counts as counting, toxicity,
+    vector_search, web_archive,
+)
 from widecell.llm.common import ids_digest
 from widecell.session import new_work_dir
 
@@ -105,3 +108,9 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 4,096; the cache starts empty."""
+    counts = counting.count_tokens(_table(spark, folder, "documents"), new_work_dir(spark, "token-cache"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
