@@ -8,6 +8,8 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -108,9 +110,12 @@ def test_large_benchmarks_are_found_in_parts(spark):
 
 def test_packing_keeps_every_token_once(docs, texts):
     coder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    lengths = {i: len(coder.encode(t or "", add_special_tokens=False).ids) + 1 for i, t in texts.items()}
+    ids = {i: np.array([*coder.encode(t or "", add_special_tokens=False).ids, 0], "<u4") for i, t in texts.items()}
     rows = packing.pack_documents(docs, 128).toPandas()
-    assert rows.groupby("doc_id")["length"].sum().to_dict() == lengths
+    assert rows.groupby("doc_id")["length"].sum().to_dict() == {i: len(x) for i, x in ids.items()}
+    for i, own in rows.sort_values("piece").groupby("doc_id"):
+        assert own["start"].tolist() == [0, *own["length"].cumsum()[:-1]] and own["piece"].tolist() == list(range(len(own)))
+        assert own["ids_crc32"].tolist() == [zlib.crc32(ids[i][a : a + n]) for a, n in zip(own["start"], own["length"])]
     for _, own in rows.sort_values("offset").groupby("sequence_id"):
         assert own["offset"].tolist() == [0, *own["length"].cumsum()[:-1]] and own["length"].sum() <= 128
     assert rows["sequence_id"].nunique() <= 1.02 * rows["length"].sum() / 128 + 1
@@ -119,7 +124,7 @@ def test_packing_keeps_every_token_once(docs, texts):
 def test_words_encode_as_whole_texts_do():
     coder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     vocabulary = packing.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    for text in ("a  b", "a\t \tb", " \n x", "it's\n\nfine. \n", "end ", "a \x1c!b  c", "né 12ab,c\r\nd", "\n"):
+    for text in ("a  b", "a\t \tb", " \n x", "it's\n\nfine. \n", "end ", "a \x1c!b  c", "né 12ab,c\r\nd", "\n", "<|endoftext|>", "a <|endoftext|> b<|endoftext|><|endoftext|>\n\n"):
         assert np.frombuffer(vocabulary.encode(text), "<u4").tolist() == coder.encode(text, add_special_tokens=False).ids, repr(text)
 
 
@@ -157,8 +162,8 @@ def test_languages_are_told_apart(spark):
     rng = random.Random(4)
     rows = [(" ".join(rng.choices(words[lang].split(), k=40)), lang) for lang in words for _ in range(40)]
     known = language_id.language_dictionaries(spark.createDataFrame([*rows, (None, "aa"), ("kiru", None)], "text string, lang string"))
-    found = language_id.identify_language(spark.createDataFrame([*rows, (None, "aa"), ("12 !", "bb")], "text string, lang string"), known).collect()
-    assert all(r["closest_lang"] == r["lang"] for r in found[:-2]) and [r["lang_id"] for r in found[-2:]] == ["und", "und"]
+    found = language_id.identify_language(spark.createDataFrame([*rows, (None, "aa"), ("12 !", "bb"), ("½ ²", "bb"), ("Ⅷ 12", "bb")], "text string, lang string"), known).collect()
+    assert all(r["closest_lang"] == r["lang"] for r in found[:-4]) and {r["lang_id"] for r in found[-4:]} == {"und"}
 
 
 def test_severity_rises_with_marked_words(spark):
@@ -186,6 +191,56 @@ def test_secrets_by_pattern_and_context(spark):
     assert "[secret]" in masked[1] and masked[2] == rows[2][1] and masked[3] is None
 
 
+def test_every_line_is_decoded_as_by_all_its_features(spark):
+    rng = random.Random(7)
+
+    def word() -> str:  # half the made-up passwords are letters alone
+        return "".join(rng.choices("abcdefghXYZ" + "123" * rng.randrange(2), k=14))
+
+    rows = [(i, f"{prose(i, 9)}\nlogin password= {word()}\n{prose(i + 1, 5)}" if i % 2 else prose(i, 30), "") for i in range(400)]
+    tagger = secrets.fit_tagger(spark.createDataFrame(rows, DOCS))
+    words = secrets.WordScores(tagger.weights, kept=50)
+    for text in [rows[1][1], rows[2][1], "a", "\n\n b\n", " ".join(rows[i][1] for i in range(20)), "x" * 900 + " y\n\tz1 "]:
+        want = []
+        for line in re.finditer(r"[^\n]+", text):
+            spans = [(line.start() + m.start(), line.start() + m.end()) for m in re.finditer(r"\S+", line[0])]
+            if not spans:
+                continue
+            rows_of = secrets.features([text[a:b] for a, b in spans], secrets.file_feature(text))
+            scores = [[sum(tagger.weights.get(f, (0, 0, 0))[tag] for f in row) for tag in range(3)] for row in rows_of]
+            before = 0
+            for (a, b), tag in zip(spans, tagger.tags(scores)):
+                if tag == 2 and before:
+                    want[-1] = (want[-1][0], b, "tagged")
+                elif tag:
+                    want.append((a, b, "tagged"))
+                before = tag
+        assert tagger.tagged(text, words) == want
+    # No pattern matches a value of under twelve characters, but the words before it give it away.
+    hidden = "w1 w2\nlogin password= abXYcdefgh\nw3"
+    assert secrets.pattern_spans(hidden) == [] and tagger.tagged(hidden, words) == [(12, 32, "tagged")]
+
+
+def test_secret_scans_take_linear_time():
+    tagger = secrets.SecretTagger({"bias": (0.0, -5.0, -5.0)}, ((0.0, 0.0, -30.0), (0.0, 0.0, 0.0), (0.0, 0.0, 0.0)))
+    words, text = secrets.WordScores(tagger.weights), "user7 wrote 12 lines to file3\n" * 100_000
+    started = time.monotonic()
+    assert tagger.spans(text, words) == []
+    assert time.monotonic() - started < 20  # 3 million characters; a quadratic scan takes over ten minutes
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_known_forms_are_those_of_a_plain_search(seed):
+    rng = random.Random(seed)
+    parts = ["password", "API_KEY", "token", "\"", "'", " ", ":", "=", "AKIA", "ABCD1234EFGH5678", "0123456789abcdef", "\n", "é", "x.y/z+w=a-b_c"]
+    text = "".join(rng.choices(parts, k=4000))
+    assign = r"""(?i:password|passwd|secret|token|api_?key)["']?[ ]*[:=][ ]*["']?([A-Za-z0-9+/_.=-]+)"""
+    want = [(m.start(), 0, m.end()) for m in re.finditer(assign, text, re.ASCII) if len(m[1]) >= 12]
+    want += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
+    want += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
+    assert secrets.pattern_spans(text) == [(a, b, secrets.KINDS[kind]) for a, kind, b in sorted(want)]
+
+
 def test_vector_search_is_exact(spark):
     rng = np.random.default_rng(8)
     rows = [(i, (rng.normal(size=12) * (50 if i % 9 == 0 else 1)).tolist()) for i in range(300)]

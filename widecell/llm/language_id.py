@@ -8,7 +8,6 @@ declines to decide.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 from widecell.llm.common import sampled, texts, widened
 
 UNDECIDED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def language_dictionaries(labelled: DataFrame, samples: int = 1000, excerpt: int = 100) -> dict[str, bytes]:
@@ -82,7 +80,7 @@ def identify_language(
 
 
 def _closest(text: str, coders: list, block: int) -> tuple[str, float]:
-    if not coders or not _LETTER.search(text):
+    if not coders or not any(map(str.isalpha, text)):
         return UNDECIDED, 0.0
     data = text.encode("utf-8", "replace")
     blocks = [data[i : i + block] for i in range(0, len(data), block)]

@@ -28,6 +28,8 @@ from widecell.operators.layout import number_within
 
 #: How the vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A marker that the vocabulary gives an id of its own wherever it stands in a text.
+MARKER, MARKER_ID = "<|endoftext|>", 50256
 #: Words whose ids one Python worker remembers.
 WORDS_KEPT = 500_000
 
@@ -65,6 +67,8 @@ class Vocabulary(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text as bytes."""
+        if MARKER in text:
+            return np.array([MARKER_ID], "<u4").tobytes().join(self.encode(part) if part else b"" for part in text.split(MARKER))
         if _LONG_SPACE.search(text):
             return b"".join(self[w[1:]] if w[0] == " " and w[1:2] != "\n" else self.exact(w) for w in _WORD.findall(text))
         first, *rest = text.replace("\n", " \n").split(" ")

@@ -1,11 +1,11 @@
 """Secret scanning: fixed patterns plus a linear-chain conditional random field.
 
-The patterns find secrets with a known form.  The random field tags tokens as
-outside, beginning or inside a secret from their shape, the words around them
-and whether the file holds assignments at all; it learns from what the
-patterns find and so also marks look-alikes that they miss.  Only tokens with
-a digit can be secret, so all others are fixed as outside and decoding needs to
-run only over the stretches between them.
+The patterns find secrets with a known form.  The random field tags the tokens
+of each line as outside, beginning or inside a secret from their shape, the
+words around them and whether the file holds assignments at all; it learns from
+what the patterns find and so also marks look-alikes that they miss.  What a
+word adds to the scores is worked out once for each word, and a line is decoded
+unless its scores prove that all of it is outside.
 """
 
 from __future__ import annotations
@@ -30,9 +30,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
 OUTSIDE, BEGIN, INSIDE = range(3)
-_SUSPECT = re.compile(r"[0-9]")
-_TOKEN = re.compile(r"\S+")
-_SPACE = re.compile(r"\s")
+_TOKEN = re.compile(r"\S+|\n")
 _RUNS = ((re.compile(r"[a-z]+"), "a"), (re.compile(r"[A-Z]+"), "A"), (re.compile(r"[0-9]+"), "0"))
 
 Span = tuple[int, int, str]
@@ -50,47 +48,61 @@ def _ordered(spans: list[Span]) -> list[Span]:
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def suspects(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Stretches of neighbouring tokens on one line that could be secret."""
-    stretch: list[tuple[int, int]] = []
-    at = 0
-    while found := _SUSPECT.search(text, at):
-        start = found.start()
-        while start > at and not text[start - 1].isspace():
-            start -= 1
-        end = _SPACE.search(text, found.end())
-        at = end.start() if end else len(text)
-        if stretch and (gap := text[stretch[-1][1] : start]) and ("\n" in gap or not gap.isspace()):
-            yield stretch
-            stretch = []
-        stretch.append((start, at))
-    if stretch:
-        yield stretch
-
-
-def features(text: str, stretch: list[tuple[int, int]]) -> list[list[str]]:
-    """The features of each token: its shape, the words beside it, and the file."""
-    before = text[max(0, stretch[0][0] - 60) : stretch[0][0]].rpartition("\n")[2].split()[-2:]
-    after = text[stretch[-1][1] : stretch[-1][1] + 40].partition("\n")[0].split()[:1]
-    tokens = [text[a:b] for a, b in stretch]
-    around = [*(w[:20].lower() for w in before), *(t[:20].lower() for t in tokens), *(w[:20].lower() for w in after)]
-    file = "file=assigns" if " = " in text or '="' in text else "file=prose"
-    out = []
-    for i, token in enumerate(tokens):
-        shape = token[:200]
-        for run, sign in _RUNS:
-            shape = run.sub(sign, shape)
-        place = i + len(before)
-        out.append([
-            "bias", file,
-            f"shape={shape[:8]}",
-            f"length={min(len(token), 64).bit_length()}",
-            f"mixed={min(9, len(shape))}",
-            f"before={around[place - 1] if place else ''}",
-            f"before2={around[place - 2] if place > 1 else ''}",
-            f"after={around[place + 1] if place + 1 < len(around) else ''}",
-        ])
-    return out
+def file_feature(text: str) -> str:
+    return "file=assigns" if " = " in text or '="' in text else "file=prose"
+
+
+def word_features(word: str) -> list[str]:
+    """The features that a token has by itself."""
+    shape = word[:200]
+    for run, sign in _RUNS:
+        shape = run.sub(sign, shape)
+    return ["bias", f"shape={shape[:8]}", f"length={min(len(word), 64).bit_length()}", f"mixed={min(9, len(shape))}"]
+
+
+def features(words: list[str], file: str) -> list[list[str]]:
+    """The features of each token of a line: its own, those of the words beside it, and the file's."""
+    near = ["", "", *(w[:20].lower() for w in words), ""]
+    return [
+        [*word_features(word), file, f"before={near[i + 1]}", f"before2={near[i]}", f"after={near[i + 3]}"] for i, word in enumerate(words)
+    ]
+
+
+class WordScores(dict):
+    """Row numbers of words in ``table``: their scores by themselves, and what they add to those of their neighbours."""
+
+    def __init__(self, weights: dict[str, tuple[float, float, float]], kept: int = 200_000):
+        super().__init__()
+        self.weights, self.kept, self.table = weights, kept, np.zeros((1024, 4, 3))
+        self[""] = 0
+        self.table[0] = self._scores("")
+        self.table[0, 0] = 0
+
+    def _scores(self, word: str) -> list:
+        near = word[:20].lower()
+        none = (0.0, 0.0, 0.0)
+        own = np.sum([self.weights.get(f, none) for f in word_features(word)], axis=0)
+        return [own, *(self.weights.get(f"{place}={near}", none) for place in ("before", "before2", "after"))]
+
+    def __missing__(self, word: str) -> int:
+        if len(word) > 200:  # what lies beyond counts for nothing
+            return self[word[:200]]
+        row = self[word] = len(self)
+        if row == len(self.table):
+            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
+        self.table[row] = self._scores(word)
+        return row
+
+    def of(self, words: list[str], file: str) -> np.ndarray:
+        """Each token's score as each tag; a line break stands for an empty word and parts the lines."""
+        if len(self) > self.kept:
+            self.clear()
+            self.__init__(self.weights, self.kept)
+        rows = np.fromiter((self["" if w == "\n" else w] for w in words), np.int64, len(words))
+        own, before, before2, after = self.table[np.r_[0, 0, rows, 0]].transpose(1, 0, 2)
+        second = before2[:-3]
+        second[1:][rows[:-1] == 0] = self.table[0, 2]  # no word before the first of a line, nor before that
+        return own[2:-1] + before[1:-2] + second + after[3:] + np.array(self.weights.get(file, (0.0, 0.0, 0.0)))
 
 
 @dataclass(frozen=True)
@@ -100,12 +112,10 @@ class SecretTagger:
     weights: dict[str, tuple[float, float, float]]
     follows: tuple[tuple[float, float, float], ...]
 
-    def tags(self, rows: list[list[str]]) -> list[int]:
-        """The likeliest tags of neighbouring tokens (Viterbi); what is around them is outside."""
+    def tags(self, scores: list[list[float]]) -> list[int]:
+        """The likeliest tags of a line's tokens (Viterbi); what is around them is outside."""
         best, back = [0.0, -np.inf, -np.inf], []
-        for row in rows:
-            known = [self.weights[f] for f in row if f in self.weights]
-            own = [sum(w[tag] for w in known) for tag in range(3)]
+        for own in scores:
             come = [max(range(3), key=lambda a, b=b: best[a] + self.follows[a][b]) for b in range(3)]
             best = [best[come[b]] + self.follows[come[b]][b] + own[b] for b in range(3)]
             back.append(come)
@@ -116,18 +126,48 @@ class SecretTagger:
             path.append(tag)
         return path[::-1]
 
-    def spans(self, text: str) -> list[Span]:
-        """Pattern spans, and tagged ones wherever no pattern span is."""
-        known = pattern_spans(text)
-        found = []
-        for stretch in suspects(text):
-            for (start, end), tag in zip(stretch, self.tags(features(text, stretch))):
-                if tag == INSIDE and found and text[found[-1][1] : start].isspace():
+    def most_gain(self, scores: np.ndarray) -> np.ndarray:
+        """The most that each token can add to a line's score by not being outside.
+
+        A secret adds at most the sum over its tokens, so a line where no
+        token can add anything is outside as a whole.
+        """
+        follows = np.array(self.follows) - self.follows[OUTSIDE][OUTSIDE]
+        begin = scores[:, BEGIN] + follows[:, BEGIN].max() + max(0, follows[1:, OUTSIDE].max())
+        return np.maximum(begin, scores[:, INSIDE] + follows[1:, INSIDE].max()) - scores[:, OUTSIDE]
+
+    def tagged(self, text: str, words: WordScores) -> list[Span]:
+        """Spans that the field tags as secret."""
+        tokens = _TOKEN.findall(text)
+        if not tokens:
+            return []
+        scores = words.of(tokens, file_feature(text))
+        gains = self.most_gain(scores) > 0
+        if not gains.any():
+            return []
+        breaks = np.array([w == "\n" for w in tokens])
+        line = np.cumsum(breaks)
+        lines, found = set(line[gains & ~breaks].tolist()), []
+        edges, places = np.flatnonzero(np.r_[True, line[1:] != line[:-1], True]), None
+        for first, last in zip(edges, edges[1:]):
+            if int(line[first]) not in lines:
+                continue
+            if places is None:
+                places = [m.span() for m in _TOKEN.finditer(text)]
+            first += int(breaks[first])
+            inside = False
+            for (start, end), tag in zip(places[first:last], self.tags(scores[first:last].tolist())):
+                if tag == INSIDE and inside:
                     found[-1] = (found[-1][0], end, "tagged")
                 elif tag != OUTSIDE:
                     found.append((start, end, "tagged"))
-        free, i = [], 0
-        for span in found:
+                inside = tag != OUTSIDE
+        return found
+
+    def spans(self, text: str, words: WordScores) -> list[Span]:
+        """Pattern spans, and tagged ones wherever no pattern span is."""
+        known, free, i = pattern_spans(text), [], 0
+        for span in self.tagged(text, words):
             while i < len(known) and known[i][1] <= span[0]:
                 i += 1
             beside = takewhile(lambda k: k[0] < span[1], islice(known, i, None))
@@ -136,40 +176,54 @@ class SecretTagger:
         return _ordered(known + free)
 
 
-def _training_rows(text: str, most: int = 8) -> list[dict]:
-    """Up to ``most`` stretches of a text with the tags that the patterns give them."""
-    known = pattern_spans(text)
-    rows = []
-    for stretch in suspects(text):
+def _training_rows(text: str, most: int, length: int = 20) -> list[dict]:
+    """Up to ``most`` stretches of a text's lines with the tags that the patterns give them.
+
+    Stretches with a match come first; the others are spread over the text.
+    """
+    known, rows, i = pattern_spans(text), [], 0
+    stretches: list[list[tuple[int, int]]] = [[]]
+    for found in _TOKEN.finditer(text):
+        if found[0] == "\n" or len(stretches[-1]) == length:
+            stretches.append([])
+        if found[0] != "\n":
+            stretches[-1].append(found.span())
+    for stretch in filter(None, stretches):
         tags, last = [], None
         for start, end in stretch:
-            span = next(((a, b) for a, b, _ in known if a < end and start < b), None)
+            while i < len(known) and known[i][1] <= start:
+                i += 1
+            span = known[i] if i < len(known) and known[i][0] < end else None
             tags.append(OUTSIDE if span is None else INSIDE if span == last else BEGIN)
             last = span
-        rows.append({"features": features(text, stretch[:20]), "tags": tags[:20]})
-        if len(rows) == most:
-            break
-    return rows
+        rows.append((stretch, tags))
+    matched = [row for row in rows if any(row[1])][:most]
+    others = [row for row in rows if not any(row[1])]
+    room = most - len(matched)
+    if room < len(others):
+        others = [others[i * len(others) // room] for i in range(room)]
+    file = file_feature(text)
+    return [{"features": features([text[a:b] for a, b in stretch], file), "tags": tags} for stretch, tags in matched + others]
 
 
-def fit_tagger(docs: DataFrame, samples: int = 2000, steps: int = 150) -> SecretTagger:
+def fit_tagger(docs: DataFrame, samples: int = 1000, most: int = 4, pool: int = 50_000, steps: int = 150) -> SecretTagger:
     """Learn a tagger from ``docs`` (``text``), labelled by the patterns.
 
-    Training uses a bounded sample: ``samples`` different texts in which a
-    pattern may match and as many others that hold a digit, chosen by a hash; of
-    each its first few suspect stretches.
+    Training uses a bounded sample of labelled rows, chosen by a hash: of
+    about ``pool`` texts, ``samples`` in which a pattern may match and as many
+    others, and of each up to ``most`` stretches from all over the text.
     """
-    kind = F.when(F.col("text").rlike(r"AKIA|[0-9a-f]{16}|(?i)(passw|secret|token|api_?key)[^\n]{0,4}[:=]"), 1).when(
-        F.col("text").rlike("[0-9]"), 0
-    )
+    share = min(1.0, pool / max(1, docs.count()))
+    some = docs.where(F.pmod(F.xxhash64("text", F.lit("pool")), F.lit(1 << 30)) < int(share * (1 << 30)))
+    may_match = F.col("text").rlike(r"AKIA|[0-9a-f]{16}|(?i)(passw|secret|token|api_?key)[^\n]{0,4}[:=]")
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = pa.struct([("features", pa.list_(pa.list_(pa.string()))), ("tags", pa.list_(pa.int32()))])
         for batch in batches:
-            rows = [row for text in texts(batch) for row in _training_rows(text)]
+            rows = [row for text in texts(batch) for row in _training_rows(text, most)]
             yield pa.RecordBatch.from_arrays(pa.array(rows, kinds).flatten(), ["features", "tags"])
 
-    chosen = sampled(docs.select("text", kind.alias("kind")), "kind", F.col("text"), samples).select("text")
+    chosen = sampled(some.select("text", may_match.alias("kind")), "kind", F.col("text"), samples).select("text")
     rows = chosen.mapInArrow(label, "features array<array<string>>, tags array<int>").collect()
     return fit_chain(sorted((r["features"], r["tags"]) for r in rows), steps)
 
@@ -248,8 +302,9 @@ def find_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
     kept = docs.drop("secrets")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = WordScores(tagger.weights)
         for batch in batches:
-            found = [[dict(zip(("start", "end", "kind"), s)) for s in tagger.spans(t)] for t in texts(batch)]
+            found = [[dict(zip(("start", "end", "kind"), s)) for s in tagger.spans(t, words)] for t in texts(batch)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, _SPANS)], [*batch.schema.names, "secrets"])
 
     return kept.mapInArrow(scan, widened(kept, "secrets array<struct<start: long, end: long, kind: string>>"))
@@ -259,9 +314,10 @@ def without_secrets(docs: DataFrame, tagger: SecretTagger, mask: str = "[secret]
     """``docs`` with every secret in ``text`` replaced by ``mask``; a null text stays null."""
 
     def hide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = WordScores(tagger.weights)
         for batch in batches:
             place = batch.schema.get_field_index("text")
-            out = [None if t is None else _masked(t, tagger.spans(t), mask) for t in batch.column(place).to_pylist()]
+            out = [None if t is None else _masked(t, tagger.spans(t, words), mask) for t in batch.column(place).to_pylist()]
             yield batch.set_column(place, "text", pa.array(out, pa.string()))
 
     return docs.mapInArrow(hide, docs.schema)
