@@ -39,6 +39,10 @@ CASES = [
     (job_queries.restart_interrupted_loads, sql.AFTER_RESTART_SQL, ()),
     (job_queries.load_staged_batch, sql.EARLIEST_BATCH_AT_CURRENT_REGIONS_SQL, ()),
     (job_queries.rebuild_table_from_batches, sql.REBUILT_FROM_BATCHES_SQL, ()),
+    (job_queries.erase_users, sql.ERASED_ROWS_SQL, ()),
+    (job_queries.revert_load, sql.VISIBLE_CELLS_WITHOUT_LOAD_44_SQL, ()),
+    (job_queries.export_table_changes, sql.CHANGES_SINCE_LOAD_40_SQL, ()),
+    (job_queries.table_file_report, sql.STORED_ROWS_SQL, ("files", "bytes")),
 ]
 
 

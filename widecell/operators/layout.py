@@ -77,10 +77,14 @@ def cluster_by_range(cells: DataFrame, group: str | None = None) -> DataFrame:
 
     A large slot is spread over several tasks, so a writer makes several files
     of it, each sorted and none overlapping another; small neighbouring slots
-    share a task.
+    share a task.  With ``group`` there can be very many small files, whose
+    number counts more than their size, so all of the session's shuffle
+    partitions write them.
     """
     order = [*([F.col(group)] if group else []), *map(F.col, SLOT), *stored_order()]
-    return cells.repartitionByRange(*order).sortWithinPartitions(*order)
+    spark = cells.sparkSession
+    tasks = [max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)] if group else []
+    return cells.repartitionByRange(*tasks, *order).sortWithinPartitions(*order)
 
 
 def number_within(df: DataFrame, group: Sequence[str], order: Sequence) -> DataFrame:

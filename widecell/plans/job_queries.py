@@ -20,8 +20,10 @@ from widecell.functions.columns import region_of
 from widecell.functions.paths import resolve_path
 from widecell.operators import cells as cell_ops
 from widecell.operators import layout
+from widecell.operators.changes import table_changes
 from widecell.plans import jobs
 from widecell.plans.catalog import Catalog
+from widecell.plans.erasure import erase_keys
 from widecell.plans.source_queries import late_files, resolve_partition_paths
 from widecell.plans.store import TableStore
 from widecell.plans.table_queries import _laid_out
@@ -51,14 +53,15 @@ def _run_id(job: str, clock: str) -> str:
     return str(uuid.uuid5(uuid.NAMESPACE_URL, f"{job}/{clock}"))
 
 
-def _run(spark, folder, job_name, clock, load_ts, run_id=None, table=TABLE, existing=True, publish=True):
+def _run(spark, folder, job_name, clock, load_ts, run_id=None, table=TABLE, existing=True, publish=True,
+         whole_slots=False):
     cat = Catalog(spark, folder)
     work = new_work_dir(spark, job_name)
     store = _store(cat, work, table, existing)
     job = cat.job(job_name)
     result = jobs.run_job(
         spark, job, store, cat.landing, clock, load_ts, run_id or _run_id(job_name, clock), path_root=f"{work}/fs",
-        publish=publish,
+        publish=publish, whole_slots=whole_slots,
     )
     return store, result
 
@@ -103,7 +106,7 @@ def run_web_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_app_job(spark: SparkSession, folder: str) -> DataFrame:
     """The table after the app job's 06:10 run (plain TSV, 100 files per region capped at 32)."""
-    store, _ = _run(spark, folder, "app_hourly", HOUR_CLOCK, HOUR_LOAD_TS)
+    store, _ = _run(spark, folder, "app_hourly", HOUR_CLOCK, HOUR_LOAD_TS, whole_slots=True)
     return store.snapshot(Clock(HOUR_CLOCK).epoch_ms)
 
 
@@ -301,3 +304,52 @@ def _segs(job):
     from widecell.spec import segments_json
 
     return segments_json(job.source_segments)
+
+
+# -- corrections and exports ---------------------------------------------------------------
+
+
+def _own_store(cat: Catalog, work: str) -> TableStore:
+    """The existing table with its cells written into its own files, one folder a load."""
+    store = TableStore(cat.spark, f"{work}/table", cat.table_spec(TABLE))
+    jobs.take_over(store, cat.table_cells)
+    return store
+
+
+def erase_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase one user, and all whose key has an MD5 that starts with 0, from the table and its retained batches."""
+    cat = Catalog(spark, folder)
+    store = _own_store(cat, new_work_dir(spark, "erase"))
+    batches = jobs.retain_batches(store, cat.staged_cells)
+    listed = cat.table_cells.select("row_key").where(
+        (F.col("row_key") == "1100000000000000007") | F.md5(F.encode("row_key", "UTF-8")).startswith("0")
+    )
+    counts = erase_keys(store, listed, _run_id("erase", DAY_CLOCK))
+    names = rows_frame(spark, [(path, name) for name, path in batches.items()], "batch string, name string")
+    return counts.join(F.broadcast(names), "batch", "left").select(
+        F.when(F.col("batch").isNull(), "table").otherwise("staged").alias("store"),
+        F.coalesce(F.col("load_seq").cast("string"), "name").alias("part"), "erased", "kept",
+    )
+
+
+def revert_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The table after load 44 is taken out of it."""
+    cat = Catalog(spark, folder)
+    store = _store(cat, new_work_dir(spark, "revert"))
+    jobs.revert_load(store, 44, reason="bad source files")
+    return store.snapshot(Clock(DAY_CLOCK).epoch_ms)
+
+
+def export_table_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed between the table after load 40, read a day earlier, and the table now."""
+    cat = Catalog(spark, folder)
+    store = _store(cat, new_work_dir(spark, "export"))
+    old = store.snapshot(Clock("2024-03-07 00:00:00").epoch_ms, up_to_load=40)
+    return table_changes(old, store.snapshot(Clock(DAY_CLOCK).epoch_ms))
+
+
+def table_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Files, rows and bytes of the stored table for each load, family and region."""
+    report = _own_store(Catalog(spark, folder), new_work_dir(spark, "files")).file_report()
+    load_seq = F.substring_index("folder", "-", 1).cast("long")  # load folders start with the load's number
+    return report.select(load_seq.alias("load_seq"), "family", "region", "files", "rows", "bytes")

@@ -21,19 +21,23 @@ Families the table lacks are dropped with a warning before anything is read.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections import OrderedDict
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from widecell.functions.columns import bucket_for_files, bucket_of, field, region_of
 from widecell.functions.paths import ntz_from_instant, resolve_paths
+from widecell.functions.storage import exists, made_here
 from widecell.operators import cells as cell_ops
 from widecell.operators.cells import CELL_COLUMNS
+from widecell.operators.changes import table_changes
 from widecell.plans.store import RunEvent, TableStore
 from widecell.sinks.files import read_sorted_files, write_quarantine, write_sorted_files
-from widecell.spec import VALUE, Clock, FamilySpec, JobSpec, segments_json
+from widecell.sources.delimited import folder_of
+from widecell.spec import VALUE, Clock, FamilySpec, JobSpec, TableSpec, segments_json
 from widecell.functions.frames import rows_frame
 
 log = logging.getLogger(__name__)
@@ -80,10 +84,25 @@ def build_cells(records: DataFrame, job: JobSpec, families: list[FamilySpec], lo
     return cells.withColumn("bucket", bucket_column(families))
 
 
-def stage_batch(cells: DataFrame, start_keys, path: str) -> str:
-    """Write one run's cells as a sorted batch in a new folder; fails if it exists."""
-    laid = cells.withColumn("region", region_of(F.col("row_key"), start_keys))
-    return write_sorted_files(laid, path, mode="errorifexists", whole_slots=True)
+def stage_batch(cells: DataFrame, table: TableSpec, path: str, whole_slots: bool = False) -> str:
+    """Write one run's cells as a sorted batch in a new folder; fails if it exists.
+
+    A slot that is much larger than others becomes several files, written by
+    several tasks; with ``whole_slots`` each slot is exactly one file.
+    """
+    laid = cells.withColumn("region", region_of(F.col("row_key"), table.start_keys))
+    return write_sorted_files(laid, made_here(cells.sparkSession, path), table.codecs, whole_slots=whole_slots)
+
+
+def attempt_folder(store: TableStore, path: str, run_id: str) -> str:
+    """Where a run writes: ``path``, or a folder beside it if a stopped attempt of the same run left that behind.
+
+    A run that reached the log keeps its folders, so writing there again fails.
+    """
+    if not exists(store.spark, path) or not store.runs().where(F.col("run_id") == run_id).isEmpty():
+        return path
+    log.warning("run %s was stopped before it was staged; its folder %s is left aside", run_id, path)
+    return f"{path}-{uuid.uuid4().hex[:8]}"
 
 
 def run_job(
@@ -96,12 +115,19 @@ def run_job(
     run_id: str,
     path_root: str = "",
     publish: bool = True,
+    whole_slots: bool = False,
 ) -> RunResult:
-    """One run of a declarative job; see the module docstring for the steps."""
+    """One run of a declarative job; see the module docstring for the steps.
+
+    With ``whole_slots`` a region has at most the job's number of files, even
+    if one of them grows large.
+    """
     families, paths = _plan(spark, job, store, as_of)
     source_folder = paths.pop("_source")
     records = source.read_folder(source_folder, job.columns, job.delimiter, job.has_header)
-    return load_records(spark, job, store, records, families, paths, as_of, load_ts, run_id, path_root, publish)
+    return load_records(
+        spark, job, store, records, families, paths, as_of, load_ts, run_id, path_root, publish, whole_slots=whole_slots
+    )
 
 
 def _plan(spark: SparkSession, job: JobSpec, store: TableStore, as_of: str):
@@ -128,15 +154,20 @@ def load_records(
     run_id: str,
     path_root: str = "",
     publish: bool = True,
+    whole_slots: bool = False,
+    files: str | None = None,
 ) -> RunResult:
-    """Set aside bad records, build, stage and (optionally) publish one run's cells."""
+    """Set aside bad records, build, stage and (optionally) publish one run's cells.
+
+    ``files`` names a folder that lists the source files, for the run log.
+    """
     table = store.table
     checked = records.withColumn("reason", set_aside_reason(job.key_column, families)).persist()
     try:
         # The counts ride along with the quarantine write instead of a pass of their own.
         seen = Observation(f"records-{run_id}")
         observed = checked.observe(seen, F.count(F.lit(1)).alias("records"), F.count("reason").alias("set_aside"))
-        write_quarantine(observed.filter(F.col("reason").isNotNull()), f"{store.root}/quarantine/{run_id}")
+        write_quarantine(observed.filter(F.col("reason").isNotNull()), attempt_folder(store, f"{store.root}/quarantine/{run_id}", run_id))
         n_bad = int(seen.get["set_aside"])
         n_good = int(seen.get["records"]) - n_bad
         good = checked.filter(F.col("reason").isNull()).drop("reason")
@@ -147,8 +178,8 @@ def load_records(
             by_dest.setdefault(dests[fam.name], []).append(fam.name)
         staged = []
         for dest, names in by_dest.items():
-            target = f"{path_root}{dest}{table.name}_{run_id}"
-            stage_batch(cells.filter(F.col("family").isin(names)), table.start_keys, target)
+            target = attempt_folder(store, f"{path_root}{dest}{table.name}_{run_id}", run_id)
+            stage_batch(cells.filter(F.col("family").isin(names)), table, target, whole_slots)
             staged.append(target)
     finally:
         checked.unpersist()
@@ -156,7 +187,7 @@ def load_records(
     event = RunEvent(
         run_id=run_id, job_name=job.name, as_of=_ts(as_of), load_ts=int(load_ts), status="staged",
         staged_path=";".join(staged), records=n_good + n_bad, set_aside=n_bad, cells=n_good * len(families),
-        note=keys_note(table.start_keys),
+        note=keys_note(table.start_keys), files=files,
     )
     store.append_events([event])
     load_seq = None
@@ -165,9 +196,6 @@ def load_records(
     return RunResult(run_id, load_seq, staged, n_good + n_bad, n_bad, n_good * len(families))
 
 
-LEDGER_SCHEMA = "path string, run_id string, load_seq bigint"
-
-
 def catch_up_files(
     spark: SparkSession,
     job: JobSpec,
@@ -181,29 +209,24 @@ def catch_up_files(
 ) -> RunResult | None:
     """Load listed source files that earlier runs missed, as one new load.
 
-    A ledger in the table's folder records every file loaded this way, so a
-    file is never loaded twice, even if it is listed again later.  The ledger
-    is written after the publish; a stop in between only means the files
-    load again with the same load time, which replaces cells with equal ones.
+    The files are listed first, in a folder that the run's log events name.
+    The event that publishes their cells thus also marks them as loaded: after
+    a stop at any point, a file is either loaded and marked or neither.
     """
-    ledger_dir = f"{store.root}/ledger/files"
-    ledger = store.read_if_present(ledger_dir, LEDGER_SCHEMA)
     todo = files.select("path").distinct()
-    if ledger is not None:
-        todo = todo.join(ledger.select("path"), "path", "left_anti")
-    todo = todo.persist()
-    try:
-        if todo.isEmpty():
-            return None
-        families, paths = _plan(spark, job, store, as_of)
-        paths.pop("_source")
-        records = source.read_files(todo, job.columns, job.delimiter, job.has_header)
-        result = load_records(spark, job, store, records, families, paths, as_of, load_ts, run_id, path_root)
-        todo.select("path", F.lit(run_id).alias("run_id"), F.lit(result.load_seq).cast("long").alias("load_seq")) \
-            .coalesce(1).write.mode("append").parquet(ledger_dir)
-    finally:
-        todo.unpersist()
-    return result
+    lists = store.events().where("files is not null and status = 'published'").select("files").distinct().collect()
+    if lists:
+        loaded = spark.read.schema("path string").parquet(*(r["files"] for r in lists))
+        todo = todo.join(loaded, "path", "left_anti")
+    listed = f"{store.root}/files/{run_id}-{uuid.uuid4().hex[:8]}"
+    todo.write.parquet(listed)
+    todo = spark.read.schema("path string").parquet(listed)
+    if todo.isEmpty():
+        return None
+    families, paths = _plan(spark, job, store, as_of)
+    paths.pop("_source")
+    records = source.read_files(todo, job.columns, job.delimiter, job.has_header)
+    return load_records(spark, job, store, records, families, paths, as_of, load_ts, run_id, path_root, files=listed)
 
 
 def keys_note(start_keys) -> str:
@@ -230,7 +253,7 @@ def resume_staged_runs(store: TableStore) -> list[int]:
         if not r["staged_path"] or not (r["note"] or "").startswith("start_keys:"):
             continue
         ev = RunEvent(run_id=r["run_id"], job_name=r["job_name"], as_of=r["as_of"], load_ts=r["load_ts"],
-                      staged_path=r["staged_path"], note=r["note"])
+                      staged_path=r["staged_path"], note=r["note"], files=r["files"])
         keys = store.table.start_keys if r["note"] == current else None
         published += publish_staged(store, [(ev, r["staged_path"].split(";"))], staged_keys=keys)
     return published
@@ -262,7 +285,7 @@ def publish_staged(store: TableStore, batches: list[tuple[RunEvent, list[str]]],
         return [first + i for i in range(len(batches))]
     frames = []
     for i, (_, paths) in enumerate(batches):
-        for p in paths:
+        for p in store.batch_folders(";".join(paths)):
             frames.append(read_sorted_files(spark, p).withColumn("load_seq", F.lit(first + i).cast("long")))
     cells = frames[0]
     for f in frames[1:]:
@@ -312,13 +335,13 @@ def load_wide_rows(
     try:
         seen = Observation(f"cells-{run_id}")
         observed = checked.observe(seen, F.count(F.lit(1)).alias("cells"), F.count("reason").alias("set_aside"))
-        write_quarantine(observed.filter(F.col("reason").isNotNull()), f"{store.root}/quarantine/{run_id}")
+        write_quarantine(observed.filter(F.col("reason").isNotNull()), attempt_folder(store, f"{store.root}/quarantine/{run_id}", run_id))
         n_bad = int(seen.get["set_aside"])
         n_good = int(seen.get["cells"]) - n_bad
         good = checked.filter(F.col("reason").isNull()).drop("reason")
         good = good.withColumn("bucket", bucket_for_files(F.col("row_key"), files_per_region))
-        target = f"{staging or store.root + '/staging'}/{table.name}_{run_id}"
-        stage_batch(good, table.start_keys, target)
+        target = attempt_folder(store, f"{staging or store.root + '/staging'}/{table.name}_{run_id}", run_id)
+        stage_batch(good, table, target, whole_slots=True)
     finally:
         checked.unpersist()
     event = RunEvent(run_id=run_id, job_name="wide_rows", as_of=_ts(as_of), status="staged", staged_path=target,
@@ -332,7 +355,7 @@ def staged_runs(store: TableStore) -> list:
     """Runs whose batch was staged and never published, oldest clock first."""
     return (
         store.runs().filter(F.col("status") == "staged").orderBy("as_of", "run_id")
-        .select("run_id", "job_name", "as_of", "load_ts", "staged_path", "note").collect()
+        .select("run_id", "job_name", "as_of", "load_ts", "staged_path", "note", "files").collect()
     )
 
 
@@ -378,16 +401,16 @@ def backfill(
     spark: SparkSession,
     job: JobSpec,
     store: TableStore,
-    lines_source,
+    source,
     clocks: list[str],
     path_root: str = "",
     clocks_at_once: int = 56,
 ) -> list[int]:
-    """Run a job once per past clock, in order, in passes of ``clocks_at_once`` clocks.
+    """Run a job once per past clock, in order; batches are staged in passes of ``clocks_at_once`` clocks.
 
-    Each pass publishes its runs before the next one starts.  Clocks whose run
-    is already published are skipped, so a stopped backfill loses at most the
-    pass that ran and resumes there.
+    Every run is published by itself, in clock order.  Clocks whose run is
+    already published are skipped, so a stopped backfill stages at most one
+    pass again and publishes nothing twice.
     """
     done = {
         r[0]
@@ -399,37 +422,30 @@ def backfill(
     todo = [c for c in clocks if c not in done]
     loads = []
     for i in range(0, len(todo), clocks_at_once):
-        loads += _backfill_pass(spark, job, store, lines_source, todo[i : i + clocks_at_once])
+        loads += _backfill_pass(spark, job, store, source, todo[i : i + clocks_at_once])
     return loads
 
 
-def _backfill_pass(spark: SparkSession, job: JobSpec, store: TableStore, lines_source, todo: list[str]) -> list[int]:
-    """Run and publish a job for the clocks ``todo`` together.
+def _backfill_pass(spark: SparkSession, job: JobSpec, store: TableStore, source, todo: list[str]) -> list[int]:
+    """Stage a job's batches for the clocks ``todo`` together, then publish them one by one.
 
     Every clock's folder is resolved in one step and each folder is read
     once.  All runs' cells are built together and written at once into
-    the table's folder, one load folder per run, where they stay invisible;
-    one log append then publishes every run, loads numbered in clock order.
-    A run's staged batch is its load folder, so nothing is written twice.
+    the table's folder, one load folder per run, where they stay invisible
+    until the run's own log event names them.  A run's staged batch is its
+    load folder, so nothing is written twice.
     """
-    import uuid as _uuid
-
-    from widecell.sources.delimited import folder_of, records_from_lines
-
     families = list(cell_ops.warn_missing_families(job, store.table.family_names))
     first = store.last_load_seq() + 1
-    run_ids = {c: str(_uuid.uuid5(_uuid.NAMESPACE_URL, f"{job.name}/{c}")) for c in todo}
+    run_ids = {c: str(uuid.uuid5(uuid.NAMESPACE_URL, f"{job.name}/{c}")) for c in todo}
     runs = []
     folders = resolve_paths(spark, {job.name: (job.source_base, segments_json(job.source_segments))}, todo)
     for i, c in enumerate(todo):
-        runs.append((lines_source.relative(folders[i][job.name]), first + i, Clock(c).epoch_ms, run_ids[c], c))
+        runs.append((source.relative(folders[i][job.name]), first + i, Clock(c).epoch_ms, run_ids[c], c))
     plan = rows_frame(spark, [r[:4] for r in runs], "folder string, load_seq bigint, load_ts bigint, run_id string")
 
-    # Each listed folder is read once; the folder list is one row per run.
-    lines = lines_source.lines.withColumn("folder", folder_of(F.col("path"))).join(
-        F.broadcast(plan.select("folder")), "folder", "left_semi"
-    ).drop("folder")
-    records = records_from_lines(lines, job.columns, job.delimiter, job.has_header)
+    # Each folder is read once; the plan has one row for each run of this pass.
+    records = source.read_folders([r[0] for r in runs], job.columns, job.delimiter, job.has_header)
     records = records.withColumn("folder", folder_of(F.col("path"))).join(F.broadcast(plan), "folder")
     checked = records.withColumn("reason", set_aside_reason(job.key_column, families)).persist()
     try:
@@ -439,7 +455,7 @@ def _backfill_pass(spark: SparkSession, job: JobSpec, store: TableStore, lines_s
         }
         write_quarantine(
             checked.filter(F.col("reason").isNotNull()).drop("folder"),
-            f"{store.root}/quarantine/backfill-{_uuid.uuid4().hex[:12]}",
+            f"{store.root}/quarantine/backfill-{uuid.uuid4().hex[:12]}",
         )
         good = checked.filter(F.col("reason").isNull()).drop("reason")
         cells = build_cells(good, job, families, F.col("load_ts"), keep=("load_seq", "load_ts"))
@@ -453,7 +469,8 @@ def _backfill_pass(spark: SparkSession, job: JobSpec, store: TableStore, lines_s
                                status="published", load_seq=seq, publish=ids[seq],
                                staged_path=f"{store.cells_dir}/publish={ids[seq]}", records=good_n + bad_n,
                                set_aside=bad_n, cells=good_n * len(families)))
-    store.publish(events)
+    store.append_events([replace(e, status="staged", load_seq=None, publish=None) for e in events])
+    store.append_events(events, one_by_one=True)
     return [r[1] for r in runs]
 
 
@@ -506,3 +523,75 @@ def resplit(store: TableStore, new_start_keys, run_id: str) -> TableStore:
                             note="re-split to " + str(len(new_start_keys)) + " regions",
                             start_keys=list(moved.table.start_keys))])
     return moved
+
+
+def take_over(store: TableStore, cells: DataFrame) -> list[int]:
+    """Write cells kept elsewhere into the table's own files, each load in its own folder and under its own number.
+
+    Where the store was opened over those cells, its own files replace them.
+    """
+    loads = sorted(int(r[0]) for r in cells.select("load_seq").distinct().collect())
+    ids = store.write_loads(cells.select(*CELL_COLUMNS, "load_seq").withColumn("bucket", F.lit(0)), loads=loads)
+    imported = store.imported_cells is not None and store.view().imported
+    store.publish([
+        RunEvent(run_id=f"take over load {n}", job_name="take over", status="published", load_seq=n, publish=ids[n],
+                 replaces=imported and n == loads[0])
+        for n in loads
+    ])
+    return loads
+
+
+def retain_batches(store: TableStore, staged_cells: DataFrame) -> dict[str, str]:
+    """Write batches kept as a table of staged cells as retained staged folders; returns each batch's folder.
+
+    They keep their regions and file slots, and are not published.
+    """
+    root = made_here(store.spark, f"{store.root}/retained/{uuid.uuid4().hex[:12]}")
+    cells = staged_cells.withColumn("folder", F.md5("batch"))
+    folders = {r["batch"]: f"{root}/folder={r['folder']}" for r in cells.select("batch", "folder").distinct().collect()}
+    write_sorted_files(cells.drop("batch"), root, store.table.codecs, group="folder")
+    store.append_events([
+        RunEvent(run_id=f"retained {batch}", job_name="retain", status="retained", staged_path=path, note="retained batch")
+        for batch, path in sorted(folders.items())
+    ])
+    return folders
+
+
+def revert_load(store: TableStore, load_seq: int, reason: str = "") -> bool:
+    """Take one load out of the table, so that reads show again what it had replaced or hidden.
+
+    Other loads stay, later ones too, and the number is never given again.
+    The load's run is logged as reverted, so a backfill would run its hour anew.
+    Returns False, and changes nothing, if the load is reverted already.  A
+    load whose cells a later compaction has merged cannot be told apart any more.
+    """
+    view = store.view()
+    if load_seq in view.reverted:
+        return False
+    merged = store.events().where(F.col("replaces") & (F.col("load_seq") > load_seq) & (F.col("job_name") != "take over"))
+    if not merged.isEmpty():
+        raise ValueError(f"load {load_seq} was merged with others after it was published")
+    run = store.runs().where(F.col("load_seq") == load_seq).orderBy("run_id").first()
+    if run is None and store.stored_cells().where(F.col("load_seq") == load_seq).isEmpty():
+        raise ValueError(f"table {store.table.name} has no load {load_seq}")
+    known = {k: run[k] for k in ("run_id", "job_name", "as_of", "load_ts")} if run else {"run_id": f"load {load_seq}"}
+    store.publish([RunEvent(**known, status="reverted", load_seq=load_seq, reverts=load_seq, note=reason)])
+    return True
+
+
+def export_changes(store: TableStore, reader: str, as_of_ms: int, path: str) -> DataFrame:
+    """Write what changed for ``reader`` since its last export to ``path``, and note this one in the run log.
+
+    The first export holds every visible cell.  The earlier state is read from
+    the table's own log and files, so nothing is copied for it.  Keys erased in
+    between are in neither state: erase them from the reader's copy by the
+    same list.  An export that stops half-way is repeated by the next one.
+    """
+    run_id = f"export to {reader}"
+    last = store.events().where(F.col("run_id") == run_id).orderBy(F.desc("event_ms")).select("load_ts", "note").first()
+    here = store.events().agg(F.max("event_ms")).first()[0] or 0
+    new = store.snapshot(as_of_ms, up_to_event=here)
+    old = store.snapshot(last["load_ts"], up_to_event=int(last["note"])) if last else new.limit(0)
+    table_changes(old, new).write.parquet(path)
+    store.append_events([RunEvent(run_id=run_id, job_name="export", status="exported", load_ts=as_of_ms, note=str(here))])
+    return store.spark.read.parquet(path)

@@ -22,6 +22,11 @@ log.
 Cells are written sorted per file slot, with keys, qualifiers and values as
 UTF-8 bytes; the read path decodes them.
 
+An event can also take one load out of the table (``reverts``), or replace
+single files by rewritten ones (see ``widecell.plans.erasure``): ``rewrites``
+pairs each folder with the one that holds what is left of those files, which is
+visible whenever the first is.
+
 One writer at a time appends to a table's log (one job runner per table);
 readers may run at any time.
 """
@@ -35,10 +40,11 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from widecell.functions.columns import from_utf8
+from widecell.functions.storage import made_here
 from widecell.operators import layout, retention
 from widecell.operators.cells import CELL_COLUMNS
 from widecell.sinks.files import write_sorted_files
@@ -48,7 +54,7 @@ from widecell.functions.frames import rows_frame
 LOG_SCHEMA = (
     "run_id string, job_name string, as_of timestamp, load_ts bigint, status string, staged_path string, "
     "load_seq bigint, publish string, replaces boolean, records bigint, set_aside bigint, cells bigint, "
-    "event_ms bigint, note string, links string, start_keys array<string>"
+    "event_ms bigint, note string, links string, start_keys array<string>, reverts bigint, rewrites string, files string"
 )
 CELLS_SCHEMA = (
     "row_key binary, qualifier binary, ts bigint, value binary, load_seq bigint, "
@@ -62,6 +68,27 @@ def _bare(path: str) -> str:
     return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//)?", "", path).rstrip("/")
 
 
+def _with_rewrites(folders: list[str], rewrites: list[str]) -> list[str]:
+    """``folders`` and those that erasures wrote for some of their files; ``rewrites`` holds ``old|new`` in order."""
+    out, known = list(folders), {_bare(f) for f in folders}
+    for old, _, new in (pair.partition("|") for pair in rewrites):
+        if _bare(old) in known:
+            out.append(new)
+            known.add(_bare(new))
+    return out
+
+
+def _in_range(key: Column, start: str | None, stop: str | None, stored: bool = False) -> Column:
+    """Whether a key lies from ``start`` to before ``stop``; stored keys are UTF-8 bytes."""
+    bound = (lambda k: F.lit(k.encode("utf-8"))) if stored else F.lit
+    inside = F.lit(True)
+    if start is not None:
+        inside = inside & (key >= bound(start))
+    if stop is not None:
+        inside = inside & (key < bound(stop))
+    return inside
+
+
 @dataclass
 class RunEvent:
     run_id: str
@@ -79,6 +106,20 @@ class RunEvent:
     note: str | None = None
     links: str | None = None
     start_keys: list[str] | None = None
+    reverts: int | None = None
+    rewrites: str | None = None
+    files: str | None = None
+
+
+@dataclass
+class View:
+    """What a read finds: load folders, staged folders read in place, and what no longer counts."""
+
+    folders: list[str]
+    links: list[tuple[str, int]]
+    imported: bool
+    reverted: list[int]
+    replaced_files: list[str]  # folders that list files replaced by an erasure and not yet removed
 
 
 class TableStore:
@@ -121,8 +162,8 @@ class TableStore:
         df = self.read_if_present(self.log_dir, LOG_SCHEMA)
         return df if df is not None else rows_frame(self.spark, [], LOG_SCHEMA)
 
-    def append_events(self, events: list[RunEvent]) -> None:
-        """Append events in one small file; this is the step that publishes.
+    def append_events(self, events: list[RunEvent], one_by_one: bool = False) -> None:
+        """Append events in one small file, or each in its own; this is the step that publishes.
 
         Events are numbered by the clock, but always above every logged one:
         a large append reaches ahead of the clock, and what follows it must
@@ -137,7 +178,8 @@ class TableStore:
             d = dict(e.__dict__)
             d["event_ms"] = now + i
             rows.append(tuple(d.get(f) for f in LOG_FIELDS))
-        rows_frame(self.spark, rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_dir)
+        for part in [[row] for row in rows] if one_by_one else [rows]:
+            rows_frame(self.spark, part, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_dir)
 
     def runs(self) -> DataFrame:
         """Latest state of every run: the imported log overlaid by the store's events."""
@@ -182,34 +224,58 @@ class TableStore:
 
     # -- cells ----------------------------------------------------------------
 
-    def _visible_folders(self, up_to_load: int | None = None) -> tuple[list[str], list[tuple[str, int]], bool]:
-        """Publish folders and linked staged folders reads see, and whether imported cells are visible.
+    def view(self, up_to_load: int | None = None, up_to_event: int | None = None) -> View:
+        """What reads see of the table, now, right after an earlier load or up to a log event (its ``event_ms``).
 
         A read of an earlier load ends at the first replacement (compaction or
-        re-split) after it: the files from before still hold its cells.
+        re-split) after it: the files from before still hold its cells.  Loads
+        reverted after that load still count for it; erased keys never do.
         """
         ev = (
             self.events()
-            .filter(F.col("publish").isNotNull() | F.col("links").isNotNull())
-            .select("publish", "links", "load_seq", "replaces", "event_ms")
+            .filter("coalesce(publish, links, rewrites, cast(reverts as string)) is not null or status = 'files removed'")
+            .select("run_id", "status", "publish", "links", "load_seq", "replaces", "event_ms", "reverts", "rewrites", "files")
             .collect()
         )
         ev.sort(key=lambda r: r["event_ms"])
-        folders: list[str] = []
-        links: list[tuple[str, int]] = []
-        imported = True
-        for r in ev:
+        view = View([], [], True, [], [])
+        rewrites = [pair for r in ev for pair in (r["rewrites"] or "").split(";") if pair]
+        removed = {r["run_id"] for r in ev if r["status"] == "files removed"}
+        view.replaced_files = [r["files"] for r in ev if r["status"] == "erased" and r["run_id"] not in removed]
+        reached = [i for i, r in enumerate(ev) if up_to_load is not None and r["reverts"] is None and 0 < (r["load_seq"] or 0) <= up_to_load]
+        for i, r in enumerate(ev):
+            if up_to_event is not None and r["event_ms"] > up_to_event:
+                break
             if r["replaces"] and up_to_load is not None and (r["load_seq"] or 0) > up_to_load:
                 break
+            if r["reverts"] is not None and (up_to_load is None or i < max(reached, default=0)):
+                view.reverted.append(int(r["reverts"]))
             if r["replaces"]:
-                folders, links, imported = [], [], False
+                view.folders, view.links, view.imported = [], [], False
             if r["publish"]:
-                folders.append(r["publish"])
+                view.folders += _with_rewrites([r["publish"]], rewrites)
             if r["links"]:
-                links += [(p, int(r["load_seq"])) for p in r["links"].split(";")]
-        return folders, links, imported
+                view.links += [(p, int(r["load_seq"])) for p in _with_rewrites(r["links"].split(";"), rewrites)]
+        return view
 
-    def _linked_cells(self, links: list[tuple[str, int]]) -> DataFrame:
+    def _visible_folders(self, up_to_load: int | None = None) -> tuple[list[str], list[tuple[str, int]], bool]:
+        """Publish folders and linked staged folders reads see, and whether imported cells are visible."""
+        view = self.view(up_to_load)
+        return view.folders, view.links, view.imported
+
+    def batch_folders(self, staged_path: str) -> list[str]:
+        """The folders that hold a staged batch: its own, and those with what erasures left of its files."""
+        rewrites = self.events().where("rewrites != ''").orderBy("event_ms").select("rewrites").collect()
+        return _with_rewrites(staged_path.split(";"), [pair for r in rewrites for pair in r[0].split(";")])
+
+    def without_replaced_files(self, cells: DataFrame, replaced: list[str]) -> DataFrame:
+        """``cells`` of files that no erasure has replaced; the list is as short as a listing of those files."""
+        if not replaced:
+            return cells
+        files = self.spark.read.schema("file string").parquet(*replaced)
+        return cells.withColumn("file", F.col("_metadata.file_path")).join(F.broadcast(files), "file", "left_anti").drop("file")
+
+    def _linked_cells(self, links: list[tuple[str, int]], replaced: list[str], keys: tuple) -> DataFrame:
         """Cells of staged folders published in place, each with its load number.
 
         One scan reads every linked folder.  Linked folders can sit below
@@ -219,7 +285,7 @@ class TableStore:
         (bounded) link list.
         """
         mapping = rows_frame(self.spark, [(_bare(p), seq) for p, seq in links], "batch string, load_seq bigint")
-        df = self._linked_cells_raw([p for p, _ in links])
+        df = self.linked_rows([p for p, _ in links], replaced).filter(_in_range(F.col("row_key"), *keys, stored=True))
         return df.join(F.broadcast(mapping), "batch").select(
             from_utf8(F.col("row_key")).alias("row_key"),
             "family",
@@ -231,8 +297,8 @@ class TableStore:
             "bucket",
         )
 
-    def _linked_cells_raw(self, paths: list[str]) -> DataFrame:
-        """Rows of linked staged folders with their folder, family, region and bucket from each file's path."""
+    def linked_rows(self, paths: list[str], replaced: list[str] = ()) -> DataFrame:
+        """Stored rows of staged folders with their folder, family, region and bucket from each file's path."""
         file_path = F.col("_metadata.file_path")
         layout_match = "^(.*)/family=([^/]*)/region=([^/]*)/bucket=([^/]*)/[^/]*$"
 
@@ -244,10 +310,13 @@ class TableStore:
             # File paths are URIs over partition values that are themselves escaped.
             return unescape(unescape(F.regexp_extract(file_path, layout_match, i)))
 
-        return (
+        rows = (
             self.spark.read.schema("row_key binary, qualifier binary, ts bigint, value binary")
             .option("recursiveFileLookup", "true")
             .parquet(*paths)
+        )
+        return (
+            self.without_replaced_files(rows.select("*", "_metadata"), list(replaced))
             .select(
                 "*",
                 F.regexp_replace(unescape(F.regexp_extract(file_path, layout_match, 1)), "^[A-Za-z][A-Za-z0-9+.-]*:(//)?", "")
@@ -258,24 +327,32 @@ class TableStore:
             )
         )
 
-    def stored_cells(self, with_layout: bool = False, up_to_load: int | None = None) -> DataFrame:
+    def stored_cells(
+        self, with_layout: bool = False, up_to_load: int | None = None, start_key: str | None = None,
+        stop_key: str | None = None, up_to_event: int | None = None,
+    ) -> DataFrame:
         """Every stored cell with its ``load_seq`` (and its region and bucket with ``with_layout``).
 
         With ``up_to_load`` only cells of that load and earlier ones are read,
-        which is the table as it stood right after that load.
+        which is the table as it stood right after that load.  ``start_key``
+        (included) and ``stop_key`` (excluded) bound the row keys by UTF-8
+        bytes; files are sorted by key and both bounds reach the scan, which
+        skips what lies outside.
         """
-        folders, links, imported = self._visible_folders(up_to_load)
+        view, keys = self.view(up_to_load, up_to_event), (start_key, stop_key)
+        folders, links, imported = view.folders, view.links, view.imported
         cols = [*CELL_COLUMNS, "load_seq"] + (["region", "bucket"] if with_layout else [])
         frames = []
         if imported and self.imported_cells is not None:
             imp = self.imported_cells
             if with_layout:
                 imp = layout.assign_region(imp, self.table.start_keys).withColumn("bucket", F.lit(None).cast("int"))
-            frames.append(imp.select(*cols))
+            frames.append(imp.filter(_in_range(F.col("row_key"), *keys)).select(*cols))
         if folders:
             own = self.read_if_present(self.cells_dir, CELLS_SCHEMA)
             if own is not None:
-                own = own.filter(F.col("publish").isin(folders)).select(
+                own = own.filter(F.col("publish").isin(folders) & _in_range(F.col("row_key"), *keys, stored=True))
+                own = self.without_replaced_files(own, view.replaced_files).select(
                     from_utf8(F.col("row_key")).alias("row_key"),
                     "family",
                     from_utf8(F.col("qualifier")).alias("qualifier"),
@@ -287,7 +364,7 @@ class TableStore:
                 )
                 frames.append(own.select(*cols))
         if links:
-            frames.append(self._linked_cells(links).select(*cols))
+            frames.append(self._linked_cells(links, view.replaced_files, keys).select(*cols))
         if not frames:
             schema = "row_key string, family string, qualifier string, ts bigint, value string, load_seq bigint"
             if with_layout:
@@ -298,6 +375,8 @@ class TableStore:
             out = out.unionByName(f)
         if up_to_load is not None:
             out = out.filter(F.col("load_seq") <= F.lit(int(up_to_load)))
+        if view.reverted:
+            out = out.filter(~F.col("load_seq").isin(view.reverted))
         return out
 
     def file_report(self) -> DataFrame:
@@ -307,16 +386,18 @@ class TableStore:
         growing count of small files is the sign to compact.  Each file is
         counted once (its rows are summed per file first).
         """
-        folders, links, _ = self._visible_folders()
+        view = self.view()
+        folders, links = view.folders, view.links
         frames = []
         meta = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")]
         if folders:
             own = self.read_if_present(self.cells_dir, CELLS_SCHEMA)
             if own is not None:
-                frames.append(own.filter(F.col("publish").isin(folders)).select(
-                    F.col("publish").alias("folder"), "family", "region", *meta))
+                own = own.filter(F.col("publish").isin(folders)).select("*", "_metadata")
+                own = self.without_replaced_files(own, view.replaced_files)
+                frames.append(own.select(F.col("publish").alias("folder"), "family", "region", *meta))
         if links:
-            linked = self._linked_cells_raw([p for p, _ in links])
+            linked = self.linked_rows([p for p, _ in links], view.replaced_files)
             frames.append(linked.select(F.col("batch").alias("folder"), "family", "region", *meta))
         if not frames:
             return rows_frame(self.spark, [], "folder string, family string, region int, files bigint, "
@@ -329,9 +410,13 @@ class TableStore:
         return per_file.groupBy("folder", "family", "region").agg(
             F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows"), F.sum("size").alias("bytes"))
 
-    def snapshot(self, as_of_ms: int, keep_load_seq: bool = False, up_to_load: int | None = None) -> DataFrame:
-        """The table as a read at ``as_of_ms`` returns it, optionally as it stood after one load."""
-        return retention.read_snapshot(self.stored_cells(up_to_load=up_to_load), self.table, as_of_ms, keep_load_seq)
+    def snapshot(
+        self, as_of_ms: int, keep_load_seq: bool = False, up_to_load: int | None = None,
+        start_key: str | None = None, stop_key: str | None = None, up_to_event: int | None = None,
+    ) -> DataFrame:
+        """The table as a read at ``as_of_ms`` returns it, optionally as it stood after one load, or a range of keys."""
+        cells = self.stored_cells(False, up_to_load, start_key, stop_key, up_to_event)
+        return retention.read_snapshot(cells, self.table, as_of_ms, keep_load_seq)
 
     # -- writes ---------------------------------------------------------------
 
@@ -364,7 +449,9 @@ class TableStore:
             .withColumn("publish", folder)
             .withColumn("load_seq", F.col(load_col).cast("long"))
         )
-        write_sorted_files(routed, self.cells_dir, mode="append", group="publish", extra=("load_seq",))
+        for name in set(ids.values()):
+            made_here(self.spark, f"{self.cells_dir}/publish={name}")
+        write_sorted_files(routed, self.cells_dir, self.table.codecs, mode="append", group="publish", extra=("load_seq",))
         return ids
 
     def publish(self, events: list[RunEvent]) -> None:

@@ -302,3 +302,32 @@ SELECT p, d, count(*) AS files, min(lag_seconds) AS min_lag_seconds,
   count(*) FILTER (WHERE lag_seconds > 3600) AS later_than_an_hour
 FROM lags GROUP BY p, d
 """
+
+ERASED_ROWS_SQL = """
+WITH erased AS (
+  SELECT DISTINCT row_key FROM table_cells WHERE row_key = '1100000000000000007' OR md5(row_key) LIKE '0%'
+),
+stored AS (
+  SELECT 'table' AS store, load_seq::VARCHAR AS part, row_key FROM table_cells
+  UNION ALL
+  SELECT 'staged', batch, row_key FROM staged_cells
+)
+SELECT store, part, count(e.row_key) AS erased, count(*) - count(e.row_key) AS kept
+FROM stored s LEFT JOIN erased e ON s.row_key = e.row_key
+GROUP BY store, part
+"""
+
+VISIBLE_CELLS_WITHOUT_LOAD_44_SQL = _cols(_visible("SELECT * FROM table_cells WHERE load_seq <> 44", str(READ_MS)))
+
+CHANGES_SINCE_LOAD_40_SQL = f"""
+SELECT row_key, family, qualifier, ts,
+  CASE WHEN o.row_key IS NULL THEN 'added' WHEN n.row_key IS NULL THEN 'removed' ELSE 'replaced' END AS change,
+  o.value AS old_value, n.value AS new_value
+FROM ({_cols(_visible("SELECT * FROM table_cells WHERE load_seq <= 40", "1709769600000"))}) o
+FULL JOIN ({VISIBLE_CELLS_SQL}) n USING (row_key, family, qualifier, ts)
+WHERE o.value IS DISTINCT FROM n.value
+"""
+
+STORED_ROWS_SQL = f"""
+SELECT load_seq, family, {_region("row_key")} AS region, count(*) AS rows FROM table_cells GROUP BY ALL
+"""

@@ -8,8 +8,10 @@ qualifiers and values are written as UTF-8 bytes.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ def _conf(spark: SparkSession, key: str, value: str):
 def write_sorted_files(
     cells: DataFrame,
     path: str,
-    compression: str = "snappy",
+    compression: str | Mapping[str, str] = "snappy",
     mode: str = "errorifexists",
     group: str | None = None,
     extra: tuple[str, ...] = (),
@@ -48,11 +50,30 @@ def write_sorted_files(
     files, each a range of it; with ``whole_slots`` every slot is one file,
     written by one task, for jobs that fix their number of files.  The writer's
     own sort on partition columns is turned off for the write, since it would
-    discard the order within files.  With ``group`` the files of several
+    discard the order within files.  ``compression`` is one codec, or one for each
+    family (Snappy for families it lacks); a write has one codec, so families
+    are then written codec by codec from cells computed once.  With ``group`` the files of several
     batches are written at once, one top folder per group value.  ``extra``
     names further columns to store as they are.
     """
-    spark = cells.sparkSession
+    codecs = compression if isinstance(compression, Mapping) else {}
+    first, *others = sorted({*codecs.values()} or {compression}, key=lambda codec: codec != "snappy")
+    if not others:
+        _write(cells, path, first, mode, group, extra, whole_slots)
+        return path
+    cells = cells.persist(StorageLevel.DISK_ONLY)
+    try:
+        apart = [f for f, codec in codecs.items() if codec != first]
+        _write(cells.filter(~F.col("family").isin(apart)), path, first, mode, group, extra, whole_slots)
+        for other in others:
+            own = [f for f in apart if codecs[f] == other]
+            _write(cells.filter(F.col("family").isin(own)), path, other, "append", group, extra, whole_slots)
+    finally:
+        cells.unpersist()
+    return path
+
+
+def _write(cells: DataFrame, path: str, codec: str, mode: str, group: str | None, extra: tuple[str, ...], whole_slots: bool) -> None:
     parts = ([group] if group else []) + list(SLOT_COLUMNS)
     laid = (cluster_by_slot if whole_slots else cluster_by_range)(cells, group).select(
         *parts,
@@ -62,14 +83,8 @@ def write_sorted_files(
         utf8(F.col("value")).alias("value"),
         *extra,
     )
-    with _conf(spark, "spark.sql.optimizer.plannedWrite.enabled", "false"):
-        (
-            laid.write.mode(mode)
-            .option("compression", compression.lower() if compression.upper() != "NONE" else "none")
-            .partitionBy(*parts)
-            .parquet(path)
-        )
-    return path
+    with _conf(cells.sparkSession, "spark.sql.optimizer.plannedWrite.enabled", "false"):
+        laid.write.mode(mode).option("compression", codec.lower()).partitionBy(*parts).parquet(path)
 
 
 def read_sorted_files(spark: SparkSession, path: str, with_position: bool = False) -> DataFrame:

@@ -22,13 +22,16 @@ comment; text is UTF-8 and never normalised.
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from widecell.functions.frames import rows_frame
+from widecell.functions.storage import files_in
+
 log = logging.getLogger(__name__)
 
 # Characters the CSV reader treats as white space when it drops blank lines.
@@ -76,11 +79,7 @@ def records_from_lines(
     """
     schema = string_schema(columns)
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    filled = (
-        lines.select("path", "line_no", "line", *carry)
-        .withColumn("_text", text)
-        .filter(~F.col("_text").rlike(BLANK_LINE))
-    )
+    filled = lines.select("path", "line_no", text.alias("_text"), *carry).filter(~F.col("_text").rlike(BLANK_LINE))
     kept = filled.distinct()
     if header:
         # Copies cannot change a minimum, so the raw lines name each file's header.
@@ -112,16 +111,10 @@ def read_delimited_files(
     path = F.col("_metadata.file_path")
     if root is not None:
         prefix = root if root.endswith("/") else root + "/"
-        path = F.regexp_replace(path, "^.*?" + _regex_quote(prefix.split("://")[-1].lstrip("/")), "")
+        path = F.regexp_replace(path, "^.*?" + re.escape(prefix.split("://")[-1].lstrip("/")), "")
     return df.select(path.alias("path"), *[F.col("`" + c + "`") for c in columns])
 
 
-def _regex_quote(text: str) -> str:
-    import re
-
-    return re.escape(text)
-
-
 def folder_of(path: Column) -> Column:
     """The folder part of a relative file path, with its trailing ``/``."""
     return F.regexp_extract(path, "^(.*/)[^/]*$", 1)
@@ -152,6 +145,12 @@ class LineTable:
     def read_folder(self, folder: str, columns, delimiter, header=False, options=None, keep_line_no=False) -> DataFrame:
         return records_from_lines(self.folder_lines(folder), columns, delimiter, header, options, keep_line_no)
 
+    def read_folders(self, folders: Sequence[str], columns, delimiter, header=False, options=None) -> DataFrame:
+        """Records of the files directly in ``folders``, in one scan."""
+        wanted = rows_frame(self.lines.sparkSession, [(self.relative(f),) for f in dict.fromkeys(folders)], "folder string")
+        lines = self.lines.withColumn("folder", folder_of(F.col("path"))).join(F.broadcast(wanted), "folder", "left_semi")
+        return records_from_lines(lines, columns, delimiter, header, options)
+
     def read_files(self, files: DataFrame, columns, delimiter, header=False, options=None, keep_line_no=False) -> DataFrame:
         """Records of the files listed in ``files`` (a ``path`` column), each file once."""
         listed = files.select("path").distinct()
@@ -159,32 +158,46 @@ class LineTable:
         return records_from_lines(lines, columns, delimiter, header, options, keep_line_no)
 
 
+def _literal(path: str) -> str:
+    """A path in which no character stands for a pattern."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
 class FileTree:
-    """A landing area on a file system, read folder by folder."""
+    """A landing area on a file system.  Only the folders asked for are listed, never what lies below or beside them."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root if root.endswith("/") else root + "/"
 
+    def relative(self, folder: str) -> str:
+        """A resolved folder as a path below the landing root."""
+        return folder.removeprefix(self.root)
+
     def read_folder(self, folder: str, columns, delimiter, header=False, options=None, keep_line_no=False) -> DataFrame:
         if keep_line_no:
             raise ValueError("line numbers are only known for line tables")
-        path = folder if folder.startswith(self.root) else self.root + folder
-        try:
-            # Subfolders such as key=value/ are not partitions of this folder: read all, keep the folder's own files.
-            found = read_delimited_files(
-                self.spark, path, columns, delimiter, header, root=self.root,
-                options={**(options or {}), "recursiveFileLookup": "true"},
-            )
-            relative = path.removeprefix(self.root).strip("/")
-            return found.filter(folder_of(F.col("path")) == F.lit(f"{relative}/" if relative else ""))
-        except AnalysisException as e:
-            if "PATH_NOT_FOUND" not in str(e):
-                raise
-            # No folder means nothing landed for that hour: no records, as with a line table.
-            log.warning("source folder %s does not exist; it gives no records", path)
-            empty = self.spark.range(0).select(F.lit(None).cast("string").alias("path"))
-            return empty.select("path", *[F.lit(None).cast("string").alias(c) for c in columns])
+        return self.read_folders([folder], columns, delimiter, header, options)
+
+    def read_folders(self, folders: Sequence[str], columns, delimiter, header=False, options=None) -> DataFrame:
+        """Records of the files directly in ``folders``, in one scan; a folder that doesn't exist gives none."""
+        paths = []
+        for folder in dict.fromkeys(folders):
+            found = files_in(self.spark, self.root + self.relative(folder))
+            if not found:
+                log.warning("source folder %s has no files; it gives no records", folder)
+            paths += found
+        return self._read(paths, columns, delimiter, header, options)
+
+    def read_files(self, files: DataFrame, columns, delimiter, header=False, options=None) -> DataFrame:
+        """Records of the files listed in ``files`` (a ``path`` column below the root), each file once."""
+        listed = files.select("path").distinct().orderBy("path").collect()  # names only, as in a folder's listing
+        return self._read([self.root + r["path"] for r in listed], columns, delimiter, header, options)
+
+    def _read(self, paths: list[str], columns, delimiter, header, options) -> DataFrame:
+        if not paths:
+            return self.spark.range(0).select(*[F.lit(None).cast("string").alias(c) for c in ("path", *columns)])
+        return read_delimited_files(self.spark, [_literal(p) for p in paths], columns, delimiter, header, self.root, options)
 
 
 def feed_lines(lines: DataFrame, suffix: str) -> DataFrame:

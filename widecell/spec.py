@@ -139,6 +139,11 @@ class TableSpec:
                 return f
         raise KeyError(family)
 
+    @property
+    def codecs(self) -> dict[str, str]:
+        """Each family's compression codec, as Parquet names it."""
+        return {f.name: (f.compression or "NONE").lower() for f in self.families}
+
     def with_start_keys(self, start_keys) -> TableSpec:
         return TableSpec(self.name, self.families, tuple(start_keys))
 
