@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -186,3 +187,17 @@ def test_backfill_reads_real_folders(spark, tmp_path, landing):
     events = store.events().select("event_ms", "status", "load_seq").orderBy("event_ms").collect()
     assert [e["load_seq"] for e in events if e["status"] == "published"] == loads
     assert len(os.listdir(tmp_path / "table/log")) >= 4  # every hour is published by itself
+
+
+def test_a_broken_job_does_not_stop_the_others(spark, tmp_path, landing):
+    specs = {name: replace(_job(landing, f"{tmp_path}/{name}"), name=name) for name in ("a", "b", "c", "d")}
+    specs["c"] = replace(specs["c"], key_column="missing")
+    del specs["d"]
+    one, plain = (TableStore(spark, str(tmp_path / t), TABLE) for t in ("one", "plain"))
+    source = FileTree(spark, landing)
+    outcomes = jobs.run_all(spark, "dbca", specs.__getitem__, {"b": ["cf: bad_dest"]}, {"t": one}, source, AS_OF, NOW)
+    assert outcomes == {"a": "published", "b": "refused", "c": "failed", "d": "failed"}
+    jobs.run_job(spark, specs["a"], plain, source, AS_OF, NOW, "run")
+    assert cells(one.stored_cells()) == cells(plain.stored_cells())
+    notes = {r["job_name"]: r["note"] for r in one.runs().where("status in ('refused', 'failed')").collect()}
+    assert notes.keys() == {"b", "c", "d"} and notes["b"] == "cf: bad_dest" and "missing" in notes["c"]

@@ -123,6 +123,23 @@ def run_full_reload_job(spark: SparkSession, folder: str) -> DataFrame:
     return store.snapshot(Clock(DAY_CLOCK).epoch_ms)
 
 
+def run_all_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """Both tables after every configured job ran at 06:10, read at that clock."""
+    cat = Catalog(spark, folder)
+    work = new_work_dir(spark, "all-jobs")
+    stores = {
+        TABLE: _store(cat, f"{work}/{TABLE}"), "category_scores": _store(cat, f"{work}/category_scores", "category_scores", existing=False),
+    }
+    problems: dict[str, list[str]] = {}
+    for r in check_job_specs(spark, folder).collect():
+        if r["problems"] and "family_not_in_table" not in r["problems"]:  # families the table lacks are only dropped
+            problems.setdefault(r["job_name"], []).append(f"{r['family']}: {', '.join(r['problems'])}")
+    names = [r["job_name"] for r in cat.load_jobs.select("job_name").distinct().collect()]
+    jobs.run_all(spark, names, cat.job, problems, stores, cat.landing, HOUR_CLOCK, HOUR_LOAD_TS, path_root=f"{work}/fs")
+    read = [s.snapshot(Clock(HOUR_CLOCK).epoch_ms).select(F.lit(name).alias("table_name"), "*") for name, s in stores.items()]
+    return read[0].unionByName(read[1])
+
+
 # -- loads from other inputs ----------------------------------------------------------
 
 

@@ -23,6 +23,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections import OrderedDict
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -37,7 +38,7 @@ from widecell.operators.changes import table_changes
 from widecell.plans.store import RunEvent, TableStore
 from widecell.sinks.files import read_sorted_files, write_quarantine, write_sorted_files
 from widecell.sources.delimited import folder_of
-from widecell.spec import VALUE, Clock, FamilySpec, JobSpec, TableSpec, segments_json
+from widecell.spec import VALUE, Clock, FamilySpec, JobSpec, SpecError, TableSpec, segments_json
 from widecell.functions.frames import rows_frame
 
 log = logging.getLogger(__name__)
@@ -130,6 +131,45 @@ def run_job(
     )
 
 
+def run_all(
+    spark: SparkSession,
+    job_names: Iterable[str],
+    load_job: Callable[[str], JobSpec],
+    problems: Mapping[str, list[str]],
+    stores: Mapping[str, TableStore],
+    source,
+    as_of: str,
+    load_ts: int,
+    path_root: str = "",
+) -> dict[str, str]:
+    """Run many jobs at one clock, in order of their names, so that a broken one does not stop the others.
+
+    ``problems`` lists what a check of the definitions found: such jobs are
+    refused before any of their data is read.  A job that fails while it runs
+    publishes nothing.  Both are recorded in their table's run log with the
+    reason.  ``stores`` maps table names to tables.  Returns each job's outcome:
+    ``published``, ``refused`` or ``failed``.
+    """
+    outcomes = {}
+    for name in sorted(job_names, key=lambda n: n.encode("utf-8")):
+        run_id, store, found = str(uuid.uuid4()), None, "; ".join(problems.get(name, []))
+        try:
+            job = load_job(name)
+            store = stores[job.table_name]
+            if not found:
+                run_job(spark, job, store, source, as_of, load_ts, run_id, path_root)
+                outcomes[name] = "published"
+                continue
+            outcomes[name] = "refused"
+        except Exception as e:  # whatever breaks one job must not reach the others
+            outcomes[name], found = "refused" if found or isinstance(e, SpecError) else "failed", found or f"{type(e).__name__}: {e}"[:2000]
+        log.warning("job %s %s: %s", name, outcomes[name], found)
+        (store or next(iter(stores.values()))).append_events([
+            RunEvent(run_id=run_id, job_name=name, as_of=_ts(as_of), load_ts=load_ts, status=outcomes[name], note=found)
+        ])
+    return outcomes
+
+
 def _plan(spark: SparkSession, job: JobSpec, store: TableStore, as_of: str):
     """The job's families the table has, and its resolved source and staging folders."""
     table = store.table
