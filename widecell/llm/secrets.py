@@ -4,8 +4,8 @@ The patterns find secrets with a known form.  The random field tags the tokens
 of each line as outside, beginning or inside a secret from their shape, the
 words around them and whether the file holds assignments at all; it learns from
 what the patterns find and so also marks look-alikes that they miss.  What a
-word adds to the scores is worked out once for each word, and a line is decoded
-unless its scores prove that all of it is outside.
+word adds to the scores is worked out once for each word, and only tokens that
+their scores prove to be outside are left out of the decoding.
 """
 
 from __future__ import annotations
@@ -55,8 +55,11 @@ def file_feature(text: str) -> str:
 def word_features(word: str) -> list[str]:
     """The features that a token has by itself."""
     shape = word[:200]
-    for run, sign in _RUNS:
-        shape = run.sub(sign, shape)
+    if word.isascii() and word.isalpha() and word.islower():
+        shape = "a"
+    else:
+        for run, sign in _RUNS:
+            shape = run.sub(sign, shape)
     return ["bias", f"shape={shape[:8]}", f"length={min(len(word), 64).bit_length()}", f"mixed={min(9, len(shape))}"]
 
 
@@ -79,10 +82,9 @@ class WordScores(dict):
         self.table[0, 0] = 0
 
     def _scores(self, word: str) -> list:
-        near = word[:20].lower()
-        none = (0.0, 0.0, 0.0)
-        own = np.sum([self.weights.get(f, none) for f in word_features(word)], axis=0)
-        return [own, *(self.weights.get(f"{place}={near}", none) for place in ("before", "before2", "after"))]
+        near, get, none = word[:20].lower(), self.weights.get, (0.0, 0.0, 0.0)
+        own = tuple(map(sum, zip(*(get(f, none) for f in word_features(word)))))
+        return [own, get(f"before={near}", none), get(f"before2={near}", none), get(f"after={near}", none)]
 
     def __missing__(self, word: str) -> int:
         if len(word) > 200:  # what lies beyond counts for nothing
@@ -136,25 +138,47 @@ class SecretTagger:
         begin = scores[:, BEGIN] + follows[:, BEGIN].max() + max(0, follows[1:, OUTSIDE].max())
         return np.maximum(begin, scores[:, INSIDE] + follows[1:, INSIDE].max()) - scores[:, OUTSIDE]
 
+    def windows(self, scores: np.ndarray, breaks: np.ndarray) -> list[tuple[int, int]]:
+        """Runs of tokens that hold every secret; all tokens between them are outside.
+
+        A secret reaches beyond the tokens that can add something only while
+        what the others take away is less than what ending it there, or
+        starting it anew, could cost.
+        """
+        gains = self.most_gain(scores)
+        gains[breaks] = -np.inf
+        seeds = np.flatnonzero(gains > 0)
+        if not len(seeds):
+            return []
+        follows = np.array(self.follows)
+        slack = np.abs(scores[:, BEGIN] - scores[:, INSIDE]).max() + 2 * np.ptp(np.delete(follows.ravel(), INSIDE))
+
+        def edge(at: int, step: int) -> int:
+            room = slack
+            while 0 <= at + step < len(gains) and (room := max(room + gains[at + step], slack * (gains[at + step] > 0))) > 0:
+                at += step
+            return at
+
+        out: list[tuple[int, int]] = []
+        for seed in seeds.tolist():
+            if out and seed < out[-1][1]:
+                continue
+            first, last = edge(seed, -1), edge(seed, 1) + 1
+            if out and first <= out[-1][1]:
+                first = out.pop()[0]
+            out.append((first, last))
+        return out
+
     def tagged(self, text: str, words: WordScores) -> list[Span]:
         """Spans that the field tags as secret."""
         tokens = _TOKEN.findall(text)
         if not tokens:
             return []
         scores = words.of(tokens, file_feature(text))
-        gains = self.most_gain(scores) > 0
-        if not gains.any():
-            return []
-        breaks = np.array([w == "\n" for w in tokens])
-        line = np.cumsum(breaks)
-        lines, found = set(line[gains & ~breaks].tolist()), []
-        edges, places = np.flatnonzero(np.r_[True, line[1:] != line[:-1], True]), None
-        for first, last in zip(edges, edges[1:]):
-            if int(line[first]) not in lines:
-                continue
-            if places is None:
-                places = [m.span() for m in _TOKEN.finditer(text)]
-            first += int(breaks[first])
+        windows = self.windows(scores, np.array([w == "\n" for w in tokens]))
+        places = [m.span() for m in _TOKEN.finditer(text)] if windows else []
+        found: list[Span] = []
+        for first, last in windows:
             inside = False
             for (start, end), tag in zip(places[first:last], self.tags(scores[first:last].tolist())):
                 if tag == INSIDE and inside:
