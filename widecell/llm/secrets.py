@@ -74,25 +74,34 @@ def features(words: list[str], file: str) -> list[list[str]]:
 class WordScores(dict):
     """Row numbers of words in ``table``: their scores by themselves, and what they add to those of their neighbours."""
 
-    def __init__(self, weights: dict[str, tuple[float, float, float]], kept: int = 200_000):
+    def __init__(self, weights: dict[str, tuple[float, float, float]], kept: int = 500_000):
         super().__init__()
-        self.weights, self.kept, self.table = weights, kept, np.zeros((1024, 4, 3))
-        self[""] = 0
-        self.table[0] = self._scores("")
+        self.weights, self.kept, self.table, self.used = weights, kept, np.zeros((1024, 4, 3)), 0
+        self.beside = {f.partition("=")[2] for f in weights if f.startswith(("before", "after"))}
+        self.alike: dict[tuple, int] = {}  # rows that words share which add nothing to their neighbours
+        self[""] = self._row("")
         self.table[0, 0] = 0
 
-    def _scores(self, word: str) -> list:
+    def _row(self, word: str) -> int:
         near, get, none = word[:20].lower(), self.weights.get, (0.0, 0.0, 0.0)
         own = tuple(map(sum, zip(*(get(f, none) for f in word_features(word)))))
-        return [own, get(f"before={near}", none), get(f"before2={near}", none), get(f"after={near}", none)]
+        if self.used == len(self.table):
+            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
+        self.table[self.used] = [own, get(f"before={near}", none), get(f"before2={near}", none), get(f"after={near}", none)]
+        self.used += 1
+        return self.used - 1
 
     def __missing__(self, word: str) -> int:
         if len(word) > 200:  # what lies beyond counts for nothing
             return self[word[:200]]
-        row = self[word] = len(self)
-        if row == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        self.table[row] = self._scores(word)
+        if word[:20].lower() in self.beside:
+            row = self._row(word)
+        else:
+            kind = tuple(word_features(word))
+            row = self.alike.get(kind)
+            if row is None:
+                row = self.alike[kind] = self._row(word)
+        self[word] = row
         return row
 
     def of(self, words: list[str], file: str) -> np.ndarray:
@@ -230,7 +239,7 @@ def _training_rows(text: str, most: int, length: int = 20) -> list[dict]:
     return [{"features": features([text[a:b] for a, b in stretch], file), "tags": tags} for stretch, tags in matched + others]
 
 
-def fit_tagger(docs: DataFrame, samples: int = 1000, most: int = 4, pool: int = 50_000, steps: int = 150) -> SecretTagger:
+def fit_tagger(docs: DataFrame, samples: int = 1000, most: int = 4, pool: int = 20_000, steps: int = 150) -> SecretTagger:
     """Learn a tagger from ``docs`` (``text``), labelled by the patterns.
 
     Training uses a bounded sample of labelled rows, chosen by a hash: of
