@@ -79,7 +79,7 @@ class WordScores(dict):
         self.weights, self.kept, self.table, self.used = weights, kept, np.zeros((1024, 4, 3)), 0
         self.beside = {f.partition("=")[2] for f in weights if f.startswith(("before", "after"))}
         self.alike: dict[tuple, int] = {}  # rows that words share which add nothing to their neighbours
-        self[""] = self._row("")
+        self[""] = self["\n"] = self._row("")
         self.table[0, 0] = 0
 
     def _row(self, word: str) -> int:
@@ -109,7 +109,7 @@ class WordScores(dict):
         if len(self) > self.kept:
             self.clear()
             self.__init__(self.weights, self.kept)
-        rows = np.fromiter((self["" if w == "\n" else w] for w in words), np.int64, len(words))
+        rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         own, before, before2, after = self.table[np.r_[0, 0, rows, 0]].transpose(1, 0, 2)
         second = before2[:-3]
         second[1:][rows[:-1] == 0] = self.table[0, 2]  # no word before the first of a line, nor before that
@@ -184,7 +184,7 @@ class SecretTagger:
         if not tokens:
             return []
         scores = words.of(tokens, file_feature(text))
-        windows = self.windows(scores, np.array([w == "\n" for w in tokens]))
+        windows = self.windows(scores, np.fromiter(map("\n".__eq__, tokens), bool, len(tokens)))
         places = [m.span() for m in _TOKEN.finditer(text)] if windows else []
         found: list[Span] = []
         for first, last in windows:
