@@ -14,8 +14,8 @@ from widecell.plans.store import TableStore
 from widecell.sources.delimited import FileTree
 from widecell.spec import FamilyRules, FamilySpec, JobSpec, Part, PathSegment, TableSpec
 
-# Records made up for the test: a valid one, one with an empty key, one with
-# no value, a repeated one and one with white space around the key.
+# A documented example record, then records made up for the test: one with an
+# empty key, one with no value, a repeated one and one with white space around the key.
 HOUR_LINES = [
     "1000000005624220581\t100\t5\t0.6",
     "\t101\t3\t0.7",
