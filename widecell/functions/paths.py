@@ -41,6 +41,24 @@ def epoch_ms_of_ntz(clock: Column) -> Column:
     return F.timestamp_diff("MILLISECOND", F.to_timestamp_ntz(F.lit(EPOCH_NTZ)), clock)
 
 
+def folder_parts(path: Column) -> list[Column]:
+    """The ``d``, ``h`` and ``p`` values of a landed file's folder, empty where it has none."""
+    folder = F.regexp_extract(path, "^(.*)/[^/]*$", 1)
+    return [F.regexp_extract(folder, f"(?:^|/){key}=([^/]*)", 1).alias(key) for key in ("d", "h", "p")]
+
+
+def landing_lag_seconds(path: Column, landed_at: Column) -> Column:
+    """Whole seconds from the end of the hour that a file's folder names to its landing.
+
+    A folder ``d=D/h=H`` covers the hour that starts at D H:00 UTC.  Null for
+    a folder that names no hour.
+    """
+    day, hour, _ = folder_parts(path)
+    hour_end = F.timestamp_add("HOUR", hour.try_cast("int") + 1, day.try_cast("date").cast("timestamp_ntz"))
+    late = F.unix_micros(landed_at) - epoch_ms_of_ntz(hour_end) * F.lit(1000)
+    return F.floor(late / F.lit(1_000_000)).cast("long")
+
+
 def _parse_flags(seg: Column) -> Column:
     """Add the parsed pieces of a segment's value; each piece is computed once."""
     norm = F.regexp_replace(F.trim(seg["value"]), " +", " ")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widecell.functions.paths import epoch_ms_of_ntz, ntz_from_instant, resolve_path, resolve_path_column, utc_ntz
+from widecell.functions.paths import folder_parts, landing_lag_seconds, ntz_from_instant, resolve_path, resolve_path_column, utc_ntz
 from widecell.plans.catalog import Catalog
 from widecell.sinks.files import write_quarantine
 from widecell.session import new_work_dir
@@ -91,15 +91,6 @@ def validate_source_records(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(bad.schema).parquet(target).select(*RECORD_COLUMNS, "reason")
 
 
-def _folder_parts(path_col):
-    folder = F.regexp_extract(path_col, "^(.*)/[^/]*$", 1)
-    return [
-        F.regexp_extract(folder, "(?:^|/)d=([^/]*)", 1).alias("d"),
-        F.regexp_extract(folder, "(?:^|/)h=([^/]*)", 1).alias("h"),
-        F.regexp_extract(folder, "(?:^|/)p=([^/]*)", 1).alias("p"),
-    ]
-
-
 def partition_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing folder: files, empty files, distinct lines and landing times."""
     cat = Catalog(spark, folder)
@@ -110,7 +101,7 @@ def partition_inventory(spark: SparkSession, folder: str) -> DataFrame:
     )
     files = cat.source_files.join(lines, "path", "left")
     return (
-        files.select(*_folder_parts(F.col("path")), "landed_at", "lines")
+        files.select(*folder_parts(F.col("path")), "landed_at", "lines")
         .groupBy("d", "h", "p")
         .agg(
             F.count(F.lit(1)).alias("files"),
@@ -131,7 +122,7 @@ def approx_distinct_row_keys(spark: SparkSession, folder: str, rsd: float = 0.02
     """
     records = scan_gzip(spark, folder)
     return (
-        records.select(*_folder_parts(F.col("path"))[:2], "uid")
+        records.select(*folder_parts(F.col("path"))[:2], "uid")
         .groupBy("d", "h")
         .agg(
             F.count(F.lit(1)).alias("records"),
@@ -190,7 +181,7 @@ def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
     records = read_by_extension(cat.score_lines, job.columns)
     marked = records.withColumn("reason", set_aside_reason())
     return (
-        marked.select(*_folder_parts(F.col("path")), "reason")
+        marked.select(*folder_parts(F.col("path")), "reason")
         .groupBy("d", "h", "p")
         .agg(
             F.count(F.lit(1)).alias("records"),
@@ -210,13 +201,8 @@ def landing_lag_report(spark: SparkSession, folder: str) -> DataFrame:
     of lags says how long after the hour a run must wait to see its files.
     """
     cat = Catalog(spark, folder)
-    parts = _folder_parts(F.col("path"))
-    files = cat.source_files.select(*parts, "landed_at")
-    hour_end = F.timestamp_add(
-        "HOUR", F.col("h").cast("int") + 1, F.to_timestamp_ntz(F.concat(F.col("d"), F.lit(" 00:00:00")))
-    )
-    lag = F.floor((F.unix_micros("landed_at") - epoch_ms_of_ntz(hour_end) * F.lit(1000)) / F.lit(1_000_000))
-    with_lag = files.withColumn("lag_seconds", lag.cast("long"))
+    lag = landing_lag_seconds(F.col("path"), F.col("landed_at"))
+    with_lag = cat.source_files.select(*folder_parts(F.col("path")), lag.alias("lag_seconds"))
     return with_lag.groupBy("p", "d").agg(
         F.count(F.lit(1)).alias("files"),
         F.min("lag_seconds").alias("min_lag_seconds"),

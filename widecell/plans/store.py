@@ -54,7 +54,8 @@ from widecell.functions.frames import rows_frame
 LOG_SCHEMA = (
     "run_id string, job_name string, as_of timestamp, load_ts bigint, status string, staged_path string, "
     "load_seq bigint, publish string, replaces boolean, records bigint, set_aside bigint, cells bigint, "
-    "event_ms bigint, note string, links string, start_keys array<string>, reverts bigint, rewrites string, files string"
+    "event_ms bigint, note string, links string, start_keys array<string>, reverts bigint, rewrites string, files string, "
+    "progress string"
 )
 CELLS_SCHEMA = (
     "row_key binary, qualifier binary, ts bigint, value binary, load_seq bigint, "
@@ -109,6 +110,7 @@ class RunEvent:
     reverts: int | None = None
     rewrites: str | None = None
     files: str | None = None
+    progress: str | None = None
 
 
 @dataclass
