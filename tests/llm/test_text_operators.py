@@ -270,6 +270,19 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert got == want and manifest.count() > 1
 
 
+def test_archive_shards_are_cut_by_bytes(spark):
+    sizes = [30_000, 30_000, 0, 0, 10, 30_000, *[200] * 40, 9_000, 5]
+    pages = spark.createDataFrame([(3 * i, "x" * n or None) for i, n in enumerate(sizes)], "page_id long, html string")
+    want, total, shard = [], 0, None
+    for i, n in enumerate(sizes):
+        if total // 10_000 != shard:
+            shard = total // 10_000
+            want.append(3 * i)
+        total += n + web_archive.HEADER_BYTES
+    assert web_archive.shard_starts(pages.repartition(5), 10_000) == want
+    assert web_archive.shard_starts(pages.limit(0), 10_000) == []
+
+
 def test_empty_tables_give_no_rows(spark):
     none = spark.createDataFrame([], DOCS)
     bench = spark.createDataFrame([], "item_id long, text string")

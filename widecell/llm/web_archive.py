@@ -1,7 +1,7 @@
 """Writing pages as WARC archives in deterministic shards, and reading them back.
 
-Pages are ranked by ``page_id`` and cut into shards of equal numbers, each known
-by its first ``page_id``, so a page finds its shard without a join and its
+Pages are sorted by ``page_id`` and cut into shards by the running total of their
+bytes.  A shard is known by its first ``page_id``, so a page finds its shard without a join and its
 text is shuffled once.  A shard is one task, which streams its records in order
 into gzip files and begins a new file once one has reached its size.  A file is written under a temporary
 name and then moved to its final one; a manifest written last lists all of
@@ -19,16 +19,17 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from widecell.llm.common import stored
-from widecell.operators.layout import number_within
 
 #: Payloads smaller than this are always written in full.
 LEAST_REVISIT_BYTES = 100
 #: Every task gets the first id of each shard; beyond this many, shards grow instead.
 MOST_SHARDS = 50_000
+#: About what a record's headers take; they count, so that many empty pages don't make one large shard.
+HEADER_BYTES = 600
 
 _MANIFEST = "file string, records long, bytes long"
 _RECORD = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
@@ -77,6 +78,28 @@ def _revisits(pages: DataFrame) -> DataFrame:
     return large.join(shared, "digest").where("page_id > refers_to").groupBy("page_id").agg(F.min("refers_to").alias("refers_to"))
 
 
+def shard_starts(pages: DataFrame, shard_bytes: int) -> list[int]:
+    """The first ``page_id`` of each shard, ascending.
+
+    A shard ends with the page that takes it to ``shard_bytes`` or beyond.
+    Totals run inside range partitions, and one row for each partition carries them on.
+    """
+    size = F.sum(F.coalesce(F.octet_length("html"), F.lit(0)).cast("long") + HEADER_BYTES)
+    sizes = pages.groupBy("page_id").agg(size.alias("size")).orderBy("page_id").withColumn("part", F.spark_partition_id())
+    sizes = stored(sizes, "page-sizes")
+    parts = sizes.groupBy("part").agg(F.sum("size").alias("before"))
+    shard_bytes = max(shard_bytes, -(-(parts.agg(F.sum("before")).first()[0] or 0) // MOST_SHARDS))
+
+    def earlier(column: str, order: Window) -> Column:
+        return F.coalesce(F.sum(column).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    parts = parts.withColumn("before", earlier("before", Window.orderBy("part")))
+    begin = F.col("before") + earlier("size", Window.partitionBy("part").orderBy("page_id"))
+    begins = sizes.join(parts, "part").select("page_id", begin.alias("begin"))
+    firsts = begins.groupBy(F.expr(f"begin div {shard_bytes}")).agg(F.min("page_id").alias("page_id"))
+    return sorted(r["page_id"] for r in firsts.collect())
+
+
 def shard_of(page_id: Column, firsts: list[int]) -> Column:
     """The number of the last of the ascending ``firsts`` at or below ``page_id``, by binary search."""
     starts = F.lit(firsts)
@@ -103,11 +126,7 @@ def write_archive(
     path or as a URI that Arrow opens.
     """
     pages = pages.where(F.col("page_id").isNotNull()).select(F.col("page_id").cast("long"), "url", "html")
-    total, size = pages.agg(F.count(F.lit(1)), F.sum(F.octet_length("html"))).first()
-    shards = min(MOST_SHARDS, max(1, -(-(size or 0) // shard_bytes)))
-    each = max(1, -(-total // shards))
-    ranked = number_within(pages.select("page_id").distinct(), [], ["page_id"])
-    firsts = [r["page_id"] for r in ranked.where(F.col("index") % each == 0).select("page_id").orderBy("page_id").collect()]
+    firsts = shard_starts(pages, shard_bytes) or [0]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
@@ -152,9 +171,9 @@ def write_archive(
 
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
-    rows = pages.unionByName(_revisits(pages), allowMissingColumns=True).withColumn("shard", shard_of(F.col("page_id"), firsts or [0]))
+    rows = pages.unionByName(_revisits(pages), allowMissingColumns=True).withColumn("shard", shard_of(F.col("page_id"), firsts))
     order = "shard", "page_id", F.col("refers_to").asc_nulls_last(), "url", "html"
-    ordered = rows.repartitionById(shards, "shard").sortWithinPartitions(*order)
+    ordered = rows.repartitionById(len(firsts), "shard").sortWithinPartitions(*order)
     ordered.mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
 
