@@ -246,7 +246,7 @@ def test_vector_search_is_exact(spark):
     rows = [(i, (rng.normal(size=12) * (50 if i % 9 == 0 else 1)).tolist()) for i in range(300)]
     rows += [(i, rows[5][1]) for i in range(300, 420)] + [(900, None), (901, [float("nan")] * 12), (902, [None] * 12)]
     vectors = vector_search.quantised(spark.createDataFrame(rows, "vec_id long, v array<double>"), "vec_id", "v", 256)
-    got = vector_search.top_inner_products(vectors, vectors.where("id % 20 = 0"), 5, block=100, query_block=8).collect()
+    got = vector_search.top_inner_products(vectors, vectors.where("id % 20 = 0"), 5, block=1200).collect()
     ids, x = np.arange(420), np.array([np.floor(256 * np.array(v)) for _, v in rows[:420]]).astype(np.int64)
     want = set()
     for q in range(0, 420, 20):

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from widecell.llm.common import stored
+from widecell.llm.common import answered_by_block, matrix, stored
 
 #: Centroids of each half, so a block has up to this many squared cells.
 CENTROIDS = 8
@@ -150,16 +150,9 @@ def best_in_windows(vectors: DataFrame, queries: DataFrame, k: int, same_label:
     shared = ["block", F.size("x").alias("d"), "asked", "id", "label", "x", "windows"]
     held = vectors.withColumns({"block": block, "asked": F.lit(False), "windows": F.lit(None).cast("array<struct<low:long,high:long>>")})
     asked = queries.withColumns({"block": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))), "asked": F.lit(True)})
-    dealt = held.select(shared).unionByName(asked.select(shared)).repartition(blocks, "block")
+    dealt = held.select(shared).unionByName(asked.select(shared))
 
-    def matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-        x = rows.column("x")
-        return (x.combine_chunks() if isinstance(x, pa.ChunkedArray) else x).flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
-
-    def index(parts: list[pa.RecordBatch], d: int) -> MultiIndex | None:
-        if not parts:
-            return None
-        rows = pa.Table.from_batches(parts)
+    def index(rows: pa.Table, d: int) -> MultiIndex:
         ids, first = np.unique(rows["id"].to_numpy(), return_index=True)
         return MultiIndex(ids, rows["label"].to_numpy()[first], matrix(rows)[first], codebooks.get(d))
 
@@ -171,28 +164,9 @@ def best_in_windows(vectors: DataFrame, queries: DataFrame, k: int, same_label:
             out.append((np.full(len(ids), query_id), window, ids, scores))
         return pa.RecordBatch.from_pydict(dict(zip(("query_id", "window", "id", "score"), map(np.concatenate, zip(*out)))))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, parts, cells = None, [], None
-        for batch in batches:
-            keys = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(int) for c in ("block", "d", "asked")], axis=1)
-            edges = [0, *np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1, len(keys)]
-            for start, end in zip(edges, edges[1:]):
-                if start == end:
-                    continue
-                *here, is_query = keys[start].tolist()
-                if here != current:
-                    current, parts, cells = here, [], None
-                rows = batch.slice(start, end - start)
-                if not is_query:
-                    parts.append(rows)
-                    continue
-                if parts:
-                    cells, parts = index(parts, here[1]), []
-                if cells is not None:
-                    yield answers(rows, cells)
-
-    found = dealt.sortWithinPartitions("block", "d", "asked", "id", "label", "x").mapInArrow(
-        search, "query_id long, window long, id long, score long"
+    ordered = dealt.repartitionById(blocks, "block").sortWithinPartitions("block", "d", "asked", "id", "label", "x")
+    found = ordered.mapInArrow(
+        lambda batches: answered_by_block(batches, index, answers), "query_id long, window long, id long, score long"
     )
     order = Window.partitionBy("query_id", "window").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

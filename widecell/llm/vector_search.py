@@ -9,15 +9,17 @@ downwards; those that the kept bits can't tell apart are scored exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from widecell.llm.common import answered_by_block, matrix
+
 #: Leading bits of each attribute that the bitmaps keep; further ones count in the exact step.
 SLICES = 8
+#: Vector components in a block: a table gives about ``BLOCKS`` blocks between these bounds (2 and 32 MB).
+BLOCKS, LEAST_BLOCK, MOST_BLOCK = 512, 1 << 18, 1 << 22
 _ALL = np.uint64(0xFFFF_FFFF_FFFF_FFFF)
 
 
@@ -110,9 +112,7 @@ def _at_least(total: list[np.ndarray], bound: int) -> np.ndarray:
     return above | equal
 
 
-def top_inner_products(
-    vectors: DataFrame, queries: DataFrame, k: int, block: int = 8192, query_block: int = 1024
-) -> DataFrame:
+def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int, block: int | None = None) -> DataFrame:
     """Each query's ``k`` vectors of highest inner product, itself left out.
 
     Both inputs have ``id`` (long, unique) and ``x`` (longs).  Returns
@@ -120,32 +120,30 @@ def top_inner_products(
     fewer other vectors returns all.  Vectors of another length than the
     query's score nothing.
 
-    Every query meets every vector, in blocks: a task holds one block of each,
-    whatever the table's size, and passes on ``k`` rows for each query.
+    Every query meets every vector.  Each vector moves once, to its block, which is
+    indexed once; queries are copied once for each block and stream past it.
+    ``block`` is the number of vector components in a block; by default it
+    grows with the table between two bounds, so that there are fewer copies.
     """
-    n, m = max(1, -(-vectors.count() // block)), max(1, -(-queries.count() // query_block))
-
-    def dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        """Rows in their own block, once for each block of the other side."""
-        each = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
-        return rows.select(
-            "id", "x", F.size("x").alias("d"), F.pmod(F.xxhash64("id"), F.lit(own_blocks)).cast("int").alias(own), each.alias(other)
-        )
+    total = vectors.agg(F.sum(F.size("x"))).first()[0] or 0
+    blocks = max(1, -(-total // (block or min(max(total // BLOCKS, LEAST_BLOCK), MOST_BLOCK))))
+    shared = ["block", F.size("x").alias("d"), "asked", "id", "x"]
+    held = vectors.withColumns({"block": F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"), "asked": F.lit(False)})
+    asked = queries.withColumns({"block": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))), "asked": F.lit(True)})
+    dealt = held.select(shared).unionByName(asked.select(shared)).repartitionById(blocks, "block")
 
-    def matrix(rows: pa.Table) -> np.ndarray:
-        return rows["x"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    def index(rows: pa.Table, d: int) -> SlicedBlock:
+        return SlicedBlock(rows["id"].to_numpy(), matrix(rows))
 
-    def search(rows: pa.Table, asked: pa.Table) -> pa.Table:
+    def answers(asked: pa.RecordBatch, held: SlicedBlock) -> pa.RecordBatch:
         out = [(np.empty(0, np.int64),) * 3]
-        if len(rows) and len(asked):
-            index = SlicedBlock(rows["id"].to_numpy(), matrix(rows))
-            for query_id, query in zip(asked["id"].to_numpy(), matrix(asked)):
-                ids, scores = index.top(query_id, query, k)
-                out.append((np.full(len(ids), query_id), ids, scores))
-        return pa.table(dict(zip(("query_id", "id", "score"), map(np.concatenate, zip(*out)))))
-
-    pairs = ["b", "q", "d"]
-    left, right = dealt(vectors, "b", n, "q", m), dealt(queries, "q", m, "b", n)
-    found = left.groupBy(pairs).cogroup(right.groupBy(pairs)).applyInArrow(search, "query_id long, id long, score long")
+        for query_id, query in zip(asked.column("id").to_pylist(), matrix(asked)):
+            ids, scores = held.top(query_id, query, k)
+            out.append((np.full(len(ids), query_id), ids, scores))
+        return pa.RecordBatch.from_pydict(dict(zip(("query_id", "id", "score"), map(np.concatenate, zip(*out)))))
+
+    found = dealt.sortWithinPartitions("block", "d", "asked").mapInArrow(
+        lambda batches: answered_by_block(batches, index, answers), "query_id long, id long, score long"
+    )
     best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", best).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
