@@ -15,19 +15,31 @@ from widecell.llm.common import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the severity model, learned from the labelled ones, finds not toxic."""
+    """Documents that the severity model, learned from the labelled ones, finds not toxic.
+
+    A document without text or without an id is judged like any other.
+    Columns keep their values, whatever their names.
+    """
     model = toxicity.fit_severity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return toxicity.predict_severity(docs, model).where(~F.col("toxic")).select(docs.columns)
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
+    judged = toxicity.predict_severity(docs.select("text", others.alias("others")), model).where(~F.col("toxic"))
+    return judged.select(*(F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id."""
-    first = shingle_join.near_duplicates(docs).where(F.col("doc_id") == F.col("component_id"))
-    return docs.join(first.select("doc_id"), "doc_id", "left_semi")
+    """Of each group of near duplicates, the document with the smallest id.
+
+    Rows repeated under one id are one document, and one of them stays.  Rows
+    without an id can't be told apart, so all of them stay.
+    """
+    known = docs.where(F.col("doc_id").isNotNull())
+    first = shingle_join.near_duplicates(known).where(F.col("doc_id") == F.col("component_id"))
+    kept = known.join(first.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(docs.where(F.col("doc_id").isNull())).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents of which benchmark items cover less than a twentieth."""
+    """Documents of which benchmark items cover less than a twentieth; those without an id stay."""
     found = decontamination.find_benchmark_text(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
     return docs.join(found.where(decontamination.contaminated()).select("doc_id"), "doc_id", "left_anti")
 
