@@ -19,7 +19,7 @@ from widecell.session import builder
 
 TABLES = (
     "score_lines", "source_files", "load_jobs", "job_families", "table_families", "region_bounds",
-    "table_cells", "wide_rows", "staged_cells", "load_runs",
+    "table_cells", "wide_rows", "staged_cells", "load_runs", "events",
 )
 
 

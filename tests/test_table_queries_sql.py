@@ -36,6 +36,7 @@ CASES = [
     (job_queries.compact_table, sql.COMPACTED_CELLS_SQL, ()),
     (job_queries.resplit_table, sql.RESPLIT_CELLS_SQL, ()),
     (job_queries.load_wide_rows, sql.AFTER_WIDE_ROW_LOAD_SQL, ()),
+    (job_queries.load_event_table, sql.AFTER_EVENT_LOAD_SQL, ()),
     (job_queries.restart_interrupted_loads, sql.AFTER_RESTART_SQL, ()),
     (job_queries.load_staged_batch, sql.EARLIEST_BATCH_AT_CURRENT_REGIONS_SQL, ()),
     (job_queries.rebuild_table_from_batches, sql.REBUILT_FROM_BATCHES_SQL, ()),

@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from widecell.functions.columns import cell_value, composite_qualifier, row_key, utf8
 from widecell.spec import FamilySpec, JobSpec
@@ -78,6 +79,25 @@ def flatten_wide_rows(wide: DataFrame) -> DataFrame:
     return per_family.select("row_key", "family", F.inline("cells")).select(*CELL_COLUMNS)
 
 
+def event_cells(events: DataFrame, family: str) -> DataFrame:
+    """One cell per event: a user's events of a type are the versions of one qualifier.
+
+    ``events`` has ``user_id``, ``event_type``, ``ts`` and ``props``.  The event's
+    own time is the cell's, in UTC whatever the session's zone; times without a
+    zone count as UTC.  A missing type is named ``null``; other nulls stay null.
+    """
+    at = F.col("ts")
+    if isinstance(events.schema["ts"].dataType, TimestampNTZType):
+        at = F.concat(at.cast("string"), F.lit("Z")).cast("timestamp")
+    return events.select(
+        F.col("user_id").cast("string").alias("row_key"),
+        F.lit(family).alias("family"),
+        F.concat(F.lit("event-"), F.coalesce("event_type", F.lit("null"))).alias("qualifier"),
+        F.unix_millis(at).alias("ts"),
+        F.col("props").alias("value"),
+    )
+
+
 def group_wide_rows(cells: DataFrame, order: str = "asc") -> DataFrame:
     """One nested row per row key, every cell kept, grouped by family.
 

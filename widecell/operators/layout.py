@@ -207,7 +207,7 @@ def plan_region_splits(cells: DataFrame, start_keys: Sequence[str], limit: int)
         routed = counts.withColumn("region", region_of(F.col("row_key"), keys))
         stats = routed.groupBy("region").agg(F.sum("n").alias("load"), F.count(F.lit(1)).alias("nkeys"))
         over = stats.filter((F.col("load") > limit) & (F.col("nkeys") >= 2)).select("region", "load")
-        ranked = _running_key_counts(routed.join(F.broadcast(over), "region"))
+        ranked = _running_key_counts(routed.join(over, "region"))
         firsts = (
             ranked.filter((F.col("rank") > 1) & (F.col("before") * 2 >= F.col("load")))
             .groupBy("region")

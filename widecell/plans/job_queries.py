@@ -152,6 +152,15 @@ def load_wide_rows(spark: SparkSession, folder: str) -> DataFrame:
     return store.snapshot(Clock(DAY_CLOCK).epoch_ms)
 
 
+def load_event_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The table after loading typed events at their own times, each user's latest kept by type."""
+    cat = Catalog(spark, folder)
+    store = _store(cat, new_work_dir(spark, "events"))
+    cells = cell_ops.event_cells(cat.events, "meta")
+    jobs.load_cells(store, cells, "events", _run_id("events", DAY_CLOCK), DAY_CLOCK)
+    return store.snapshot(Clock(DAY_CLOCK).epoch_ms)
+
+
 def load_staged_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The earliest unpublished staged batch, split at the current start keys and loaded."""
     cat = Catalog(spark, folder)
@@ -343,7 +352,7 @@ def erase_users(spark: SparkSession, folder: str) -> DataFrame:
     )
     counts = erase_keys(store, listed, _run_id("erase", DAY_CLOCK))
     names = rows_frame(spark, [(path, name) for name, path in batches.items()], "batch string, name string")
-    return counts.join(F.broadcast(names), "batch", "left").select(
+    return counts.join(names, "batch", "left").select(
         F.when(F.col("batch").isNull(), "table").otherwise("staged").alias("store"),
         F.coalesce(F.col("load_seq").cast("string"), "name").alias("part"), "erased", "kept",
     )

@@ -356,15 +356,24 @@ def publish_cells(store: TableStore, cells: DataFrame, events: list[RunEvent], r
 def load_wide_rows(
     store: TableStore, wide: DataFrame, run_id: str, as_of: str, files_per_region: int = 1, staging: str | None = None
 ) -> RunResult:
-    """Load caller-built wide rows with their own timestamps.
+    """Load caller-built wide rows with their own timestamps; each region gets one file by default."""
+    cells = cell_ops.flatten_wide_rows(wide)
+    return load_cells(store, cells, "wide_rows", run_id, as_of, files_per_region, staging, whole_slots=True)
+
+
+def load_cells(
+    store: TableStore, cells: DataFrame, job_name: str, run_id: str, as_of: str, files_per_region: int = 1,
+    staging: str | None = None, whole_slots: bool = False,
+) -> RunResult:
+    """Load cells that already have their timestamps.
 
     Cells of families the table lacks are dropped with a warning; cells with
-    a null qualifier, ts or value are set aside; the rest are staged (one
-    file per region by default) and published as the next load.
+    a null or empty key or a null qualifier, ts or value are set aside with
+    the reason; the rest are staged as sorted files and published as the next load.
     """
     spark = store.spark
     table = store.table
-    cells = cell_ops.keep_table_families(cell_ops.flatten_wide_rows(wide), table.family_names)
+    cells = cell_ops.keep_table_families(cells, table.family_names)
     reason = (
         F.when(F.col("row_key").isNull() | (F.col("row_key") == ""), F.lit("null_key"))
         .when(F.col("qualifier").isNull(), F.lit("null_qualifier"))
@@ -381,10 +390,10 @@ def load_wide_rows(
         good = checked.filter(F.col("reason").isNull()).drop("reason")
         good = good.withColumn("bucket", bucket_for_files(F.col("row_key"), files_per_region))
         target = attempt_folder(store, f"{staging or store.root + '/staging'}/{table.name}_{run_id}", run_id)
-        stage_batch(good, table, target, whole_slots=True)
+        stage_batch(good, table, target, whole_slots=whole_slots)
     finally:
         checked.unpersist()
-    event = RunEvent(run_id=run_id, job_name="wide_rows", as_of=_ts(as_of), status="staged", staged_path=target,
+    event = RunEvent(run_id=run_id, job_name=job_name, as_of=_ts(as_of), status="staged", staged_path=target,
                      records=n_good + n_bad, set_aside=n_bad, cells=n_good, note=keys_note(table.start_keys))
     store.append_events([event])
     seq = publish_staged(store, [(event, [target])], staged_keys=table.start_keys)[0]
@@ -412,7 +421,7 @@ def publish_staged_table(store: TableStore, staged_cells: DataFrame, runs: list)
     order = rows_frame(spark, 
         [(r["staged_path"], i) for i, r in enumerate(runs)], "batch string, batch_index int"
     )
-    cells = staged_cells.join(F.broadcast(order), "batch").select(*CELL_COLUMNS, "bucket", "batch_index")
+    cells = staged_cells.join(order, "batch").select(*CELL_COLUMNS, "bucket", "batch_index")
     found = {r[0] for r in cells.select("batch_index").distinct().collect()}
     for i, r in enumerate(runs):
         if i not in found:
@@ -486,7 +495,7 @@ def _backfill_pass(spark: SparkSession, job: JobSpec, store: TableStore, source,
 
     # Each folder is read once; the plan has one row for each run of this pass.
     records = source.read_folders([r[0] for r in runs], job.columns, job.delimiter, job.has_header)
-    records = records.withColumn("folder", folder_of(F.col("path"))).join(F.broadcast(plan), "folder")
+    records = records.withColumn("folder", folder_of(F.col("path"))).join(plan, "folder")
     checked = records.withColumn("reason", set_aside_reason(job.key_column, families)).persist()
     try:
         stats = {
@@ -527,7 +536,7 @@ def rebuild_from_batches(store: TableStore, staged_cells: DataFrame, runs: DataF
         .collect()
     )
     order = rows_frame(spark, [(r["batch"], i) for i, r in enumerate(ordered)], "batch string, batch_index int")
-    cells = staged_cells.join(F.broadcast(order), "batch").select(*CELL_COLUMNS, "bucket", "batch_index")
+    cells = staged_cells.join(order, "batch").select(*CELL_COLUMNS, "bucket", "batch_index")
     events = [
         RunEvent(run_id=r["run_id"] or f"batch:{r['batch']}", job_name=r["job_name"], as_of=r["as_of"],
                  load_ts=r["load_ts"], staged_path=r["batch"], note="rebuild")

@@ -139,7 +139,7 @@ def late_files(cat: Catalog, job_name: str = MARKET_JOB) -> DataFrame:
     """
     jobs = cat.load_jobs.filter(F.col("job_name") == job_name).select("job_name", "source_base", "source_segments")
     runs = cat.load_runs.filter((F.col("job_name") == job_name) & (F.col("status") == "published"))
-    resolved = runs.join(F.broadcast(jobs), "job_name").select(
+    resolved = runs.join(jobs, "job_name").select(
         "run_id",
         "as_of",
         F.col("source_base"),

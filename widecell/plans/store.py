@@ -275,7 +275,7 @@ class TableStore:
         if not replaced:
             return cells
         files = self.spark.read.schema("file string").parquet(*replaced)
-        return cells.withColumn("file", F.col("_metadata.file_path")).join(F.broadcast(files), "file", "left_anti").drop("file")
+        return cells.withColumn("file", F.col("_metadata.file_path")).join(files, "file", "left_anti").drop("file")
 
     def _linked_cells(self, links: list[tuple[str, int]], replaced: list[str], keys: tuple) -> DataFrame:
         """Cells of staged folders published in place, each with its load number.
@@ -283,12 +283,12 @@ class TableStore:
         One scan reads every linked folder.  Linked folders can sit below
         folders that look like partitions (``d=.../``), so partition discovery
         is off and each file's family, region and bucket are taken from its
-        own path; its folder finds its load number in a broadcast of the
-        (bounded) link list.
+        own path; its folder finds its load number in a join with the
+        link list.
         """
         mapping = rows_frame(self.spark, [(_bare(p), seq) for p, seq in links], "batch string, load_seq bigint")
         df = self.linked_rows([p for p, _ in links], replaced).filter(_in_range(F.col("row_key"), *keys, stored=True))
-        return df.join(F.broadcast(mapping), "batch").select(
+        return df.join(mapping, "batch").select(
             from_utf8(F.col("row_key")).alias("row_key"),
             "family",
             from_utf8(F.col("qualifier")).alias("qualifier"),

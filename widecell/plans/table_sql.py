@@ -244,6 +244,15 @@ AFTER_WIDE_ROW_LOAD_SQL = _cols(_visible(
     str(READ_MS),
 ))
 
+AFTER_EVENT_LOAD_SQL = _cols(_visible(
+    f"""{STORED_CELLS}
+    UNION ALL
+    SELECT user_id::VARCHAR, 'meta', 'event-' || coalesce(event_type, 'null'), floor(epoch_us(ts) / 1000)::BIGINT, props,
+           (SELECT max(load_seq) + 1 FROM load_runs)
+    FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL AND props IS NOT NULL""",
+    str(READ_MS),
+))
+
 _STAGED_RUNS = """
 SELECT staged_path, (SELECT max(load_seq) FROM load_runs) + row_number() OVER (ORDER BY as_of, run_id) AS load_seq
 FROM load_runs WHERE status = 'staged'

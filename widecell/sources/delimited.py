@@ -148,7 +148,7 @@ class LineTable:
     def read_folders(self, folders: Sequence[str], columns, delimiter, header=False, options=None) -> DataFrame:
         """Records of the files directly in ``folders``, in one scan."""
         wanted = rows_frame(self.lines.sparkSession, [(self.relative(f),) for f in dict.fromkeys(folders)], "folder string")
-        lines = self.lines.withColumn("folder", folder_of(F.col("path"))).join(F.broadcast(wanted), "folder", "left_semi")
+        lines = self.lines.withColumn("folder", folder_of(F.col("path"))).join(wanted, "folder", "left_semi")
         return records_from_lines(lines, columns, delimiter, header, options)
 
     def read_files(self, files: DataFrame, columns, delimiter, header=False, options=None, keep_line_no=False) -> DataFrame:
