@@ -5,9 +5,11 @@ string of the wanted length lies in exactly one phrase, and equal strings lie at
 equal places around equal triggers.  Spark counts the distinct phrases: the
 dictionary.  All strings of a phrase that occurs twice repeat.  Those of other
 phrases can only repeat in phrases with the same trigger and at the same distance
-from it.  Each such phrase is compared once however often its text is copied:
-first by what blocks of neighbouring strings share, then string by string in the
-blocks that match.  The parse (the phrases of each document) carries the results back.
+from it.  Each such phrase is compared once however often its text is copied.
+Where blocks of neighbouring strings share what they have in common, the
+dictionary's suffixes are put in order, as in a suffix array spread over range
+partitions, and a string repeats if a neighbour in that order begins with the same
+bytes.  The parse (the phrases of each document) carries the results back to the corpus.
 """
 
 from __future__ import annotations
@@ -75,7 +77,7 @@ def _parse(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _contents(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """``phrase, reach, content`` of the ``wanted`` phrases, each from the document that owns it.
+    """``trigger, phrase, reach, content`` of the ``wanted`` phrases, each from the document that owns it.
 
     ``reach`` is the trigger's place in the content.
     """
@@ -85,68 +87,98 @@ def _contents(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
             rows = []
             for text, own in zip(texts(batch), batch.column("own").to_pylist()):
                 data, left = text.encode("utf-8", "replace"), set(own)
-                for phrase, at, first, last in zip(*(x.tolist() for x in phrases(data, length)[1:])):
+                for trigger, phrase, at, first, last in zip(*(x.tolist() for x in phrases(data, length))):
                     if phrase in left:
                         left.remove(phrase)
-                        rows.append((phrase, at - first, data[first : last + length]))
-            columns = zip(*rows) if rows else [[]] * 3
+                        rows.append((trigger, phrase, at - first, data[first : last + length]))
+            columns = zip(*rows) if rows else [[]] * 4
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()))], ["phrase", "reach", "content"]
+                [pa.array(c, t) for c, t in zip(columns, kinds)], ["trigger", "phrase", "reach", "content"]
             )
 
     own = wanted.groupBy("doc_id").agg(F.collect_list("phrase").alias("own"))
-    return docs.join(own, "doc_id").select("text", "own").mapInArrow(cut, "phrase long, reach long, content binary")
+    return docs.join(own, "doc_id").select("text", "own").mapInArrow(
+        cut, "trigger long, phrase long, reach long, content binary"
+    )
 
 
-def shared_parts(contents: list[bytes], reach: np.ndarray, length: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of each block of ``width`` neighbouring strings: its content's number, its own number and a hash.
+def shared_parts(contents: list[bytes], reach: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each block of ``BLOCK`` neighbouring strings: its content's number, its own number and a hash.
 
     A string's block is its trigger's distance from its start, divided by
-    ``width``.  The hash covers the bytes that all strings of the block have,
+    ``BLOCK``.  The hash covers the bytes that all strings of the block have,
     so equal strings lie in blocks of equal number and hash.
     """
     sizes = np.array([len(c) for c in contents], np.int64)
-    nearest = (reach - (sizes - length)) // width
-    counts = reach // width - nearest + 1
+    nearest = (reach - (sizes - length)) // BLOCK
+    counts = reach // BLOCK - nearest + 1
     row = np.repeat(np.arange(len(counts)), counts)
     block = nearest[row] + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-    begins = (np.cumsum(sizes) - sizes + reach)[row] - block * width
-    hashes = stretch_hashes(prefix_sums(b"".join(contents)), begins, begins + length - width + 1)
+    begins = (np.cumsum(sizes) - sizes + reach)[row] - block * BLOCK
+    hashes = stretch_hashes(prefix_sums(b"".join(contents)), begins, begins + length - BLOCK + 1)
     return row, block, mixed(hashes + block.astype(np.uint64))
 
 
-def _blocks(contents: DataFrame, length: int) -> DataFrame:
-    """``phrase, block, hash`` of every block."""
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, block, hashes = shared_parts(batch["content"].to_pylist(), batch["reach"].to_numpy(), length, BLOCK)
-            columns = [batch["phrase"].take(pa.array(row)), pa.array(block), pa.array(hashes.view(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, ["phrase", "block", "hash"])
-
-    return contents.mapInArrow(split, "phrase long, block long, hash long")
-
-
-def _strings(contents: DataFrame, length: int) -> DataFrame:
-    """``phrase, at, hash`` of every string in the listed ``blocks`` of each content."""
+def _shared_blocks(contents: DataFrame, length: int) -> DataFrame:
+    """``trigger, phrase, blocks``: the blocks of each content that another one may share."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            reach, listed = batch["reach"].to_numpy(), batch["blocks"]
-            row, distance, hashes = shared_parts(batch["content"].to_pylist(), reach, length, 1)
-            wanted = pc.list_parent_indices(listed).to_numpy() * length + pc.list_flatten(listed).to_numpy()
-            kept = np.isin(row * length + distance // BLOCK, wanted)
-            row, at, hashes = row[kept], (reach[row] - distance)[kept], hashes[kept]
-            columns = [batch["phrase"].take(pa.array(row)), pa.array(at), pa.array(hashes.view(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, ["phrase", "at", "hash"])
-
-    return contents.mapInArrow(split, "phrase long, at long, hash long")
-
-
-def _repeated(rows: DataFrame, name: str) -> DataFrame:
-    """The rows whose ``hash`` another row has as well."""
-    again = rows.groupBy("hash").count().where("count > 1").select("hash")
-    return rows.join(stored(again, name), "hash", "left_semi").drop("hash")
+            row, block, hashes = shared_parts(batch["content"].to_pylist(), batch["reach"].to_numpy(), length)
+            owner = batch.select(["trigger", "phrase"]).take(pa.array(row))
+            yield pa.RecordBatch.from_arrays([*owner.columns, pa.array(block), pa.array(hashes.view(np.int64))], names)
+
+    names = ["trigger", "phrase", "block", "hash"]
+    blocks = contents.mapInArrow(split, "trigger long, phrase long, block long, hash long")
+    again = stored(blocks.groupBy("hash").count().where("count > 1").select("hash"), "repeated-blocks")
+    return blocks.join(again, "hash", "left_semi").groupBy("trigger", "phrase").agg(F.collect_list("block").alias("blocks"))
+
+
+def _suffixes(contents: DataFrame, length: int) -> DataFrame:
+    """``trigger, phrase, at, suffix``: the first ``length`` bytes of each suffix that begins in the listed ``blocks``."""
+    nearest = F.col("reach") - F.col("block") * BLOCK  # where the block's last string starts
+    starts = F.sequence(F.greatest(nearest - (BLOCK - 1), F.lit(0)), F.least(nearest, F.length("content") - length))
+    each = contents.withColumn("block", F.explode("blocks")).withColumn("at", F.explode(starts))
+    return each.select("trigger", "phrase", "at", F.substring("content", F.col("at").cast("int") + 1, F.lit(length)).alias("suffix"))
+
+
+def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Suffixes of one sorted partition that equal a neighbour, and its first and last one with their bytes as ``edge``."""
+
+    def rows(of: pa.Table, edge: bool) -> Iterator[pa.RecordBatch]:
+        bytes_ = of["suffix"] if edge else pa.nulls(len(of), pa.binary())
+        yield from of.drop_columns(["suffix"]).append_column("edge", bytes_).to_batches()
+
+    last, known = None, False
+    for batch in batches:
+        if not len(batch):
+            continue
+        own = pa.Table.from_batches([batch])
+        if last is None:
+            yield from rows(own.slice(0, 1), edge=True)
+        else:
+            own = pa.concat_tables([last, own]).combine_chunks()
+        same = pc.equal(own["suffix"].slice(1), own["suffix"].slice(0, len(own) - 1)).to_numpy()
+        again = np.append(known, same) | np.append(same, False)
+        yield from rows(own.slice(0, len(own) - 1).filter(pa.array(again[:-1])), edge=False)
+        last, known = own.slice(len(own) - 1), bool(again[-1])
+    if last is not None:
+        yield from rows(last, edge=True)
+        yield from rows(last.slice(0, int(known)), edge=False)
+
+
+def _repeated_strings(suffixes: DataFrame) -> DataFrame:
+    """``trigger, phrase, at`` of every suffix whose bytes another one has as well.
+
+    Equal suffixes are neighbours once sorted.  However many there are, they
+    may fill several range partitions, so the partitions' ends are compared too.
+    """
+    ordered = suffixes.repartitionByRange("suffix", "phrase").sortWithinPartitions("suffix")
+    found = stored(ordered.mapInArrow(_agreeing, "trigger long, phrase long, at long, edge binary"), "suffix-order")
+    ends = found.where("edge is not null").distinct()
+    meeting = ends.join(ends.groupBy("edge").count().where("count > 1"), "edge", "left_semi")
+    return found.where("edge is null").union(meeting.select(found.columns)).drop("edge")
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -166,12 +198,12 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     shared = dictionary.groupBy("trigger").agg(F.count(F.lit(1)).alias("m")).where("m > 1")
     rivals = dictionary.join(stored(shared, "triggers"), "trigger")
     contents = stored(_contents(docs, rivals, length), "contents")
-    blocks = _repeated(_blocks(contents, length), "repeated-blocks").groupBy("phrase").agg(F.collect_list("block").alias("blocks"))
-    strings = _repeated(_strings(stored(contents.join(blocks, "phrase"), "matching"), length), "repeated-strings")
-    partly = strings.groupBy("phrase").agg(F.collect_list("at").alias("at"))
-    whole = dictionary.where("n > 1").select("phrase", F.lit(None).cast("array<long>").alias("at"))
-    results = stored(whole.union(partly.join(whole.select("phrase"), "phrase", "left_anti")), "repeated-phrases")
-    marks = parse.join(results, "phrase").groupBy("doc_id").agg(F.collect_set(F.struct("phrase", "at")).alias("marks"))
+    key = ["trigger", "phrase"]
+    matching = stored(contents.join(_shared_blocks(contents, length), key), "matching")
+    partly = _repeated_strings(_suffixes(matching, length)).groupBy(key).agg(F.collect_set("at").alias("at"))
+    whole = dictionary.where("n > 1").select(*key, F.lit(None).cast("array<long>").alias("at"))
+    results = stored(whole.union(partly.join(whole.select(key), key, "left_anti")), "repeated-phrases")
+    marks = parse.join(results, key).groupBy("doc_id").agg(F.collect_set(F.struct("phrase", "at")).alias("marks"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
