@@ -9,7 +9,7 @@ finds pairs whose summed coordinate minima, an upper bound of the overlap,
 reach the threshold.  Surviving pairs are compared exactly.
 
 Only components are wanted, so each text is first compared with the first and
-last text it shares a block with.  Blocks that this leaves in one component need
+last text it shares a block with, if their points allow a link.  Blocks that this leaves in one component need
 no further work, which keeps large groups of near copies linear.
 """
 
@@ -58,6 +58,16 @@ def linked(a: np.ndarray, b: np.ndarray) -> bool:
     return both > 0 and 100 * both >= THRESHOLD * (len(a) + len(b) - both)
 
 
+def may_link(overlap: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether sets can link that share at most ``overlap`` shingles and have ``sizes`` together."""
+    return (100 + THRESHOLD) * overlap >= THRESHOLD * sizes
+
+
+def _points(counts: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One row of group counts for each text."""
+    return np.frombuffer(b"".join(counts.to_pylist()), "<u4").astype(np.int32).reshape(-1, GROUPS)
+
+
 def _described(docs: DataFrame) -> DataFrame:
     """Each document's set size, set digest, block keys and group counts."""
     kind = pa.schema([
@@ -112,15 +122,11 @@ def r_tree(points: np.ndarray, sizes: np.ndarray, rows: np.ndarray, leaf: int =
 
 def close_pairs(points: np.ndarray, sizes: np.ndarray, a: Node, b: Node) -> Iterator[np.ndarray]:
     """Pairs of rows from ``a`` and ``b`` whose summed minima allow a link."""
-
-    def enough(overlap: np.ndarray, size: np.ndarray) -> np.ndarray:
-        return (100 + THRESHOLD) * overlap >= THRESHOLD * size
-
-    if not enough(np.minimum(a.high, b.high).sum(), a.least_size + b.least_size):
+    if not may_link(np.minimum(a.high, b.high).sum(), a.least_size + b.least_size):
         return
     if a.parts is None and b.parts is None:
         overlap = np.minimum(points[a.rows][:, None], points[b.rows][None]).sum(axis=2)
-        i, j = np.nonzero(enough(overlap, sizes[a.rows][:, None] + sizes[b.rows][None]))
+        i, j = np.nonzero(may_link(overlap, sizes[a.rows][:, None] + sizes[b.rows][None]))
         yield np.stack([a.rows[i], b.rows[j]], axis=1)
     elif a is b:
         left, right = a.parts
@@ -146,7 +152,7 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = [0, *cuts.tolist(), *([len(rows)] if batch is None else [])]
         waiting = rows.slice(edges[-1]) if batch is not None else None
         ids, groups = rows["node"].to_numpy(), rows["component"].to_numpy()
-        points = np.frombuffer(b"".join(rows["counts"].to_pylist()), "<u4").astype(np.int32).reshape(-1, GROUPS)
+        points = _points(rows["counts"])
         sizes = points.sum(axis=1)
         found = [np.empty((0, 2), np.int64)]
         for start, end in zip(edges, edges[1:]):
@@ -159,6 +165,20 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
+def _within_bound(pairs: DataFrame, described: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose summed coordinate minima allow a link."""
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, second = _points(batch.column("first")), _points(batch.column("second"))
+            keep = may_link(np.minimum(first, second).sum(axis=1), first.sum(axis=1) + second.sum(axis=1))
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    points = described.select("doc_id", "counts")
+    joined = pairs.join(points.toDF("b", "second"), "b").join(points.toDF("a", "first"), "a")
+    return joined.select("a", "b", "first", "second").mapInArrow(bound, "a long, b long")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose whole texts link."""
 
@@ -196,7 +216,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     outer = met.groupBy("node").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     ordered = F.array(F.struct(F.col("low").alias("a"), F.col("node").alias("b")), F.struct(F.col("node").alias("a"), F.col("high").alias("b")))
     pairs = stored(outer.select(F.inline(ordered)).where("a < b").distinct(), "first-pairs")
-    links = stored(_verified(pairs, docs), "links")
+    links = stored(_verified(stored(_within_bound(pairs, described), "close-pairs"), docs), "links")
 
     known = components(links).toDF("node", "component")
     met = stored(met.select("key", "node").join(known, "node", "left").withColumn("component", F.coalesce("component", "node")), "met")
