@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import gzip
 import os
+import re
 
 from pyspark.sql import functions as F
 
 from tests.conftest import folder
 from widecell.operators import layout, retention
-from widecell.plans import jobs
+from widecell.plans import jobs, source_queries
 from widecell.plans.catalog import Catalog
 from widecell.sources.delimited import FileTree
 
@@ -63,3 +64,14 @@ def test_snapshot_filters_reach_the_scan(spark):
     plan = _plan(retention.read_snapshot(cells, table, 1709856000000))
     assert "GreaterThanOrEqual(ts," in plan and "GreaterThanOrEqual(row_key,2)" in plan
     assert plan.count("Exchange") == 2
+
+
+def test_inventory_holds_no_row_for_each_line(spark, tmp_path):
+    # Files made up for the test: 1,000 lines listed twice and out of order, and an empty file.
+    lines = spark.range(2000).selectExpr("'d=1/h=5/p=m/a.tsv' AS path", "1000 - id % 1000 AS line_no", "'x' AS line")
+    lines.write.parquet(str(tmp_path / "score_lines.parquet"))
+    files = spark.sql("SELECT 'd=1/h=5/p=m/' || name AS path, timestamp'2024-03-07 06:00:00' AS landed_at FROM VALUES ('a.tsv'), ('b.tsv') AS t(name)")
+    files.write.parquet(str(tmp_path / "source_files.parquet"))
+    found = source_queries.partition_inventory(spark, str(tmp_path))
+    assert [tuple(r)[:6] for r in found.collect()] == [("1", "5", "m", 2, 1, 1000)]
+    assert not re.search(r"keys=\[[^\]]*\bline_no#", _plan(found))

@@ -92,13 +92,15 @@ def validate_source_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partition_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """Per landing folder: files, empty files, distinct lines and landing times."""
+    """Per landing folder: files, empty files, distinct lines and landing times.
+
+    Line numbers are marked as bits of one number for every 64 lines, so a task
+    holds a row for each of those instead of one for each line.
+    """
     cat = Catalog(spark, folder)
-    lines = (
-        cat.score_lines.select("path", "line_no")
-        .groupBy("path")
-        .agg(F.count_distinct("line_no").alias("lines"))
-    )
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("line_no").bitwiseAND(63).cast("int"))
+    marked = cat.score_lines.groupBy("path", F.shiftright("line_no", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    lines = marked.groupBy("path").agg(F.coalesce(F.sum(F.bit_count("bits")), F.lit(0)).alias("lines"))
     files = cat.source_files.join(lines, "path", "left")
     return (
         files.select(*folder_parts(F.col("path")), "landed_at", "lines")
