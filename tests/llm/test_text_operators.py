@@ -62,6 +62,13 @@ def test_repeated_strings_go_as_in_a_plain_count(spark, docs, texts):
     assert {r["doc_id"]: bytes(r["kept"]) for r in got} == want
 
 
+def test_suffixes_carry_no_hashes_through_their_shuffle(spark):
+    content = spark.createDataFrame([(11, 12, 3, bytearray(b"abcdefgh"), [0], 7)], "trigger long, phrase long, reach long, content binary, blocks array<long>, number long")
+    suffixes = repeated_bytes._suffixes(content, 5)
+    assert suffixes.columns == ["number", "at", "suffix"]
+    assert sorted((r[0], r[1], bytes(r[2])) for r in suffixes.collect()) == [(7, i, b"abcdefgh"[i : i + 5]) for i in range(4)]
+
+
 def test_near_duplicates_match_all_pairs(docs, texts):
     def cut(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())

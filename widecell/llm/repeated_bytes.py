@@ -136,11 +136,15 @@ def _shared_blocks(contents: DataFrame, length: int) -> DataFrame:
 
 
 def _suffixes(contents: DataFrame, length: int) -> DataFrame:
-    """``trigger, phrase, at, suffix``: the first ``length`` bytes of each suffix that begins in the listed ``blocks``."""
+    """``number, at, suffix``: the first ``length`` bytes of each suffix that begins in the listed ``blocks``.
+
+    There are far more suffixes than contents, so each names its content by a
+    short ``number``, not by its two hashes.
+    """
     nearest = F.col("reach") - F.col("block") * BLOCK  # where the block's last string starts
     starts = F.sequence(F.greatest(nearest - (BLOCK - 1), F.lit(0)), F.least(nearest, F.length("content") - length))
     each = contents.withColumn("block", F.explode("blocks")).withColumn("at", F.explode(starts))
-    return each.select("trigger", "phrase", "at", F.substring("content", F.col("at").cast("int") + 1, F.lit(length)).alias("suffix"))
+    return each.select("number", "at", F.substring("content", F.col("at").cast("int") + 1, F.lit(length)).alias("suffix"))
 
 
 def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,13 +173,13 @@ def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _repeated_strings(suffixes: DataFrame) -> DataFrame:
-    """``trigger, phrase, at`` of every suffix whose bytes another one has as well.
+    """``number, at`` of every suffix whose bytes another one has as well.
 
     Equal suffixes are neighbours once sorted.  However many there are, they
     may fill several range partitions, so the partitions' ends are compared too.
     """
-    ordered = suffixes.repartitionByRange("suffix", "phrase").sortWithinPartitions("suffix")
-    found = stored(ordered.mapInArrow(_agreeing, "trigger long, phrase long, at long, edge binary"), "suffix-order")
+    ordered = suffixes.repartitionByRange("suffix", "number").sortWithinPartitions("suffix")
+    found = stored(ordered.mapInArrow(_agreeing, "number long, at long, edge binary"), "suffix-order")
     ends = found.where("edge is not null").distinct()
     meeting = ends.join(ends.groupBy("edge").count().where("count > 1"), "edge", "left_semi")
     return found.where("edge is null").union(meeting.select(found.columns)).drop("edge")
@@ -199,8 +203,10 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     rivals = dictionary.join(stored(shared, "triggers"), "trigger")
     contents = stored(_contents(docs, rivals, length), "contents")
     key = ["trigger", "phrase"]
-    matching = stored(contents.join(_shared_blocks(contents, length), key), "matching")
-    partly = _repeated_strings(_suffixes(matching, length)).groupBy(key).agg(F.collect_set("at").alias("at"))
+    matching = contents.join(_shared_blocks(contents, length), key).withColumn("number", F.monotonically_increasing_id())
+    matching = stored(matching, "matching")
+    places = _repeated_strings(_suffixes(matching, length)).groupBy("number").agg(F.collect_set("at").alias("at"))
+    partly = places.join(matching.select("number", *key), "number").select(*key, "at")
     whole = dictionary.where("n > 1").select(*key, F.lit(None).cast("array<long>").alias("at"))
     results = stored(whole.union(partly.join(whole.select(key), key, "left_anti")), "repeated-phrases")
     marks = parse.join(results, key).groupBy("doc_id").agg(F.collect_set(F.struct("phrase", "at")).alias("marks"))
