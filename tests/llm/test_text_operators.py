@@ -14,6 +14,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
 from tests.conftest import spark  # the shared session
@@ -148,6 +149,23 @@ def test_short_lines_stay_once_and_short_sentences_stay(spark):
     assert got == {1: rows[0][1], 2: "\n \nIt rains. They go out all the same.\nShare\n"}
 
 
+def test_texts_split_alike_together_and_alone():
+    rng = random.Random(5)
+    pieces = ["a", "Word ", "ΟΔΟΣ", "İ", "é", "😀", " ", "  ", "\n", "\t", "\x1c", "\u3000", ". ", "?! ", ".", "\r\n"]
+    made_up = ["", *("".join(rng.choices(pieces, k=rng.choice((1, 5, 40, 400)))) for _ in range(300)), "", "\n"]
+    together = list(repeated_units.split_texts(iter(made_up), 2))
+    assert together == [next(repeated_units.split_texts(iter([text]), 2)) for text in made_up]
+    for text, units, stretches in together:
+        spans = []
+        for line in re.finditer(r"[^\n]+", text):
+            own = [(m.start(), m.end()) for m in re.compile(r".*?(?:[.!?]+\s+|$)", re.S).finditer(text, *line.span()) if m[0]]
+            spans += [line.span()] * bool(line[0].strip()) + [s for s in own if len(own) > 1 and len(text[slice(*s)].split()) >= 2]
+        assert [(a, b) for a, b, _ in units] == spans
+        assert [d for *_, d in units] == [xxhash.xxh3_128_digest(" ".join(text[a:b].lower().split())) for a, b in spans]
+        for a, b, digest in stretches:
+            assert digest == xxhash.xxh3_128_digest(" ".join(text[a:b].lower().split()), seed=1)
+
+
 def test_passages_inside_sentences_stay_once(spark):
     rows, runs = [], {}
     for i in range(0, 80, 2):
